@@ -160,7 +160,9 @@ def validate_table(df: DataFrame, table: str) -> DataFrame:
         return df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
             F.lit(table).alias("table_name"), "rows", F.lit(0).cast("bigint").alias("duplicate_keys"),
             F.lit(0).cast("bigint").alias("null_keys"), ok.alias("columns_ok"))
-    null_key = F.greatest(*[F.col(k).isNull().cast("int") for k in keys]) == 1
+    null_key = F.lit(False)
+    for k in keys:
+        null_key = null_key | F.col(k).isNull()
     per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     return per_key.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),

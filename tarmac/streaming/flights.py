@@ -33,10 +33,20 @@ ENRICHED_STREAM_COLUMNS = ("FLIGHT_ID", "AIRLINE_NAME", "ORIGIN_AIRPORT_NAME", "
 
 
 def file_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the Parquet files under ``path``, with the schema of the files already there."""
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    """A stream of the Parquet files of the table at ``path``, with the schema of the files already there.
+
+    A table may be a folder of files or a single file; a single file is
+    watched through its folder, filtered to its own name.
+    """
+    existing = spark.read.parquet(path)
+    reader = spark.readStream.schema(existing.schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    files = existing.inputFiles()
+    bare = path.rstrip("/")
+    if len(files) == 1 and files[0].rstrip("/").endswith(bare.split("://")[-1]):
+        folder, name = bare.rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
