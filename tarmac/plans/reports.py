@@ -32,7 +32,9 @@ def airline_delays(sample: DataFrame) -> DataFrame:
     )
 
 
-AIRLINE_ORDER = [F.desc_nulls_last("Average_Delay"), F.asc_nulls_last("Airline")]
+def airline_order():
+    """Worst mean delay first; ties by airline name in code-point order."""
+    return [F.desc_nulls_last("Average_Delay"), F.asc_nulls_last("Airline")]
 
 
 def delay_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +49,7 @@ def delay_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airline_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All known airlines of the stored sample, worst mean arrival delay first."""
-    ranking = prof.ranked(delay_by_airline(spark, data_dir), AIRLINE_ORDER)
+    ranking = prof.ranked(delay_by_airline(spark, data_dir), airline_order())
     return ranking.select("rank", "Airline", "Average_Delay")
 
 
@@ -69,7 +71,7 @@ def delay_by_airline_full(spark: SparkSession, data_dir: str) -> DataFrame:
     per_airline = clean(spark, data_dir).where(F.col("AIRLINE_NAME").isNotNull()).groupBy(
         F.col("AIRLINE_NAME").alias("Airline")
     ).agg(F.avg("ARRIVAL_DELAY").alias("Average_Delay"), F.count(F.lit(1)).cast("bigint").alias("flights"))
-    return prof.ranked(per_airline, AIRLINE_ORDER).select("rank", "Airline", "Average_Delay", "flights")
+    return prof.ranked(per_airline, airline_order()).select("rank", "Airline", "Average_Delay", "flights")
 
 
 DELAY_BY_AIRLINE_FULL_SQL = with_views("""
@@ -122,7 +124,7 @@ def dashboard_panels(store) -> dict[str, DataFrame]:
         "airport_map_points": prof.airport_map_points(airports),
         "top_delayed_airports": prof.top_delayed_airports(airports),
         "delay_by_season": season_delays(sample),
-        "airline_ranking": prof.ranked(airline_delays(sample), AIRLINE_ORDER),
+        "airline_ranking": prof.ranked(airline_delays(sample), airline_order()),
         "cluster_listing": prof.ranked(airports, listing_order, rank_col="row_order").select(
             "row_order", "CLUSTER", "ORIGIN_AIRPORT_NAME", "TOTAL_FLIGHTS", "AVG_DELAY"),
         "cluster_scatter_points": airports.select(

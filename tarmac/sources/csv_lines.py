@@ -190,7 +190,7 @@ def _sql_columns() -> tuple[str, str]:
 
 def _sql_classified() -> str:
     positions = ",\n         ".join(
-        f"coalesce(list_position(list_transform(h, x -> upper({_sql_unquote('x')})), '{c}'), 0) AS i_{c}"
+        f"coalesce(list_position(list_transform(h, lambda x: upper({_sql_unquote('x')})), '{c}'), 0) AS i_{c}"
         for c in CSV_COLUMNS
     )
     _, checks = _sql_columns()
