@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -36,25 +38,31 @@ def standardize(profile: DataFrame, columns=("AVG_DELAY", "TOTAL_FLIGHTS"),
 
 
 def best_kmeans(points: DataFrame, features=("Z_DELAY", "Z_FLIGHTS"), k: int = 3,
-                starts: int = 10, seed: int = 42, max_iter: int = 300):
+                starts: int = 10, seed: int = 42, max_iter: int = 300, rows_per_partition: int = 200_000):
     """Fit ``starts`` seeded k-means runs and return the one with the least within-cluster cost.
 
     ``tol=0`` runs each fit until no center moves, so every point ends nearest
-    its own cluster's mean.
+    its own cluster's mean.  The points are one row per airport, so they are
+    cached in few partitions and the starts run as concurrent Spark jobs; each
+    iteration then costs a handful of tasks rather than one per shuffle partition.
     """
+    n = points.count()
+    parts = max(1, -(-n // rows_per_partition))
     assembled = VectorAssembler(inputCols=list(features), outputCol="_features").transform(points)
-    assembled = assembled.select("_features").cache()
+    assembled = assembled.select("_features").repartition(parts).cache()
+    assembled.count()
+
+    def fit(i: int):
+        model = KMeans(
+            k=k, seed=seed + i, maxIter=max_iter, tol=0.0,
+            featuresCol="_features", predictionCol="_cluster",
+        ).fit(assembled)
+        return model.summary.trainingCost, i, model
+
     try:
-        best = None
-        for i in range(starts):
-            model = KMeans(
-                k=k, seed=seed + i, maxIter=max_iter, tol=0.0,
-                featuresCol="_features", predictionCol="_cluster",
-            ).fit(assembled)
-            cost = model.summary.trainingCost
-            if best is None or cost < best[0]:
-                best = (cost, model)
-        return best[1]
+        with ThreadPoolExecutor(max_workers=min(starts, 10)) as pool:
+            fitted = list(pool.map(fit, range(starts)))
+        return min(fitted, key=lambda t: (t[0], t[1]))[2]
     finally:
         assembled.unpersist()
 
