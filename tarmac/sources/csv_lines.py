@@ -42,37 +42,44 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 HEADER_BROADCAST_ROWS = 100_000
 
 _TEXT, _FIELDS, _HEADER, _N_HEADER = "_TEXT", "_FIELDS", "_HEADER", "_N_HEADER"
+_POSITIONS, _TEXTS = "_POSITIONS", "_TEXTS"
+_KINDS = tuple(CSV_COLUMNS.values())
 
 
 def line_text(line: Column, line_number: Column) -> Column:
     """The line without one trailing carriage return, and without a byte-order mark on line 1."""
-    text = F.regexp_replace(line, "\r$", "")
-    return F.when(line_number == 1, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
+    text = F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
+    bom = (line_number == 1) & text.startswith("\ufeff")
+    return F.when(bom, text.substr(F.lit(2), F.length(text))).otherwise(text)
 
 
 def unquote(field: Column) -> Column:
     """Remove one pair of surrounding double quotes."""
-    return F.regexp_replace(field, r'^"(.*)"$', "$1")
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    return F.when(quoted, field.substr(F.lit(2), F.length(field) - 2)).otherwise(field)
 
 
 def split_fields(text: Column) -> Column:
     return F.split(text, ",", -1)
 
 
-def _index(column: str) -> str:
-    return f"_IDX_{column}"
-
-
 def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: its header fields and the 1-based position of each flight column (0 if absent)."""
+    """One row per file: its header's field count and the 1-based position of each flight column (0 if absent).
+
+    Header fields are exploded to one row each and folded back per file, so
+    each field is normalised once; the result has one small row per file.
+    """
     headers = lines.where(F.col("LINE_NUMBER") == 1).select(
         "FILE_NAME", split_fields(line_text(F.col("LINE"), F.col("LINE_NUMBER"))).alias(_HEADER)
     )
-    names = F.transform(F.col(_HEADER), lambda h: F.upper(unquote(h)))
-    return headers.select(
-        "FILE_NAME", F.size(_HEADER).alias(_N_HEADER),
-        *[F.array_position(names, F.lit(c)).cast("int").alias(_index(c)) for c in CSV_COLUMNS],
+    fields = headers.select("FILE_NAME", F.posexplode(_HEADER).alias("_pos", "_name")).withColumn(
+        "_name", F.upper(unquote(F.col("_name"))))
+    per_file = fields.groupBy("FILE_NAME").agg(
+        F.count(F.lit(1)).cast("int").alias(_N_HEADER),
+        *[F.min(F.when(F.col("_name") == c, F.col("_pos") + 1)).alias(f"_P{i}") for i, c in enumerate(CSV_COLUMNS)],
     )
+    positions = F.array(*[F.coalesce(F.col(f"_P{i}"), F.lit(0)).cast("int") for i in range(len(CSV_COLUMNS))])
+    return per_file.select("FILE_NAME", _N_HEADER, positions.alias(_POSITIONS))
 
 
 def header_map(lines: DataFrame) -> DataFrame:
@@ -99,49 +106,64 @@ def _is_missing(trimmed: Column) -> Column:
     return trimmed.isin(*MISSING_TOKENS)
 
 
-def _field(column: str) -> Column:
-    idx = F.col(_index(column))
-    return F.when(idx > 0, F.element_at(F.col(_FIELDS), idx))
+def field_texts(joined: DataFrame) -> DataFrame:
+    """Pick every flight column's field by its header position, once per line, as one array.
 
+    Number fields are trimmed and unquoted; text fields are only unquoted.
+    Array functions keep the per-line work one compact expression however
+    many columns a file carries.
+    """
+    fields = F.col(_FIELDS)
+    picked = F.transform(F.col(_POSITIONS), lambda p: F.when(p > 0, F.try_element_at(fields, p)))
+    kinds = F.array(*[F.lit(k) for k in _KINDS])
+    texts = F.transform(
+        F.arrays_zip(picked.alias("raw"), kinds.alias("kind")),
+        lambda x: F.when(x["kind"] == "string", unquote(x["raw"])).otherwise(_trimmed(x["raw"])),
+    )
+    return joined.withColumn(_TEXTS, texts)
 
-def _value_ok(column: str) -> Column:
-    """True when the column's field is absent, missing, or a number of the column's kind."""
-    dtype = CSV_COLUMNS[column]
-    if dtype == "string":
-        return F.lit(True)
-    raw = _field(column)
-    t = _trimmed(raw)
-    pattern = INTEGER_PATTERN if dtype == "bigint" else NUMBER_PATTERN
-    good = _is_missing(t) | (t.rlike(pattern) & t.try_cast(dtype).isNotNull())
-    return raw.isNull() | good
+
+def _values_ok() -> Column:
+    """True when every number field is absent, a missing token, or a number of its column's kind."""
+    kinds = F.array(*[F.lit(k) for k in _KINDS])
+
+    def ok(x):
+        t, kind = x["text"], x["kind"]
+        whole = t.rlike(INTEGER_PATTERN) & t.try_cast("bigint").isNotNull()
+        real = t.rlike(NUMBER_PATTERN) & t.try_cast("double").isNotNull()
+        return (kind == "string") | t.isNull() | _is_missing(t) | \
+            F.when(kind == "bigint", whole).otherwise(real)
+
+    return F.forall(F.arrays_zip(F.col(_TEXTS).alias("text"), kinds.alias("kind")), ok)
 
 
 def typed_value(column: str) -> Column:
+    """The typed value of a flight column from its field text; missing tokens give null."""
     dtype = CSV_COLUMNS[column]
-    raw = _field(column)
+    t = F.col(_TEXTS)[list(CSV_COLUMNS).index(column)]
     if dtype == "string":
-        text = unquote(raw)
-        return F.when(~_is_missing(F.trim(text)), text).cast("string")
-    t = _trimmed(raw)
+        return F.when(~_is_missing(F.trim(t)), t).cast("string")
     return F.when(~_is_missing(t), t.try_cast(dtype)).cast(dtype)
 
 
 def classified_lines(lines: DataFrame) -> DataFrame:
-    """Every non-header line with its fields, its file's header positions and its ``REASON`` (null if good)."""
+    """Every non-header line with its field texts and its ``REASON`` (null if it is a good line).
+
+    The steps are separate projections, so each field is split, picked and
+    trimmed once per line and every check reads those stored texts.
+    """
     headers = bounded_broadcast(file_headers(lines), HEADER_BROADCAST_ROWS)
     body = lines.where(F.col("LINE_NUMBER") != 1).select(
         "FILE_NAME", "LINE_NUMBER", "LINE", line_text(F.col("LINE"), F.col("LINE_NUMBER")).alias(_TEXT)
     )
     joined = body.join(headers, "FILE_NAME", "left").withColumn(_FIELDS, split_fields(F.col(_TEXT)))
-    values_ok = F.lit(True)
-    for c in CSV_COLUMNS:
-        values_ok = values_ok & _value_ok(c)
+    checked = field_texts(joined).withColumn("_VALUES_OK", _values_ok())
     reason = (
         F.when(F.col(_TEXT) == "", F.lit("blank"))
         .when(F.col(_N_HEADER).isNull() | (F.size(_FIELDS) != F.col(_N_HEADER)), F.lit("field_count"))
-        .when(~values_ok, F.lit("bad_value"))
+        .when(~F.col("_VALUES_OK"), F.lit("bad_value"))
     )
-    return joined.withColumn("REASON", reason)
+    return checked.withColumn("REASON", reason)
 
 
 def typed_rows(classified: DataFrame) -> DataFrame:

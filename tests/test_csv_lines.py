@@ -5,7 +5,7 @@ from __future__ import annotations
 from tarmac.plans.csv_files import ingest_csv
 from tarmac.sources.csv_lines import header_map
 
-HEADER_A = "﻿YEAR,MONTH,DAY,DAY_OF_WEEK,AIRLINE,FLIGHT_NUMBER,TAIL_NUMBER,ORIGIN_AIRPORT," \
+HEADER_A = "\ufeffYEAR,MONTH,DAY,DAY_OF_WEEK,AIRLINE,FLIGHT_NUMBER,TAIL_NUMBER,ORIGIN_AIRPORT," \
            "DESTINATION_AIRPORT,DEPARTURE_DELAY,ARRIVAL_DELAY,DISTANCE,DIVERTED,CANCELLED\r"
 # File b has lower-case names in another order and lacks DISTANCE and DAY_OF_WEEK.
 HEADER_B = "cancelled,diverted,arrival_delay,departure_delay,destination_airport,origin_airport," \
@@ -18,7 +18,7 @@ LINES = [
     ("a.csv", 4, "\r"),
     ("a.csv", 5, "2025,--,1,6,AA,12,N2,XYZ,ABC,1,2,99,0,0\r"),
     ("a.csv", 6, "2025,1,1\r"),
-    ("a.csv", 7, HEADER_A.lstrip("﻿")),
+    ("a.csv", 7, HEADER_A.lstrip("\ufeff")),
     ("a.csv", 8, "2025,7.5,4,5,UK,4501,N1,GCQ,BUD,1,2,1630,0,0\r"),
     ("b.csv", 1, HEADER_B),
     ("b.csv", 2, "0,0,-3.0,NULL,BUB,RGI,NaN,2673,RQ,23,11,2025"),
