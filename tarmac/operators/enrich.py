@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.columns import hemisphere_season
 from tarmac.session import bounded_broadcast
+from tarmac.sources.tables import ROW_KEY
 
 IMPUTED_COLUMNS = ("DEPARTURE_DELAY", "ARRIVAL_DELAY", "LATITUDE", "LONGITUDE")
 
@@ -70,8 +71,12 @@ def enriched_completed(flights: DataFrame, airlines: DataFrame, airports: DataFr
     """Completed flights with airline name and origin airport attached, before imputation.
 
     Only the columns later steps use are kept, so the flight scan reads just those.
+    A record key (``ROW_KEY``) rides along, or 0 when the input has none.
     """
+    if ROW_KEY not in flights.columns:
+        flights = flights.withColumn(ROW_KEY, F.lit(0).cast("bigint"))
     base = completed_flights(flights).select(
+        ROW_KEY,
         "FLIGHT_ID",
         "AIRLINE",
         "ORIGIN_AIRPORT",
@@ -131,10 +136,10 @@ def add_season(df: DataFrame) -> DataFrame:
 
 
 def clean_flights(flights: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
-    """Completed, enriched, imputed flights with their season, in ``CLEAN_COLUMNS`` order.
+    """Completed, enriched, imputed flights with their season, in ``CLEAN_COLUMNS`` order, plus ``ROW_KEY``.
 
     Computing the medians is one aggregate pass; the returned frame is lazy and
     should be persisted or written by the caller when several branches read it.
     """
     enriched = enriched_completed(flights, airlines, airports)
-    return add_season(impute_median(enriched)).select(*CLEAN_COLUMNS)
+    return add_season(impute_median(enriched)).select(*CLEAN_COLUMNS, ROW_KEY)

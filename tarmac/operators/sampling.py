@@ -3,8 +3,8 @@
 Every row gets a 64-bit pseudo-random score from ``xxhash64`` of a purpose
 salt, the seed and a unique row key, so the same input and seed give the same
 rows however the input is partitioned.  Rows that are exact copies of each
-other (same ``FLIGHT_ID``) are told apart by an occurrence number, so each copy
-is drawn independently.
+other (same ``FLIGHT_ID``) are told apart by their record key (file and row
+index), so each copy is drawn independently.
 
 Picking the ``k`` lowest scores exactly works in two passes: a partially
 aggregated count per score bucket (at most ``2 ** bits`` small rows), which
@@ -21,9 +21,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.session import new_run_dir, write_stage
+from tarmac.sources.tables import ROW_KEY
 
-OCCURRENCE = "_OCC"
 SCORE = "_SCORE"
 _BUCKET = "_BUCKET"
 _BITS = 20
@@ -68,34 +67,40 @@ def flag_lowest(df: DataFrame, k: int, score: str = SCORE, ties: tuple[str, ...]
     return below.unionByName(above).unionByName(edge).drop(_BUCKET)
 
 
-def occurrences(df: DataFrame, id_col: str) -> DataFrame:
-    """One row per (id, occurrence) for each copy of an id: only the id column is shuffled."""
-    per_id = df.groupBy(id_col).agg(F.count(F.lit(1)).alias("_copies"))
-    return per_id.select(id_col, F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias(OCCURRENCE))
+def _boundary(scored: DataFrame, k: int, bits: int):
+    """The score bucket holding the k-th lowest score and the row count below it, or None if k >= n."""
+    counts = scored.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_n"))
+    # One row per non-empty bucket, at most 2 ** bits of them: bounded by the parameter, not the data.
+    cum = counts.withColumn("_before", F.sum("_n").over(
+        Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1))).fillna({"_before": 0})
+    row = cum.where((F.col("_before") < k) & (F.col("_before") + F.col("_n") >= k)).first()
+    return None if row is None else (row[_BUCKET], row["_before"])
 
 
-def exact_sample(df: DataFrame, k: int | None, seed: int, salt: str, id_col: str = "FLIGHT_ID") -> DataFrame:
-    """Exactly ``min(k, n)`` rows of ``df`` drawn uniformly without replacement, with ``OCCURRENCE``.
+def exact_sample(df: DataFrame, k: int | None, seed: int, salt: str,
+                 keys: tuple[str, ...] = ("FLIGHT_ID", ROW_KEY), bits: int = _BITS) -> DataFrame:
+    """Exactly ``min(k, n)`` rows of ``df`` drawn uniformly without replacement.
 
-    Copies of a row (same ``id_col``) are separate rows and are drawn
-    independently.  The draw depends only on the rows, ``seed`` and ``salt``.
-    With ``k=None`` every row is kept.  The chosen (id, occurrence) pairs
-    number at most ``k``, which bounds the broadcast that fetches their rows.
+    ``keys`` must tell every row apart, copies included (the record key does).
+    The draw depends only on the rows, ``seed`` and ``salt``.  One aggregate
+    pass counts rows per score bucket; one filtered scan then keeps the
+    buckets below the cut, and only the roughly ``k`` surviving rows move to
+    rank the single boundary bucket.  With ``k=None`` every row is kept.
     """
-    keys = occurrences(df, id_col)
     if k is None:
-        chosen = keys
-    else:
-        scored = keys.withColumn(SCORE, row_score(salt, seed, id_col, OCCURRENCE))
-        # The key table is scanned several times; a stored copy cuts its lineage.
-        stored = write_stage(scored, new_run_dir(df.sparkSession, f"{salt}-keys"))
-        flagged = flag_lowest(stored, k, ties=(id_col, OCCURRENCE))
-        chosen = flagged.where("_LOW").select(id_col, OCCURRENCE)
-        chosen = F.broadcast(chosen)
-    # Every copy of an id joins each chosen occurrence; copies are identical,
-    # so keeping one row per (id, occurrence) restores the exact multiset.
-    joined = df.join(chosen, id_col)
-    return joined.dropDuplicates([id_col, OCCURRENCE])
+        return df
+    if k <= 0:
+        return df.limit(0)
+    scored = df.withColumn(SCORE, row_score(salt, seed, *keys)).withColumn(_BUCKET, _bucket(SCORE, bits))
+    cut = _boundary(scored, k, bits)
+    if cut is None:
+        return df
+    b, before = cut
+    candidates = scored.where(F.col(_BUCKET) <= b)
+    order = [F.col(SCORE)] + [F.col(c) for c in keys]
+    rank = F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*order))
+    kept = candidates.withColumn("_rank", rank).where((F.col(_BUCKET) < b) | (F.col("_rank") <= k - before))
+    return kept.drop(SCORE, _BUCKET, "_rank")
 
 
 def exact_split(df: DataFrame, fraction: float, seed: int, salt: str, keys: tuple[str, ...],

@@ -31,7 +31,7 @@ def clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     read the stored copy, and a lost executor re-reads files instead of
     re-running the joins and the median pass.
     """
-    return stored_clean(spark, data_dir)
+    return stored_clean(spark, data_dir).select(*enrich.CLEAN_COLUMNS)
 
 
 CLEAN_FLIGHTS_SQL = with_views("""

@@ -18,7 +18,7 @@ from tarmac.operators.enrich import (
     impute_with,
     median_values,
 )
-from tarmac.sources.tables import read_inputs
+from tarmac.sources.tables import ROW_KEY, read_inputs
 
 _MEDIANS: dict[tuple[str, str], dict] = {}
 
@@ -42,9 +42,9 @@ def medians(spark: SparkSession, data_dir: str) -> dict:
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean flights table, lazily: completed, enriched, imputed, with SEASON."""
+    """The clean flights table, lazily: completed, enriched, imputed, with SEASON and the record key."""
     imputed = impute_with(enriched(spark, data_dir), medians(spark, data_dir))
-    return add_season(imputed).select(*CLEAN_COLUMNS)
+    return add_season(imputed).select(*CLEAN_COLUMNS, ROW_KEY)
 
 
 # The same chain in SQL (DuckDB dialect): completed flights with airline and

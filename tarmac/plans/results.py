@@ -25,6 +25,7 @@ from tarmac.operators import segmentation as seg
 from tarmac.plans.common import clean
 from tarmac.session import new_run_dir, write_stage
 from tarmac.sources.results import ResultStore
+from tarmac.sources.tables import ROW_KEY
 
 # Size of both draws, and the seed and test share of the model.
 SAMPLE_ROWS = 100_000
@@ -87,10 +88,10 @@ def flights_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def draw_training_sample(clean_flights: DataFrame, rows: int | None = SAMPLE_ROWS,
                          seed: int = MODEL_SEED) -> DataFrame:
-    """The seeded model sample with its label and occurrence number (which tells copies apart)."""
+    """The seeded model sample with its label and record key (which tells copies apart)."""
     drawn = sampling.exact_sample(clean_flights, rows, seed=seed, salt="training-sample")
     return drawn.select(
-        "FLIGHT_ID", sampling.OCCURRENCE, "MONTH", "DAY_OF_WEEK", "DISTANCE", "AIRLINE_NAME", "SEASON",
+        "FLIGHT_ID", ROW_KEY, "MONTH", "DAY_OF_WEEK", "DISTANCE", "AIRLINE_NAME", "SEASON",
         "ARRIVAL_DELAY", delay_label("ARRIVAL_DELAY").alias(dm.LABEL),
     )
 
@@ -127,7 +128,7 @@ def train_model(clean_flights: DataFrame, rows: int | None = SAMPLE_ROWS, seed:
     spark = clean_flights.sparkSession
     sample = write_stage(draw_training_sample(clean_flights, rows, seed), new_run_dir(spark, "training-sample"))
     split = sampling.exact_split(sample, test_fraction, seed=seed, salt="train-test-split",
-                                 keys=("FLIGHT_ID", sampling.OCCURRENCE))
+                                 keys=("FLIGHT_ID", ROW_KEY))
     split = write_stage(split, new_run_dir(spark, "train-test-split"))
     train = split.where(F.col("part") == "train")
     levels = {c: dm.sorted_levels(sample, c) for c in dm.CATEGORICAL_FEATURES}

@@ -41,6 +41,11 @@ AIRPORT_TYPES = {
 }
 DOUBLE_FLIGHT_COLUMNS = ("DEPARTURE_DELAY", "ARRIVAL_DELAY")
 
+# A per-record key from the record's file and its row index in that file.  It
+# tells exact re-deliveries of a record apart without a shuffle, and does not
+# depend on how the files are split into partitions.
+ROW_KEY = "_ROW_KEY"
+
 
 def uppercase_columns(df: DataFrame) -> DataFrame:
     """Upper-case every column name, leaving the values alone."""
@@ -76,8 +81,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def with_row_key(df: DataFrame) -> DataFrame:
+    """Add ``ROW_KEY`` from the Parquet file path and row index of each record."""
+    return df.withColumn(ROW_KEY, F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
+
+
 def read_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return conform(read_table(spark, data_dir, "flights"), FLIGHT_TYPES)
+    return conform(with_row_key(read_table(spark, data_dir, "flights")), FLIGHT_TYPES)
 
 
 def read_airlines(spark: SparkSession, data_dir: str) -> DataFrame:

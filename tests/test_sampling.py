@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 import math
+import tempfile
 from collections import Counter
 
 from tarmac.operators import sampling
+from tarmac.sources.tables import with_row_key
 
 
 def _rows(spark, n_ids=300, copies=(7, 11, 13)):
-    # Ids listed in ``copies`` occur three times, as exact re-deliveries would.
+    # Ids listed in ``copies`` occur three times, as exact re-deliveries would;
+    # the record key, as a Parquet scan gives it, tells the copies apart.
     rows = []
     for i in range(n_ids):
         times = 3 if i in copies else 1
         rows += [(i, f"v{i % 5}", float(i))] * times
-    return spark.createDataFrame(rows, "FLIGHT_ID bigint, TAG string, X double")
+    base = spark.createDataFrame(rows, "FLIGHT_ID bigint, TAG string, X double")
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/rows"
+    base.coalesce(2).write.parquet(path)
+    return with_row_key(spark.read.parquet(path))
 
 
 def test_flag_lowest_matches_a_full_sort(spark):
@@ -44,6 +50,7 @@ def test_exact_sample_ignores_partitioning_and_depends_on_seed(spark):
     df = _rows(spark)
     a = sorted(tuple(r) for r in sampling.exact_sample(df, 40, seed=42, salt="s").collect())
     b = sorted(tuple(r) for r in sampling.exact_sample(df.repartition(7), 40, seed=42, salt="s").collect())
+    assert len({r[3] for r in a}) == 40
     c = sorted(tuple(r) for r in sampling.exact_sample(df, 40, seed=43, salt="s").collect())
     assert a == b
     assert a != c
