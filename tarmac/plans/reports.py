@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.functions.columns import grouped_count_text, minutes_text, percent_text
+from tarmac.functions.columns import grouped_count_text, minutes_text, nan_to_null, percent_text
+from tarmac.operators import enrich
 from tarmac.operators import profile as prof
 from tarmac.operators import segmentation as seg
 from tarmac.plans.common import clean, with_views
 from tarmac.plans.model import cells, scorecard
 from tarmac.plans.results import built_store, draw_report_sample, flights_sample, result_store, stored_clean
+from tarmac.sources.tables import read_airlines, read_flights
 
 
 def season_delays(sample: DataFrame) -> DataFrame:
@@ -152,3 +154,57 @@ def dashboard_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = df.select(F.lit(name).alias("panel"), F.to_json(F.struct(*df.columns)).alias("row"))
         out = rows if out is None else out.unionByName(rows)
     return out
+
+
+# Delay causes reported on a flight record, in minutes; set when arrival delay is at least 15.
+DELAY_CAUSES = ("AIR_SYSTEM_DELAY", "SECURITY_DELAY", "AIRLINE_DELAY", "LATE_AIRCRAFT_DELAY", "WEATHER_DELAY")
+
+
+def delay_causes_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes of delay by cause per known airline over completed flights, worst total first.
+
+    Explains the airline ranking: which share of each carrier's delay is its
+    own, the air system's, late aircraft, security or weather.  One partial
+    aggregate per partition, so the largest carrier costs no more than the rest.
+    """
+    flights = read_flights(spark, data_dir)
+    causes = [c for c in DELAY_CAUSES if c in flights.columns]
+    rows = enrich.join_airlines(
+        enrich.completed_flights(flights).select("AIRLINE", *[nan_to_null(c).alias(c) for c in causes]),
+        read_airlines(spark, data_dir),
+    ).where(F.col("AIRLINE_NAME").isNotNull())
+    any_cause = F.lit(False)
+    for c in causes:
+        any_cause = any_cause | F.col(c).isNotNull()
+    per_airline = rows.groupBy(F.col("AIRLINE_NAME").alias("Airline")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("flights"),
+        F.count_if(any_cause).cast("bigint").alias("flights_with_cause"),
+        *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in causes],
+    )
+    total = sum((F.col(c) for c in causes), F.lit(0.0))
+    return per_airline.withColumn("total_cause_minutes", total)
+
+
+DELAY_CAUSES_BY_AIRLINE_SQL = """
+SELECT al.airline AS Airline, CAST(count(*) AS BIGINT) AS flights,
+       CAST(count(*) FILTER (WHERE NOT (isnan(f.AIR_SYSTEM_DELAY) OR f.AIR_SYSTEM_DELAY IS NULL)
+                              OR NOT (isnan(f.SECURITY_DELAY) OR f.SECURITY_DELAY IS NULL)
+                              OR NOT (isnan(f.AIRLINE_DELAY) OR f.AIRLINE_DELAY IS NULL)
+                              OR NOT (isnan(f.LATE_AIRCRAFT_DELAY) OR f.LATE_AIRCRAFT_DELAY IS NULL)
+                              OR NOT (isnan(f.WEATHER_DELAY) OR f.WEATHER_DELAY IS NULL)) AS BIGINT)
+         AS flights_with_cause,
+       coalesce(sum(CASE WHEN isnan(f.AIR_SYSTEM_DELAY) THEN NULL ELSE f.AIR_SYSTEM_DELAY END), 0.0) AS AIR_SYSTEM_DELAY,
+       coalesce(sum(CASE WHEN isnan(f.SECURITY_DELAY) THEN NULL ELSE f.SECURITY_DELAY END), 0.0) AS SECURITY_DELAY,
+       coalesce(sum(CASE WHEN isnan(f.AIRLINE_DELAY) THEN NULL ELSE f.AIRLINE_DELAY END), 0.0) AS AIRLINE_DELAY,
+       coalesce(sum(CASE WHEN isnan(f.LATE_AIRCRAFT_DELAY) THEN NULL ELSE f.LATE_AIRCRAFT_DELAY END), 0.0)
+         AS LATE_AIRCRAFT_DELAY,
+       coalesce(sum(CASE WHEN isnan(f.WEATHER_DELAY) THEN NULL ELSE f.WEATHER_DELAY END), 0.0) AS WEATHER_DELAY,
+       coalesce(sum(CASE WHEN isnan(f.AIR_SYSTEM_DELAY) THEN NULL ELSE f.AIR_SYSTEM_DELAY END), 0.0)
+       + coalesce(sum(CASE WHEN isnan(f.SECURITY_DELAY) THEN NULL ELSE f.SECURITY_DELAY END), 0.0)
+       + coalesce(sum(CASE WHEN isnan(f.AIRLINE_DELAY) THEN NULL ELSE f.AIRLINE_DELAY END), 0.0)
+       + coalesce(sum(CASE WHEN isnan(f.LATE_AIRCRAFT_DELAY) THEN NULL ELSE f.LATE_AIRCRAFT_DELAY END), 0.0)
+       + coalesce(sum(CASE WHEN isnan(f.WEATHER_DELAY) THEN NULL ELSE f.WEATHER_DELAY END), 0.0) AS total_cause_minutes
+FROM flights f JOIN airlines al ON f.AIRLINE = al.iata_code
+WHERE f.CANCELLED = 0 AND f.DIVERTED = 0
+GROUP BY al.airline
+"""

@@ -33,6 +33,7 @@ CASES = {
     "ingest_flight_csv": (csv_files.ingest_flight_csv, csv_files.INGEST_FLIGHT_CSV_SQL),
     "quarantine_flight_csv": (csv_files.quarantine_flight_csv, csv_files.QUARANTINE_FLIGHT_CSV_SQL),
     "csv_header_map": (csv_files.csv_header_map, csv_files.CSV_HEADER_MAP_SQL),
+    "delay_causes_by_airline": (reports.delay_causes_by_airline, reports.DELAY_CAUSES_BY_AIRLINE_SQL),
 }
 
 
