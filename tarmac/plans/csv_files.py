@@ -7,16 +7,16 @@ failed run never leaves one half without the other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import enrich
 from tarmac.plans.results import draw_report_sample, model_tables, segment_airports, train_model
-from tarmac.session import bounded_broadcast, new_run_dir, write_stage
+from tarmac.session import new_run_dir, write_stage
 from tarmac.sources import csv_lines
 from tarmac.sources.csv_lines import CSV_COLUMNS
 from tarmac.sources.results import ResultStore
-from tarmac.sources.tables import AIRLINE_TYPES, AIRPORT_TYPES, FLIGHT_TYPES, conform, read_table
+from tarmac.sources.tables import AIRLINE_TYPES, AIRPORT_TYPES, FLIGHT_TYPES, ROW_KEY, conform, read_table
 
 INGEST_FLIGHT_CSV_SQL = csv_lines.INGEST_FLIGHT_CSV_SQL
 QUARANTINE_FLIGHT_CSV_SQL = csv_lines.QUARANTINE_FLIGHT_CSV_SQL
@@ -68,17 +68,16 @@ def csv_header_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_flight_ids(rows: DataFrame) -> DataFrame:
-    """Give typed CSV rows a unique ``FLIGHT_ID`` from their file and line number.
+    """Give typed CSV rows a ``FLIGHT_ID`` and record key from their file name and line number.
 
-    Files are numbered densely in name order (one small row per file), and the
-    id is ``file number * 2**24 + line number``; a file holds far fewer lines.
+    Both are 64-bit hashes computed per row, so no step numbers files in one
+    task.  A rare hash collision only makes two rows tie on the sampling key,
+    and ties are still broken to keep every draw exactly sized.
     """
-    files = rows.select("FILE_NAME").distinct()
-    numbered = files.withColumn("_FILE_NO", F.row_number().over(Window.orderBy("FILE_NAME")).cast("bigint"))
-    joined = rows.join(bounded_broadcast(numbered, csv_lines.HEADER_BROADCAST_ROWS), "FILE_NAME")
-    return joined.withColumn(
-        "FLIGHT_ID", F.shiftleft(F.col("_FILE_NO"), 24) + F.col("LINE_NUMBER")
-    ).drop("_FILE_NO")
+    return rows.withColumns({
+        "FLIGHT_ID": F.xxhash64(F.col("FILE_NAME"), F.col("LINE_NUMBER")),
+        ROW_KEY: F.xxhash64(F.lit("record"), F.col("FILE_NAME"), F.col("LINE_NUMBER")),
+    })
 
 
 def build_from_csv(spark: SparkSession, lines: DataFrame, airlines: DataFrame, airports: DataFrame,

@@ -73,6 +73,25 @@ def conform(df: DataFrame, types: dict[str, str]) -> DataFrame:
     return df.withColumns(casts) if casts else df
 
 
+# Field texts a delivered CSV uses for a missing value.
+CSV_MISSING_TOKENS = ("", "NA", "N/A", "NULL", "NaN")
+
+
+def read_csv_table(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame:
+    """Read a headered UTF-8 CSV table and conform it like a Parquet input.
+
+    Every field is read as text first, so no inference turns ``01`` into 1 or a
+    column holding ``NA`` into text; missing tokens become null, names are
+    upper-cased and known columns are cast by name, not by position.
+    """
+    raw = spark.read.option("header", True).option("inferSchema", False).option("encoding", "UTF-8").csv(path)
+    cleaned = raw.select(*[
+        F.when(F.trim(F.col(f"`{c}`")).isin(*CSV_MISSING_TOKENS), F.lit(None)).otherwise(F.col(f"`{c}`")).alias(c)
+        for c in raw.columns
+    ])
+    return conform(cleaned, types)
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
