@@ -41,7 +41,7 @@ AIRPORT_TYPES = {
 }
 DOUBLE_FLIGHT_COLUMNS = ("DEPARTURE_DELAY", "ARRIVAL_DELAY")
 
-# A per-record key from the record's file and its row index in that file.  It
+# A per-record key from the record's file name and its row index in that file.  It
 # tells exact re-deliveries of a record apart without a shuffle, and does not
 # depend on how the files are split into partitions.
 ROW_KEY = "_ROW_KEY"
@@ -101,8 +101,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def with_row_key(df: DataFrame) -> DataFrame:
-    """Add ``ROW_KEY`` from the Parquet file path and row index of each record."""
-    return df.withColumn(ROW_KEY, F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
+    """Add ``ROW_KEY`` from the Parquet file name and row index of each record.
+
+    Only the file's own name is used, so moving or copying the table folder
+    keeps every key, and with it every seeded draw.
+    """
+    name = F.substring_index(F.col("_metadata.file_path"), "/", -1)
+    return df.withColumn(ROW_KEY, F.xxhash64(name, F.col("_metadata.row_index")))
 
 
 def read_flights(spark: SparkSession, data_dir: str) -> DataFrame:
