@@ -41,3 +41,19 @@ def test_running_airline_table_equals_the_batch_aggregate(spark, small, scratch)
     assert multiset(got.collect()) == multiset(want.select(*got.columns).collect())
     assert got.agg(F.sum("flights")).first()[0] == _batch_enriched(spark, small).where(
         F.col("AIRLINE_NAME").isNotNull()).count()
+
+
+def test_csv_stream_types_each_file_once_across_restarts(spark, small, scratch):
+    from tarmac.plans.csv_files import ingest_csv
+    from tarmac.sources.csv_lines import CSV_COLUMNS
+
+    out = f"{scratch}/ingested"
+    for checkpoint in ("ck", "ck", "ck-new"):
+        lines = fs.file_stream(spark, table_path(small, "flight_csv_lines"))
+        fs.run_until_caught_up(fs.start_csv_ingest(lines, out, f"{scratch}/{checkpoint}"))
+    stored = spark.read.parquet(out)
+    good = stored.where(F.col("REASON").isNull()).select("FILE_NAME", "LINE_NUMBER", *CSV_COLUMNS)
+    bad = stored.where(F.col("REASON").isNotNull()).select("FILE_NAME", "LINE_NUMBER", "LINE", "REASON")
+    want_good, want_bad = ingest_csv(read_table(spark, small, "flight_csv_lines"), f"{scratch}/batch")
+    assert multiset(good.collect()) == multiset(want_good.collect())
+    assert multiset(bad.collect()) == multiset(want_bad.collect())
