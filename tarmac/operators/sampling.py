@@ -48,16 +48,11 @@ def flag_lowest(df: DataFrame, k: int, score: str = SCORE, ties: tuple[str, ...]
     if k <= 0:
         return df.withColumn(flag, F.lit(False))
     bucketed = df.withColumn(_BUCKET, _bucket(score, bits))
-    counts = bucketed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_n"))
-    # One row per non-empty bucket, at most 2 ** bits of them: bounded by the parameter, not the data.
-    cum = counts.withColumn("_before", F.sum("_n").over(
-        Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)))
-    cum = cum.fillna({"_before": 0})
-    boundary = cum.where((F.col("_before") < k) & (F.col("_before") + F.col("_n") >= k)).first()
-    if boundary is None:
+    cut = _boundary(bucketed, k, bits)
+    if cut is None:
         # k covers every row.
         return df.withColumn(flag, F.lit(True))
-    b, before = boundary[_BUCKET], boundary["_before"]
+    b, before = cut
     below = bucketed.where(F.col(_BUCKET) < b).withColumn(flag, F.lit(True))
     above = bucketed.where(F.col(_BUCKET) > b).withColumn(flag, F.lit(False))
     order = [F.col(score)] + [F.col(t) for t in ties]

@@ -30,24 +30,23 @@ def streaming_flight_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def _running(spark: SparkSession, data_dir: str, state_of, keys: tuple[str, ...], purpose: str) -> DataFrame:
+def _running(spark: SparkSession, data_dir: str, state_of, purpose: str) -> DataFrame:
     run = new_run_dir(spark, purpose)
-    updates, checkpoint = f"{run}/updates", f"{run}/checkpoint"
+    snapshots, checkpoint = f"{run}/snapshots", f"{run}/checkpoint"
     for _ in range(2):
-        fs.run_until_caught_up(fs.start_running_table(state_of(_enriched_stream(spark, data_dir)), updates,
+        fs.run_until_caught_up(fs.start_running_table(state_of(_enriched_stream(spark, data_dir)), snapshots,
                                                       checkpoint))
-    return fs.latest_rows(spark, updates, keys)
+    return fs.latest_snapshot(spark, snapshots)
 
 
 def streaming_airport_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running mean departure delay and flight count per airport, kept by a restartable stream."""
-    return _running(spark, data_dir, fs.airport_profile_state,
-                    ("ORIGIN_AIRPORT_NAME", "LATITUDE", "LONGITUDE"), "stream-airport-profile")
+    return _running(spark, data_dir, fs.airport_profile_state, "stream-airport-profile")
 
 
 def streaming_delay_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running mean arrival delay and flight count per known airline, kept by a restartable stream."""
-    return _running(spark, data_dir, fs.airline_delay_state, ("Airline",), "stream-airline-delay")
+    return _running(spark, data_dir, fs.airline_delay_state, "stream-airline-delay")
 
 
 def streaming_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

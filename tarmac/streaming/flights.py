@@ -9,15 +9,16 @@ checkpoint folder, so a restart resumes where it stopped:
 * the running aggregates keep their state in the state store, with no
   watermark, because a late record must still count however late it is (the
   state holds one row per airport or airline, a dimension-sized bound); each
-  micro-batch writes the groups it changed into its own batch folder, so a
-  replayed batch overwrites its folder instead of adding a second copy;
+  micro-batch writes the whole table into its own batch folder, so a replayed
+  batch overwrites its folder instead of adding a second copy, and readers
+  take the newest folder;
 * the CSV ingest types whole files per micro-batch with the batch parser and
   skips any file an earlier batch already took.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -99,25 +100,28 @@ def airline_delay_state(enriched: DataFrame) -> DataFrame:
     )
 
 
-def start_running_table(state: DataFrame, updates_path: str, checkpoint: str,
+def start_running_table(state: DataFrame, snapshots_path: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
-    """Write each micro-batch's changed groups into that batch's own folder under ``updates_path``."""
+    """Write the whole running table after each micro-batch into that batch's own folder.
+
+    The table has one row per airport or airline, so a full snapshot per batch
+    is small, and a reader needs only the newest one however long the stream
+    runs.  A batch replayed after a restart rewrites its own folder.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{updates_path}/{BATCH}={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{snapshots_path}/{BATCH}={batch_id}")
 
-    writer = state.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
+    writer = state.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(
         write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def latest_rows(spark: SparkSession, updates_path: str, keys: tuple[str, ...]) -> DataFrame:
-    """The current table: for each key, its row from the latest batch that changed it."""
-    updates = spark.read.parquet(updates_path)
-    columns = [c for c in updates.columns if c != BATCH]
-    newest = Window.partitionBy(*keys).orderBy(F.desc(BATCH))
-    return updates.withColumn("_rn", F.row_number().over(newest)).where("_rn = 1").select(*columns)
+def latest_snapshot(spark: SparkSession, snapshots_path: str) -> DataFrame:
+    """The running table as of the newest completed micro-batch."""
+    newest = spark.read.parquet(snapshots_path).agg(F.max(BATCH)).first()[0]
+    return spark.read.parquet(f"{snapshots_path}/{BATCH}={newest}")
 
 
 def start_csv_ingest(lines_stream: DataFrame, out_path: str, checkpoint: str,

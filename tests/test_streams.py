@@ -36,7 +36,7 @@ def test_running_airline_table_equals_the_batch_aggregate(spark, small, scratch)
         stream = fs.completed_enriched(fs.file_stream(spark, table_path(small, "flights")),
                                        read_table(spark, small, "airlines"), read_table(spark, small, "airports"))
         fs.run_until_caught_up(fs.start_running_table(fs.airline_delay_state(stream), updates, ck))
-    got = fs.latest_rows(spark, updates, ("Airline",))
+    got = fs.latest_snapshot(spark, updates)
     want = fs.airline_delay_state(_batch_enriched(spark, small))
     assert multiset(got.collect()) == multiset(want.select(*got.columns).collect())
     assert got.agg(F.sum("flights")).first()[0] == _batch_enriched(spark, small).where(
