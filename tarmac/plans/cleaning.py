@@ -275,3 +275,47 @@ SELECT 'airports', CAST(count(*) AS BIGINT), CAST(count(DISTINCT IATA_CODE) AS B
        CAST(count(*) FILTER (WHERE LATITUDE IS NULL OR isnan(LATITUDE) OR LONGITUDE IS NULL OR isnan(LONGITUDE)) AS BIGINT)
 FROM airports
 """
+
+
+# A record delivered more than this many days after its flight date counts as late.
+LATE_AFTER_DAYS = 1
+
+
+def late_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed timeliness per delivery month: records, undated ones, late ones and the longest lag.
+
+    Every delivered record counts, repeats included.  Days are whole UTC days
+    since the epoch, so the answer does not depend on the session time zone;
+    a flight date that is not a real date (month 0 or 13, say) is undated.
+    """
+    flights = read_flights(spark, data_dir)
+    text = F.format_string("%04d-%02d-%02d", F.col("YEAR"), F.col("MONTH"), F.col("DAY"))
+    flight_day = F.unix_date(F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).cast("date"))
+    received_day = F.floor(F.unix_seconds(F.col("RECEIVED_AT")) / 86400).cast("int")
+    days = flights.select(flight_day.alias("_flight_day"), received_day.alias("_received_day"))
+    lag = F.col("_received_day") - F.col("_flight_day")
+    per_month = days.groupBy(F.trunc(F.date_from_unix_date("_received_day"), "month").alias("delivery_month")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("records"),
+        F.count_if(F.col("_flight_day").isNull()).cast("bigint").alias("undated_records"),
+        F.count_if(lag > LATE_AFTER_DAYS).cast("bigint").alias("late_records"),
+        F.max(lag).cast("int").alias("max_lag_days"),
+    )
+    return per_month.select("delivery_month", "records", "undated_records", "late_records", "max_lag_days",
+                            (F.col("late_records") / F.col("records")).alias("late_share"))
+
+
+LATE_DELIVERY_REPORT_SQL = f"""
+WITH days AS (
+  SELECT CAST(try_strptime(printf('%04d-%02d-%02d', YEAR, MONTH, DAY), '%Y-%m-%d') AS DATE) - DATE '1970-01-01'
+           AS flight_day,
+         CAST(floor(epoch(RECEIVED_AT) / 86400) AS INTEGER) AS received_day
+  FROM flights
+)
+SELECT CAST(date_trunc('month', DATE '1970-01-01' + received_day) AS DATE) AS delivery_month,
+       CAST(count(*) AS BIGINT) AS records,
+       CAST(count(*) FILTER (WHERE flight_day IS NULL) AS BIGINT) AS undated_records,
+       CAST(count(*) FILTER (WHERE received_day - flight_day > {LATE_AFTER_DAYS}) AS BIGINT) AS late_records,
+       CAST(max(received_day - flight_day) AS INTEGER) AS max_lag_days,
+       count(*) FILTER (WHERE received_day - flight_day > {LATE_AFTER_DAYS}) / count(*) AS late_share
+FROM days GROUP BY 1
+"""

@@ -34,6 +34,7 @@ CASES = {
     "quarantine_flight_csv": (csv_files.quarantine_flight_csv, csv_files.QUARANTINE_FLIGHT_CSV_SQL),
     "csv_header_map": (csv_files.csv_header_map, csv_files.CSV_HEADER_MAP_SQL),
     "delay_causes_by_airline": (reports.delay_causes_by_airline, reports.DELAY_CAUSES_BY_AIRLINE_SQL),
+    "late_delivery_report": (cleaning.late_delivery_report, cleaning.LATE_DELIVERY_REPORT_SQL),
 }
 
 
