@@ -16,7 +16,7 @@ from tarmac.session import new_run_dir, write_stage
 from tarmac.sources import csv_lines
 from tarmac.sources.csv_lines import CSV_COLUMNS
 from tarmac.sources.results import ResultStore
-from tarmac.sources.tables import AIRLINE_TYPES, AIRPORT_TYPES, FLIGHT_TYPES, ROW_KEY, conform, read_table
+from tarmac.sources.tables import AIRLINE_TYPES, AIRPORT_TYPES, FLIGHT_TYPES, ROW_KEY, conform, read_csv_lines, read_table
 
 INGEST_FLIGHT_CSV_SQL = csv_lines.INGEST_FLIGHT_CSV_SQL
 QUARANTINE_FLIGHT_CSV_SQL = csv_lines.QUARANTINE_FLIGHT_CSV_SQL
@@ -48,7 +48,7 @@ def ingest_csv(lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _ingested(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    lines = read_table(spark, data_dir, "flight_csv_lines")
+    lines = read_csv_lines(spark, data_dir)
     return ingest_csv(lines, new_run_dir(spark, "csv-ingest"))
 
 
@@ -64,7 +64,7 @@ def quarantine_flight_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_header_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each file's header fields bind to the flight columns."""
-    return csv_lines.header_map(read_table(spark, data_dir, "flight_csv_lines"))
+    return csv_lines.header_map(read_csv_lines(spark, data_dir))
 
 
 def with_flight_ids(rows: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def build_results_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole build from the delivered CSV lines and report every stored table's rows."""
     return build_from_csv(
         spark,
-        read_table(spark, data_dir, "flight_csv_lines"),
+        read_csv_lines(spark, data_dir),
         read_table(spark, data_dir, "airlines"),
         read_table(spark, data_dir, "airports"),
         new_run_dir(spark, "csv-results"),
