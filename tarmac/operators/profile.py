@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.session import bounded_broadcast
+
 PROFILE_KEYS = ("ORIGIN_AIRPORT_NAME", "LATITUDE", "LONGITUDE")
 
 
@@ -67,3 +69,36 @@ def airport_map_points(profile: DataFrame) -> DataFrame:
     return profile.select(
         "ORIGIN_AIRPORT_NAME", "LATITUDE", "LONGITUDE", "AVG_DELAY", "TOTAL_FLIGHTS"
     )
+
+
+def destination_profile(completed: DataFrame, airports: DataFrame) -> DataFrame:
+    """Arrival-side profile of each known destination airport over completed flights.
+
+    The destination code is compared as text with the airport table's code, as
+    the origin join does; flights to unknown codes are left out.  Volume and
+    the share of late arrivals are aggregated per code first, partially on each
+    partition, so a hub holding a large share of all flights costs one partial
+    row per partition; the airport names are attached to the small result.
+    ``avg_arrival_delay`` skips missing delays rather than imputing them.
+    """
+    arrival = F.col("ARRIVAL_DELAY")
+    per_code = (
+        completed.select(F.col("DESTINATION_AIRPORT").cast("string").alias("code"), arrival)
+        .where(F.col("code").isNotNull())
+        .groupBy("code")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("flights"),
+            F.avg(arrival).alias("avg_arrival_delay"),
+            F.count(F.when(arrival > 15, 1)).cast("bigint").alias("delayed_arrivals"),
+        )
+    )
+    dim = bounded_broadcast(
+        airports.select(F.col("IATA_CODE").alias("code"), F.col("AIRPORT").alias("DESTINATION_AIRPORT_NAME"))
+    )
+    return per_code.join(dim, "code").select(
+        F.col("code").alias("DESTINATION_AIRPORT"),
+        "DESTINATION_AIRPORT_NAME",
+        "flights",
+        "avg_arrival_delay",
+        "delayed_arrivals",
+    )

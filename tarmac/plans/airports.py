@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import profile as prof
 from tarmac.operators import segmentation as seg
+from tarmac.operators.enrich import completed_flights
 from tarmac.plans.common import clean, with_views
 from tarmac.plans.results import airport_data
+from tarmac.sources.tables import read_inputs
 
 
 def airport_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,3 +145,25 @@ def cluster_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return airport_data(spark, data_dir).select(
         *prof.PROFILE_KEYS, "CLUSTER", seg.segment_name("CLUSTER").alias("SEGMENT")
     )
+
+
+def destination_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights, mean arrival delay and late arrivals per known destination airport."""
+    inputs = read_inputs(spark, data_dir)
+    return prof.destination_profile(completed_flights(inputs.flights), inputs.airports)
+
+
+DESTINATION_PROFILE_SQL = """
+WITH per_code AS (
+  SELECT CAST(DESTINATION_AIRPORT AS VARCHAR) AS code,
+         CAST(count(*) AS BIGINT) AS flights,
+         avg(CASE WHEN isnan(ARRIVAL_DELAY) THEN NULL ELSE ARRIVAL_DELAY END) AS avg_arrival_delay,
+         CAST(count(*) FILTER (WHERE ARRIVAL_DELAY > 15 AND NOT isnan(ARRIVAL_DELAY)) AS BIGINT) AS delayed_arrivals
+  FROM flights
+  WHERE CANCELLED = 0 AND DIVERTED = 0 AND DESTINATION_AIRPORT IS NOT NULL
+  GROUP BY CAST(DESTINATION_AIRPORT AS VARCHAR)
+)
+SELECT p.code AS DESTINATION_AIRPORT, a.AIRPORT AS DESTINATION_AIRPORT_NAME,
+       p.flights, p.avg_arrival_delay, p.delayed_arrivals
+FROM per_code p JOIN airports a ON p.code = a.IATA_CODE
+"""

@@ -22,6 +22,7 @@ CASES = {
     "dimension_key_check": (cleaning.dimension_key_check, cleaning.DIMENSION_KEY_CHECK_SQL),
     "airport_profile": (airports.airport_profile, airports.AIRPORT_PROFILE_SQL),
     "airport_count": (airports.airport_count, airports.AIRPORT_COUNT_SQL),
+    "destination_profile": (airports.destination_profile, airports.DESTINATION_PROFILE_SQL),
     "global_average_delay": (airports.global_average_delay, airports.GLOBAL_AVERAGE_DELAY_SQL),
     "flight_volume": (airports.flight_volume, airports.FLIGHT_VOLUME_SQL),
     "operational_summary": (airports.operational_summary, airports.OPERATIONAL_SUMMARY_SQL),
