@@ -79,11 +79,13 @@ def feature_array(enc: Encoding, fill: bool = True) -> Column:
 def class_weights(train: DataFrame) -> DataFrame:
     """Rows and weight per label present: weight = t / (k * rows), t training rows, k classes."""
     per_class = train.groupBy(LABEL).agg(F.count(F.lit(1)).alias("rows"))
-    totals = per_class.agg(F.sum("rows").alias("_t"), F.count(F.lit(1)).alias("_k"))
-    return per_class.crossJoin(F.broadcast(totals)).select(
+    # One row per label present (at most two), so the totals are two numbers.
+    totals = per_class.agg(F.sum("rows").alias("t"), F.count(F.lit(1)).alias("k")).first()
+    t, k = totals["t"] or 0, totals["k"] or 0
+    return per_class.select(
         F.col(LABEL).cast("int").alias(LABEL),
         F.col("rows").cast("bigint").alias("rows"),
-        (F.col("_t") / (F.col("_k") * F.col("rows"))).cast("double").alias("weight"),
+        (F.lit(float(t)) / (F.lit(k) * F.col("rows"))).cast("double").alias("weight"),
     )
 
 

@@ -19,22 +19,22 @@ def standardize(profile: DataFrame, columns=("AVG_DELAY", "TOTAL_FLIGHTS"),
                 names=("Z_DELAY", "Z_FLIGHTS")) -> DataFrame:
     """Add z-scores of ``columns`` using the mean and the population deviation.
 
-    A constant column scores 0.  The statistics are one small aggregate row,
-    joined back to every profile row without a shuffle.
+    A constant column scores 0.  The statistics are one aggregate row, read
+    back as numbers and applied as literals, so the profile is scanned once
+    more and never joined or shuffled.
     """
     stats = profile.agg(
-        *[F.avg(F.col(c).cast("double")).alias(f"_mean_{i}") for i, c in enumerate(columns)],
-        *[F.stddev_pop(F.col(c).cast("double")).alias(f"_sd_{i}") for i, c in enumerate(columns)],
-    )
-    out = profile.crossJoin(F.broadcast(stats))
+        *[F.avg(F.col(c).cast("double")).alias(f"mean_{i}") for i, c in enumerate(columns)],
+        *[F.stddev_pop(F.col(c).cast("double")).alias(f"sd_{i}") for i, c in enumerate(columns)],
+    ).first()
     z = {}
     for i, (c, name) in enumerate(zip(columns, names)):
-        mean, sd = F.col(f"_mean_{i}"), F.col(f"_sd_{i}")
-        z[name] = F.when((sd == 0) | sd.isNull(), F.lit(0.0)).otherwise(
-            (F.col(c).cast("double") - mean) / sd
-        )
-    drop = [f"_mean_{i}" for i in range(len(columns))] + [f"_sd_{i}" for i in range(len(columns))]
-    return out.withColumns(z).drop(*drop)
+        mean, sd = stats[f"mean_{i}"], stats[f"sd_{i}"]
+        if sd is None or sd == 0:
+            z[name] = F.lit(0.0)
+        else:
+            z[name] = (F.col(c).cast("double") - F.lit(mean)) / F.lit(sd)
+    return profile.withColumns(z)
 
 
 def best_kmeans(points: DataFrame, features=("Z_DELAY", "Z_FLIGHTS"), k: int = 3,

@@ -235,21 +235,23 @@ def dimension_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row, distinct, repeated and null code counts of the airline and airport tables."""
 
     def check(name: str, df: DataFrame, with_coordinates: bool) -> DataFrame:
-        per_code = df.groupBy("IATA_CODE").agg(F.count(F.lit(1)).alias("n"))
-        code_stats = per_code.agg(
-            F.count_if(F.col("IATA_CODE").isNotNull()).cast("bigint").alias("distinct_codes"),
-            F.count_if(F.col("IATA_CODE").isNotNull() & (F.col("n") > 1)).cast("bigint").alias("repeated_codes"),
-        )
+        # One partial count per code, then one row for the table: no join.
         missing = (
-            F.count_if(F.col("LATITUDE").isNull() | F.col("LONGITUDE").isNull()).cast("bigint")
+            F.count_if(F.col("LATITUDE").isNull() | F.col("LONGITUDE").isNull())
             if with_coordinates else F.lit(None).cast("bigint")
         )
-        row_stats = df.agg(
-            F.count(F.lit(1)).cast("bigint").alias("rows"),
-            F.count_if(F.col("IATA_CODE").isNull()).cast("bigint").alias("null_codes"),
-            missing.alias("missing_coordinates"),
+        per_code = df.groupBy("IATA_CODE").agg(
+            F.count(F.lit(1)).alias("n"), missing.alias("missing"),
         )
-        return row_stats.crossJoin(code_stats).select(
+        code = F.col("IATA_CODE")
+        return per_code.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
+            F.count_if(code.isNotNull()).cast("bigint").alias("distinct_codes"),
+            F.count_if(code.isNotNull() & (F.col("n") > 1)).cast("bigint").alias("repeated_codes"),
+            F.coalesce(F.sum(F.when(code.isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_codes"),
+            (F.coalesce(F.sum("missing"), F.lit(0)) if with_coordinates
+             else F.lit(None)).cast("bigint").alias("missing_coordinates"),
+        ).select(
             F.lit(name).alias("table_name"), "rows", "distinct_codes", "repeated_codes",
             "null_codes", "missing_coordinates",
         )

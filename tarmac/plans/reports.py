@@ -103,8 +103,11 @@ def format_report_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary and scorecard figures as the dashboard prints them."""
     store = built_store(spark, data_dir)
     summary = summary_from_store(store)
-    card = scorecard(store.read("model_metrics"))
-    return summary.crossJoin(card).select(
+    # The scorecard is one row of three stored metrics; apply it as literals.
+    card = scorecard(store.read("model_metrics")).first()
+    return summary.withColumns(
+        {m: F.lit(card[m]).cast("double") for m in ("Accuracy", "Precision", "Recall")}
+    ).select(
         F.col("airports").cast("string").alias("airports"),
         minutes_text("global_average_delay").alias("global_average_delay"),
         grouped_count_text("flight_volume").alias("flight_volume"),
