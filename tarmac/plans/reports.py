@@ -101,7 +101,11 @@ def summary_from_store(store) -> DataFrame:
 
 def format_report_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary and scorecard figures as the dashboard prints them."""
-    store = built_store(spark, data_dir)
+    return report_values(built_store(spark, data_dir))
+
+
+def report_values(store) -> DataFrame:
+    """Format the operational summary and the model scorecard of one stored build, in one row."""
     summary = summary_from_store(store)
     # The scorecard is one row of three stored metrics; apply it as literals.
     card = scorecard(store.read("model_metrics")).first()
