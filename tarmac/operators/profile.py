@@ -42,6 +42,8 @@ def ranked(df: DataFrame, order, limit: int | None = None, rank_col: str = "rank
 
     With a limit Spark plans a top-k (each partition keeps its own best k
     before one small merge), so only ``limit`` rows per partition move.
+    Without a limit the numbering runs in one task, so it is meant for
+    tables of one row per airline, airport or feature, never for flights.
     """
     if limit is not None:
         df = df.orderBy(*order).limit(limit)
