@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import license_scan, personal_data, quality_rules, simhash
-from tarmac.llm.text import read_table
+from tarmac.llm import license_scan, mixing, personal_data, quality_rules, simhash, warc
+from tarmac.llm.storage import new_folder, stored
+from tarmac.llm.text import read_table, words
 
 
 def rule_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +56,32 @@ def fingerprint_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint of every document, and the smallest doc_id among its near-duplicates."""
     found = simhash.near_duplicates(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all pages as web archives and returns what the archives say of them."""
+    folder = new_folder(spark, "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    records = warc.read_archives(spark, folder)
+
+    def page(column: str) -> Column:
+        return F.regexp_extract(column, "page:(.*)>", 1).try_cast("long")
+
+    response = F.col("record_type") == "response"
+    return records.select(
+        page("record_id").alias("page_id"),
+        F.when(response, F.octet_length("payload")).otherwise(F.col("payload_length")).cast("long").alias("payload_bytes"),
+        F.when(response, warc.payload_digest(F.col("payload")))
+        .otherwise(F.replace("payload_digest", F.lit("sha1:"), F.lit("")))
+        .alias("payload_digest"),
+        "record_type",
+        page("refers_to").alias("refers_to"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix of all sources takes from every document."""
+    docs = read_table(spark, data_dir, "documents")
+    sized = stored(docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size")), "sizes")
+    mixed = mixing.mix_sources(sized)
+    return mixed.select("doc_id", "source", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
