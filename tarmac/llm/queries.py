@@ -5,9 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import license_scan, mixing, personal_data, quality_rules, simhash, warc
+from tarmac.llm import (
+    byte_cnn,
+    decontamination,
+    license_scan,
+    mixing,
+    personal_data,
+    quality_rules,
+    simhash,
+    toxicity,
+    warc,
+)
 from tarmac.llm.storage import new_folder, stored
 from tarmac.llm.text import read_table, words
+from tarmac.llm.training import is_held_out, scored
 
 
 def rule_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +96,28 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     sized = stored(docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size")), "sizes")
     mixed = mixing.mix_sources(sized)
     return mixed.select("doc_id", "source", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of every document."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = byte_cnn.fit(docs, read_table(spark, data_dir, "labels"))
+    return _predictions(scored(docs, model.score), 0.3)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity score of every document."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = toxicity.fit(docs, read_table(spark, data_dir, "labels"))
+    return _predictions(scored(docs, model.score), 0.5)
+
+
+def _predictions(scores: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold most words of a benchmark item, with the item and its coverage."""
+    docs = read_table(spark, data_dir, "documents")
+    return decontamination.find_leaks(docs, read_table(spark, data_dir, "benchmark")).drop("key")
