@@ -90,13 +90,19 @@ def train(
     rate: float = 0.01,
     seed: int = 0,
 ) -> ByteCnn:
-    """Fits a network by Adam on the weighted log loss. Gradients reach only the chunks that gave the maxima."""
+    """Fits a network by Adam on the weighted log loss. Gradients reach only the chunks that gave the maxima.
+
+    Without any texts, the network scores everything 0.5.
+    """
     model = ByteCnn.start(width, n_filters, seed)
     parts = [model.vectors, model.filters, model.biases, model.combine, model.offset]
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in parts]
     data = [encoded(text) for text in texts]
+    if not data:
+        model.combine[:] = 0
+        return model
     draw, step = np.random.default_rng(seed), 0
-    for _ in range(epochs if len(data) else 0):
+    for _ in range(epochs):
         for chosen in np.array_split(draw.permutation(len(data)), -(-len(data) // batch)):
             found = [model.maxima(data[i]) for i in chosen]
             pooled = np.array([top for top, _, _ in found])

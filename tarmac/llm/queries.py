@@ -18,7 +18,7 @@ from tarmac.llm import (
 )
 from tarmac.llm.storage import new_folder, stored
 from tarmac.llm.text import read_table, words
-from tarmac.llm.training import is_held_out, scored
+from tarmac.llm.training import is_held_out, score_column
 
 
 def rule_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,14 +102,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality score of every document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     model = byte_cnn.fit(docs, read_table(spark, data_dir, "labels"))
-    return _predictions(scored(docs, model.score), 0.3)
+    return _predictions(docs.withColumn("score", score_column(model.score)), 0.3)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity score of every document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     model = toxicity.fit(docs, read_table(spark, data_dir, "labels"))
-    return _predictions(scored(docs, model.score), 0.5)
+    return _predictions(docs.withColumn("score", score_column(model.score)), 0.5)
 
 
 def _predictions(scores: DataFrame, threshold: float) -> DataFrame:

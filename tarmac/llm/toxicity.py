@@ -80,8 +80,9 @@ def train(
     seen = Counter(word for words in sets for word in words)
     vocabulary = sorted({word for word, n in seen.items() if n >= min_docs} | set(groups))
     place = {word: i for i, word in enumerate(vocabulary)}
-    pairs = [(row, place[word]) for row, words in enumerate(sets) for word in words if word in place]
-    rows, columns = np.array(pairs, np.int64).reshape(-1, 2).T
+    known = [np.fromiter((place[word] for word in words if word in place), np.int64) for words in sets]
+    rows = np.repeat(np.arange(len(sets)), [len(columns) for columns in known])
+    columns = np.concatenate([np.zeros(0, np.int64), *known])
     swapped = swaps(sets, groups)
     one, other = np.array([(place[a], place[b]) for a, b in swapped], np.int64).reshape(-1, 2).T
     times = np.array(list(swapped.values()), np.float64) / max(1, sum(swapped.values()))

@@ -1,4 +1,4 @@
-"""Labelled samples to fit text classifiers on, and the scoring of whole tables."""
+"""Labelled samples to fit text classifiers on, and the scoring of whole columns."""
 
 from __future__ import annotations
 
@@ -39,12 +39,12 @@ def labelled_sample(
     return [row["text"] for row in rows], marks, weights / max(weights.sum(), 1) * len(rows)
 
 
-def scored(docs: DataFrame, score: Callable[[list[str]], np.ndarray]) -> DataFrame:
-    """Adds the score (0 to 1) of each whole text; a null text scores as an empty one."""
+def score_column(score: Callable[[list[str]], np.ndarray], text: str = "text") -> Column:
+    """The score (0 to 1) of each whole text; a null text scores as an empty one."""
 
     @F.pandas_udf("double")
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series(score([text or "" for text in texts]), dtype="float64")
 
-    return docs.withColumn("score", of("text"))
+    return of(text)
