@@ -12,6 +12,7 @@ from tarmac.llm import (
     mixing,
     personal_data,
     quality_rules,
+    repeated_text,
     simhash,
     toxicity,
     warc,
@@ -121,3 +122,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold most words of a benchmark item, with the item and its coverage."""
     docs = read_table(spark, data_dir, "documents")
     return decontamination.find_leaks(docs, read_table(spark, data_dir, "benchmark")).drop("key")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages of documents before it."""
+    return repeated_text.summarize_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
