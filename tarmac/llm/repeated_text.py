@@ -3,7 +3,8 @@
 The suffixes of all documents are sorted, but only as deep as a window is long, and by most significant digits first.
 The first digit of a window is the least hash among the short strings inside it. Neighbouring windows mostly share it,
 so a whole run of them moves as one row, and a run whose digit occurs in one document only is done. The second pass
-sorts the windows of the other runs by all their bytes; groups of equal windows are exactly the repeated ones.
+sorts the windows of the other runs by all their bytes; groups of equal windows are exactly the repeated ones. Copies
+of whole texts are set aside first, as all of their runs would take part.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tarmac.llm.storage import stored
+
 WINDOW = 50
 DIGIT = 16
 LAST = (1 << 63) - 1
@@ -71,17 +74,20 @@ def digit_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def run_bytes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The bytes under all windows of the given runs."""
     for batch in batches:
-        parts = []
-        for place, key, text, wanted in zip(batch["place"], batch["hash"], batch["text"], batch["starts"], strict=True):
+        digits, starts, cut = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
+        counts = np.zeros(len(batch), np.int64)
+        for i, (text, wanted) in enumerate(zip(batch["text"], batch["starts"], strict=True)):
             data = as_bytes(text)
-            starts, digits = first_digits(data)
-            ends = np.r_[starts[1:], len(data) - WINDOW + 1] + WINDOW - 1
-            chosen = np.isin(starts, wanted)
+            every, values = first_digits(data)
+            ends = np.r_[every[1:], len(data) - WINDOW + 1] + WINDOW - 1
+            chosen = np.searchsorted(every, np.sort(wanted))
             raw = data.tobytes()
-            cut = [raw[a:b] for a, b in zip(starts[chosen].tolist(), ends[chosen].tolist(), strict=True)]
-            parts.append(pd.DataFrame({"digit": digits[chosen], "start": starts[chosen], "bytes": cut}).assign(place=place, hash=key))
-        if parts:
-            yield pd.concat(parts)[["digit", "place", "hash", "start", "bytes"]]
+            cut += [raw[a:b] for a, b in zip(every[chosen].tolist(), ends[chosen].tolist(), strict=True)]
+            digits.append(values[chosen])
+            starts.append(every[chosen])
+            counts[i] = len(chosen)
+        document = {name: np.repeat(batch[name].to_numpy(), counts) for name in ("place", "hash")}
+        yield pd.DataFrame({"digit": np.concatenate(digits), **document, "start": np.concatenate(starts), "bytes": cut})
 
 
 def repeated_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -148,6 +154,14 @@ def summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield table.assign(place=batch["place"].to_numpy())[["place", "n_bytes", "n_removed", "n_spans", "kept_sha256"]]
 
 
+def whole_copies(keyed: DataFrame) -> DataFrame:
+    """Texts of at least one window that a smaller place holds as a whole; only their hashes and sizes move."""
+    sizes = keyed.select("place", "hash", F.octet_length("text").alias("n_bytes"), F.crc32(F.col("text").cast("binary")).alias("check"))
+    first = sizes.groupBy("hash", "n_bytes", "check").agg(F.min("place").alias("first"))
+    copies = sizes.join(first, ["hash", "n_bytes", "check"]).where((F.col("first") < F.col("place")) & (F.col("n_bytes") >= WINDOW))
+    return copies.select("place", "hash", "n_bytes").distinct()
+
+
 def with_repeats(docs: DataFrame) -> DataFrame:
     """Documents (doc_id, text) as place, hash and text, with starts and ends: the stretches of bytes to remove.
 
@@ -155,18 +169,21 @@ def with_repeats(docs: DataFrame) -> DataFrame:
     come last, and rows with one id don't remove each other's text. Both lists are null where nothing repeats.
     """
     keyed = docs.select(F.coalesce("doc_id", F.lit(LAST)).alias("place"), F.xxhash64("text").alias("hash"), "text")
-    listed = keyed.mapInPandas(digit_runs, "place long, hash long, digits array<long>, starts array<int>")
+    copies = stored(whole_copies(keyed), "copies")
+    originals = keyed.join(copies, ["place", "hash"], "left_anti")
+    listed = originals.mapInPandas(digit_runs, "place long, hash long, digits array<long>, starts array<int>")
     runs = listed.select("place", "hash", F.inline(F.arrays_zip("digits", "starts")).alias("digit", "start"))
     same = Window.partitionBy("digit")
     shared = runs.select("*", F.min("place").over(same).alias("low"), F.max("place").over(same).alias("high"))
     wanted = shared.where("low < high").groupBy("place", "hash").agg(F.collect_set("start").alias("starts"))
-    chosen = keyed.join(wanted, ["place", "hash"]).select("place", "hash", "text", "starts")
+    chosen = keyed.join(stored(wanted, "shared-runs"), ["place", "hash"]).select("place", "hash", "text", "starts")
     open_runs = chosen.mapInPandas(run_bytes, "digit long, place long, hash long, start int, bytes binary")
     found = (
         open_runs.repartition("digit")
         .sortWithinPartitions("digit", "place")
         .mapInPandas(repeated_windows, "place long, hash long, start int, end int")
     )
+    found = found.union(copies.select("place", "hash", F.lit(0), "n_bytes"))
     cuts = found.groupBy("place", "hash").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
     return keyed.join(cuts, ["place", "hash"], "left").select("place", "hash", "text", "starts", "ends")
 

@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder name under `spark.checkpoint.dir`, which every executor can reach."""
@@ -16,8 +18,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def stored(table: DataFrame, purpose: str) -> DataFrame:
-    """Writes a table and reads it back, so that a lost executor costs no recomputation."""
+    """Writes a table and reads it back, so that a lost executor costs no recomputation.
+
+    The shuffle files behind the table are no longer needed then, and Spark removes them at once.
+    """
     spark = table.sparkSession
     folder = new_folder(spark, purpose)
-    table.write.parquet(folder)
+    before = spark.conf.get(CLEAN_UP)
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        table.write.parquet(folder)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
     return spark.read.schema(table.schema).parquet(folder)
