@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import hemisphere_season
-from tarmac.session import bounded_broadcast
 from tarmac.sources.tables import ROW_KEY
 
 IMPUTED_COLUMNS = ("DEPARTURE_DELAY", "ARRIVAL_DELAY", "LATITUDE", "LONGITUDE")
@@ -41,7 +40,6 @@ def join_airlines(flights: DataFrame, airlines: DataFrame) -> DataFrame:
     dim = airlines.select(
         F.col("IATA_CODE").alias("_AIRLINE_KEY"), F.col("AIRLINE").alias("AIRLINE_NAME")
     )
-    dim = bounded_broadcast(dim)
     return flights.join(dim, flights["AIRLINE"] == dim["_AIRLINE_KEY"], "left").drop("_AIRLINE_KEY")
 
 
@@ -57,7 +55,6 @@ def join_origin_airports(flights: DataFrame, airports: DataFrame) -> DataFrame:
         F.col("LATITUDE"),
         F.col("LONGITUDE"),
     )
-    dim = bounded_broadcast(dim)
     origin = F.col("ORIGIN_AIRPORT").cast("string")
     return flights.join(dim, origin == dim["_ORIGIN_KEY"], "left").drop("_ORIGIN_KEY")
 

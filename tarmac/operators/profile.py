@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.session import bounded_broadcast
 
 PROFILE_KEYS = ("ORIGIN_AIRPORT_NAME", "LATITUDE", "LONGITUDE")
 
@@ -94,9 +93,7 @@ def destination_profile(completed: DataFrame, airports: DataFrame) -> DataFrame:
             F.count(F.when(arrival > 15, 1)).cast("bigint").alias("delayed_arrivals"),
         )
     )
-    dim = bounded_broadcast(
-        airports.select(F.col("IATA_CODE").alias("code"), F.col("AIRPORT").alias("DESTINATION_AIRPORT_NAME"))
-    )
+    dim = airports.select(F.col("IATA_CODE").alias("code"), F.col("AIRPORT").alias("DESTINATION_AIRPORT_NAME"))
     return per_code.join(dim, "code").select(
         F.col("code").alias("DESTINATION_AIRPORT"),
         "DESTINATION_AIRPORT_NAME",

@@ -82,7 +82,7 @@ def renumber_clusters(assigned: DataFrame, raw_cluster: str = "_cluster") -> Dat
     if ordered:
         mapping[ordered[0][raw_cluster]] = 2
         rest = sorted(ordered[1:], key=lambda r: (r["d"] if r["d"] is not None else float("inf"), r[raw_cluster]))
-        for number, r in zip((1, 0), rest):
+        for number, r in zip((1, 0, *range(3, len(ordered))), rest, strict=False):
             mapping[r[raw_cluster]] = number
     expr = F.lit(None).cast("bigint")
     for raw, number in mapping.items():

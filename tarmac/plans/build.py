@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from tarmac.operators import profile as prof
 from tarmac.plans.common import clean
 from tarmac.plans.results import (
+    REPORT_ROWS,
     airport_data,
     build_tables,
     built_store,
@@ -35,18 +36,21 @@ from tarmac.sources.results import (
 from tarmac.sources.tables import read_table
 
 
-def run_build(spark: SparkSession, data_dir: str, results_root: str) -> DataFrame:
+def run_build(
+    spark: SparkSession, data_dir: str, results_root: str, report_rows: int | None = REPORT_ROWS
+) -> DataFrame:
     """Build the five result tables from the inputs in ``data_dir`` into the store at ``results_root``.
 
     Every branch's output is written under the shared folder first; only then
     is the build committed, so readers see either the previous build or this
-    one, never a mix.  Returns the committed row count of each table.
+    one, never a mix.  ``report_rows`` is the size of the stored report sample,
+    or None for all flights.  Returns the committed row count of each table.
     """
     store = ResultStore(spark, results_root)
     clean_flights = write_stage(clean(spark, data_dir), new_run_dir(spark, "clean-flights"))
     tables = {
         "airport_data": write_stage(segment_airports(clean_flights), new_run_dir(spark, "airport-data")),
-        "flights_sample": write_stage(draw_report_sample(clean_flights), new_run_dir(spark, "flights-sample")),
+        "flights_sample": write_stage(draw_report_sample(clean_flights, report_rows), new_run_dir(spark, "flights-sample")),
         **model_tables(train_model(clean_flights)),
     }
     store.publish_build(tables)
@@ -54,8 +58,8 @@ def run_build(spark: SparkSession, data_dir: str, results_root: str) -> DataFram
 
 
 def build_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole build and report each committed table's row count."""
-    return built_store(spark, data_dir).row_counts()
+    """Run the whole build on the inputs as they are now, and report each committed table's row count."""
+    return run_build(spark, data_dir, new_run_dir(spark, "results"))
 
 
 def resume_build_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,6 @@ from tarmac.plans.common import clean, enriched, medians, with_views
 from tarmac.sources.tables import read_airlines, read_airports, read_flights, read_table
 from tarmac.sources.tables import uppercase_columns as upper_names
 from tarmac.plans.results import stored_clean
-from tarmac.session import bounded_broadcast
 
 # Candidate model features, in the order the model uses them.
 WANTED_FEATURES = ("MONTH", "DAY_OF_WEEK", "DISTANCE", "AIRLINE_NAME", "SEASON")
@@ -206,7 +205,6 @@ def unmatched_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     def unmatched(column: str, keys: DataFrame) -> DataFrame:
         code = F.col(column).cast("string")
         rows = flights.select(code.alias("code"))
-        keys = bounded_broadcast(keys)
         missing = rows.join(keys, rows["code"] == keys["_K"], "left_anti")
         return missing.groupBy("code").agg(F.count(F.lit(1)).cast("bigint").alias("flights")).select(
             F.lit(column).alias("column"), "code", "flights"

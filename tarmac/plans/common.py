@@ -1,9 +1,7 @@
 """Shared building blocks for the query functions of ``tarmac.plans``.
 
 Each public query function takes ``(spark, data_dir)``: the session and the
-folder holding the input tables as ``<name>.parquet``.  Work that several
-queries share within one session (the medians of one input, a fitted model) is
-computed once per input folder and reused.
+folder holding the input tables as ``<name>.parquet``.
 """
 
 from __future__ import annotations
@@ -20,12 +18,6 @@ from tarmac.operators.enrich import (
 )
 from tarmac.sources.tables import ROW_KEY, read_inputs
 
-_MEDIANS: dict[tuple[str, str], dict] = {}
-
-
-def _session_key(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    return (spark.sparkContext.applicationId, data_dir.rstrip("/"))
-
 
 def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed flights joined to airline and airport, before imputation."""
@@ -34,11 +26,8 @@ def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def medians(spark: SparkSession, data_dir: str) -> dict:
-    """Exact medians of the imputed columns over completed flights, once per input."""
-    key = _session_key(spark, data_dir)
-    if key not in _MEDIANS:
-        _MEDIANS[key] = median_values(enriched(spark, data_dir), IMPUTED_COLUMNS)
-    return _MEDIANS[key]
+    """Exact medians of the imputed columns over completed flights, as the input is now."""
+    return median_values(enriched(spark, data_dir), IMPUTED_COLUMNS)
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,9 @@ from tarmac.session import new_run_dir, write_stage
 from tarmac.sources.results import ResultStore
 from tarmac.sources.tables import ROW_KEY
 
-# Size of both draws, and the seed and test share of the model.
+# Default size of the stored report sample.
+REPORT_ROWS = 100_000
+# Size of the model's draw, its seed and its test share.
 SAMPLE_ROWS = 100_000
 MODEL_SEED = 42
 TEST_FRACTION = 0.3
@@ -68,7 +70,7 @@ def airport_data(spark: SparkSession, data_dir: str) -> DataFrame:
                                      new_run_dir(spark, "airport-data")))
 
 
-def draw_report_sample(clean_flights: DataFrame, rows: int | None = SAMPLE_ROWS,
+def draw_report_sample(clean_flights: DataFrame, rows: int | None = REPORT_ROWS,
                        seed: int | None = None) -> DataFrame:
     """Exactly ``min(rows, n)`` uniformly drawn clean flights, four report columns.
 

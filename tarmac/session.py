@@ -1,18 +1,10 @@
-"""Session helpers: where shared intermediate data lives and how big a side may be broadcast."""
+"""Session helpers: where shared intermediate data lives."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# A dimension side is broadcast only when it has at most this many rows.
-# Airline and airport tables hold tens to thousands of rows; above the bound the
-# join falls back to a shuffled sort-merge join, which adaptive execution can
-# still split for skewed keys.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
@@ -35,16 +27,6 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/tarmac-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
-
-    The check is a cheap count over a dimension table.  Beyond the bound the
-    frame is returned unchanged and Spark plans a shuffled join instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def write_stage(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and read it back, cutting its lineage."""
     df.write.mode("overwrite").parquet(path)

@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.session import bounded_broadcast
 
 # The flight columns a file may carry, with their types, in output order.
 CSV_COLUMNS: dict[str, str] = {
@@ -38,9 +37,6 @@ MISSING_TOKENS = ("", "NA", "N/A", "NULL", "NaN")
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# Most files per input that may be broadcast as parsed headers; more files join by shuffle.
-HEADER_BROADCAST_ROWS = 100_000
-
 _TEXT, _FIELDS, _HEADER, _N_HEADER = "_TEXT", "_FIELDS", "_HEADER", "_N_HEADER"
 _POSITIONS, _TEXTS = "_POSITIONS", "_TEXTS"
 _KINDS = tuple(CSV_COLUMNS.values())
@@ -152,7 +148,7 @@ def classified_lines(lines: DataFrame) -> DataFrame:
     The steps are separate projections, so each field is split, picked and
     trimmed once per line and every check reads those stored texts.
     """
-    headers = bounded_broadcast(file_headers(lines), HEADER_BROADCAST_ROWS)
+    headers = file_headers(lines)
     body = lines.where(F.col("LINE_NUMBER") != 1).select(
         "FILE_NAME", "LINE_NUMBER", "LINE", line_text(F.col("LINE"), F.col("LINE_NUMBER")).alias(_TEXT)
     )

@@ -110,25 +110,14 @@ def with_row_key(df: DataFrame) -> DataFrame:
     return df.withColumn(ROW_KEY, F.xxhash64(name, F.col("_metadata.row_index")))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer splits than the session's parallelism over all task slots.
-
-    A table stored as one large row group is read by one task, and every
-    narrow step after the scan would stay in that task.  Inputs with at least
-    as many splits as slots (any large table on a cluster) are returned as they are.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
-
-
 def read_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flight records, conformed, with their record key, spread over the task slots when few splits."""
-    return spread(conform(with_row_key(read_table(spark, data_dir, "flights")), FLIGHT_TYPES))
+    """The flight records, conformed, with their record key."""
+    return conform(with_row_key(read_table(spark, data_dir, "flights")), FLIGHT_TYPES)
 
 
 def read_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered CSV lines, spread over the task slots when they arrive in few splits."""
-    return spread(read_table(spark, data_dir, "flight_csv_lines"))
+    """The delivered CSV lines."""
+    return read_table(spark, data_dir, "flight_csv_lines")
 
 
 def read_airlines(spark: SparkSession, data_dir: str) -> DataFrame:
