@@ -121,8 +121,10 @@ class ResultStore:
                 continue
             location = f"{self._build_dir(build_id)}/{name}"
             conform_result(tables[name], name).write.mode("overwrite").parquet(location)
-            rows.append((build_id, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), name, location))
-        commit = self.spark.createDataFrame(rows, _COMMIT_SCHEMA)
+            rows.append((name, location))
+        # One time for all tables, so that of two overlapping builds the later one wins as a whole.
+        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        commit = self.spark.createDataFrame([(build_id, now, *row) for row in rows], _COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(self._commits)
         return build_id
 

@@ -82,11 +82,14 @@ def read_csv_table(spark: SparkSession, path: str, types: dict[str, str]) -> Dat
 
     Every field is read as text first, so no inference turns ``01`` into 1 or a
     column holding ``NA`` into text; missing tokens become null, names are
-    upper-cased and known columns are cast by name, not by position.
+    upper-cased and known columns are cast by name.  A value that doesn't fit
+    its column's type becomes null.  All files of one table need the same header.
     """
     raw = spark.read.option("header", True).option("inferSchema", False).option("encoding", "UTF-8").csv(path)
     cleaned = raw.select(*[
-        F.when(F.trim(F.col(f"`{c}`")).isin(*CSV_MISSING_TOKENS), F.lit(None)).otherwise(F.col(f"`{c}`")).alias(c)
+        F.when(~F.trim(F.col(f"`{c}`")).isin(*CSV_MISSING_TOKENS), F.col(f"`{c}`"))
+        .try_cast(types.get(c.upper(), "string"))
+        .alias(c)
         for c in raw.columns
     ])
     return conform(cleaned, types)

@@ -25,3 +25,10 @@ def test_missing_tokens_and_padded_numbers(spark, scratch):
         out.write("month,arrival_delay,airline\n07,NA,AA\n,12.0,N/A\n")
     df = read_csv_table(spark, path, {"MONTH": "bigint", "ARRIVAL_DELAY": "double", "AIRLINE": "string"})
     assert [tuple(r) for r in df.orderBy(F.col("MONTH").asc_nulls_last()).collect()] == [(7, None, "AA"), (None, 12.0, None)]
+
+
+def test_malformed_numbers_become_null(spark, scratch):
+    """The bad month is made up for the test."""
+    spark.createDataFrame([("month",), ("7",), ("x7",)], "value string").coalesce(1).write.text(f"{scratch}/bad")
+    rows = read_csv_table(spark, f"{scratch}/bad", {"MONTH": "bigint"}).collect()
+    assert [row["MONTH"] for row in rows] == [7, None]

@@ -57,3 +57,18 @@ def test_validation_counts_shared_and_null_keys(spark):
     assert (r.rows, r.duplicate_keys, r.null_keys, r.columns_ok) == (4, 2, 1, True)
     bad = spark.createDataFrame([("Accuracy", 1)], "Metric string, Value int")
     assert validate_table(bad, "model_metrics").first().columns_ok is False
+
+
+def test_overlapping_builds_do_not_mix(spark, scratch):
+    """A build that starts and ends inside another one is replaced by it as a whole."""
+    outer, inner = ResultStore(spark, scratch), ResultStore(spark, scratch)
+    empty = {name: spark.createDataFrame([], declared_schema(name)) for name in RESULT_TABLES}
+
+    class Interrupting(dict):
+        def __getitem__(self, name):
+            if name == list(RESULT_TABLES)[2]:
+                inner.publish_build(empty)
+            return super().__getitem__(name)
+
+    build = outer.publish_build(Interrupting(empty))
+    assert all(build in location for location in outer.locations().values())
