@@ -1,10 +1,10 @@
 """Exact-size, uniform, seeded draws and splits that never funnel the whole input through one task.
 
 Every row gets a 64-bit pseudo-random score from ``xxhash64`` of a purpose
-salt, the seed and a unique row key, so the same input and seed give the same
-rows however the input is partitioned.  Rows that are exact copies of each
-other (same ``FLIGHT_ID``) are told apart by their record key (file and row
-index), so each copy is drawn independently.
+salt, the seed and a unique row key, so each row is drawn independently.
+``seeded_sample`` keys a row by its own values and numbers exact copies, so the
+same rows and seed give the same draw whatever files or partitions hold them.
+``exact_sample`` takes keys that the rows already have.
 
 Picking the ``k`` lowest scores exactly works in two passes: a partially
 aggregated count per score bucket (at most ``2 ** bits`` small rows), which
@@ -21,9 +21,11 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.sources.tables import ROW_KEY
+from tarmac.session import write_stage
 
 SCORE = "_SCORE"
+# The values of a row, and which of its exact copies it is.
+RECORD, COPY = "_RECORD", "_COPY"
 _BUCKET = "_BUCKET"
 _BITS = 20
 
@@ -73,10 +75,10 @@ def _boundary(scored: DataFrame, k: int, bits: int):
 
 
 def exact_sample(df: DataFrame, k: int | None, seed: int, salt: str,
-                 keys: tuple[str, ...] = ("FLIGHT_ID", ROW_KEY), bits: int = _BITS) -> DataFrame:
+                 keys: tuple[str, ...], bits: int = _BITS) -> DataFrame:
     """Exactly ``min(k, n)`` rows of ``df`` drawn uniformly without replacement.
 
-    ``keys`` must tell every row apart, copies included (the record key does).
+    ``keys`` must tell every row apart, copies included.
     The draw depends only on the rows, ``seed`` and ``salt``.  One aggregate
     pass counts rows per score bucket; one filtered scan then keeps the
     buckets below the cut, and only the roughly ``k`` surviving rows move to
@@ -98,6 +100,24 @@ def exact_sample(df: DataFrame, k: int | None, seed: int, salt: str,
     return kept.drop(SCORE, _BUCKET, "_rank")
 
 
+def seeded_sample(df: DataFrame, k: int | None, seed: int, salt: str, folder: str) -> DataFrame:
+    """Exactly ``min(k, n)`` rows of ``df``, the same ones for the same rows and seed.
+
+    The first column tells records apart, null included, and with a hash of the
+    others the rows' values.  One shuffle of these keys counts the copies of each
+    row; every copy then gets its own score.  Copies are alike, so the drawn ones
+    come back from any of them.  Adds ``RECORD`` and ``COPY``, which together
+    identify a drawn row.  The key counts and the draw are written to ``folder``.
+    """
+    first, *others = df.columns
+    keyed = df.withColumn(RECORD, F.struct(F.col(first).alias("id"), F.xxhash64(*others).alias("rest")))
+    copies = write_stage(keyed.groupBy(RECORD).agg(F.count(F.lit(1)).alias("_n")), f"{folder}/copies")
+    numbered = copies.select(RECORD, F.explode(F.sequence(F.lit(1).cast("bigint"), "_n")).alias(COPY))
+    drawn = write_stage(exact_sample(numbered, k, seed, salt, keys=(RECORD, COPY)), f"{folder}/drawn")
+    rows = keyed.join(drawn.select(RECORD).distinct(), RECORD, "left_semi").dropDuplicates([RECORD])
+    return rows.join(drawn, RECORD)
+
+
 def exact_split(df: DataFrame, fraction: float, seed: int, salt: str, keys: tuple[str, ...],
                 part: str = "part", first: str = "test", rest: str = "train") -> DataFrame:
     """Label exactly ``ceil(fraction * n)`` uniformly chosen rows ``first`` and the others ``rest``.

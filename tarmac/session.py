@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
@@ -27,6 +30,22 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/tarmac-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run made, on whatever file system it lies."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+@contextmanager
+def job_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new shared folder for one job's intermediate tables, removed when the job ends or fails."""
+    folder = new_run_dir(spark, purpose)
+    try:
+        yield folder
+    finally:
+        remove_folder(spark, folder)
+
+
 def write_stage(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and read it back, cutting its lineage."""
     df.write.mode("overwrite").parquet(path)

@@ -79,21 +79,16 @@ class ResultStore:
         return f"{self.root}/builds/{build_id}"
 
     def locations(self) -> dict[str, str]:
-        """Current folder of each committed table (a few rows per commit)."""
+        """Current folder of each committed table: one row per table, however long the log is."""
         try:
             log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._commits)
-            rows = log.collect()
         except Exception as err:
             # A store that was never committed to has no log yet.
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return {}
             raise
-        latest: dict[str, tuple] = {}
-        for r in rows:
-            key = (r["committed_at"], r["build_id"])
-            if r["table_name"] not in latest or key > latest[r["table_name"]][0]:
-                latest[r["table_name"]] = (key, r["location"])
-        return {t: loc for t, (_, loc) in latest.items()}
+        newest = F.max_by("location", F.struct("committed_at", "build_id"))
+        return dict(log.groupBy("table_name").agg(newest).collect())
 
     def path(self, table: str) -> str:
         loc = self.locations().get(table)
@@ -105,6 +100,10 @@ class ResultStore:
         """The committed rows of ``table``."""
         return self.spark.read.parquet(self.path(table))
 
+    def tables(self) -> dict[str, DataFrame]:
+        """All committed tables as of one look at the log, so that they come from one build."""
+        return {name: self.spark.read.parquet(location) for name, location in self.locations().items()}
+
     def publish(self, tables: dict[str, DataFrame]) -> str:
         """Write the given result tables, then commit them together; return the build id.
 
@@ -145,9 +144,9 @@ class ResultStore:
 
     def row_counts(self) -> DataFrame:
         """One row per result table: table_name and its committed row_count."""
-        locations = self.locations()
+        tables = self.tables()
         parts = [
-            self.spark.read.parquet(locations[name]).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+            tables[name].agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
             .select(F.lit(name).alias("table_name"), "row_count")
             for name in RESULT_TABLES
         ]

@@ -42,8 +42,8 @@ AIRPORT_TYPES = {
 DOUBLE_FLIGHT_COLUMNS = ("DEPARTURE_DELAY", "ARRIVAL_DELAY")
 
 # A per-record key from the record's file name and its row index in that file.  It
-# tells exact re-deliveries of a record apart without a shuffle, and does not
-# depend on how the files are split into partitions.
+# tells exact re-deliveries of a record apart without a shuffle, for draws that
+# need not be repeatable over other files.
 ROW_KEY = "_ROW_KEY"
 
 
@@ -106,16 +106,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def with_row_key(df: DataFrame) -> DataFrame:
     """Add ``ROW_KEY`` from the Parquet file name and row index of each record.
 
-    Only the file's own name is used, so moving or copying the table folder
-    keeps every key, and with it every seeded draw.
+    ``df`` must be a Parquet table as read, since later steps lose the metadata.
     """
     name = F.substring_index(F.col("_metadata.file_path"), "/", -1)
     return df.withColumn(ROW_KEY, F.xxhash64(name, F.col("_metadata.row_index")))
 
 
 def read_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flight records, conformed, with their record key."""
-    return conform(with_row_key(read_table(spark, data_dir, "flights")), FLIGHT_TYPES)
+    """The flight records, conformed."""
+    return conform(read_table(spark, data_dir, "flights"), FLIGHT_TYPES)
 
 
 def read_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
