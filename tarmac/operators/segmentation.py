@@ -93,13 +93,11 @@ def renumber_clusters(assigned: DataFrame, raw_cluster: str = "_cluster") -> Dat
 def cluster_airports(profile: DataFrame, k: int = 3, starts: int = 10, seed: int = 42) -> DataFrame:
     """Profile rows with ``Z_DELAY``, ``Z_FLIGHTS`` and a meaning-numbered ``CLUSTER``.
 
-    The profile has one row per airport, so it is small; it is cached while
-    the k-means starts run over it.
+    ``profile`` has one row per airport and is read several times, so pass a stored one.
     """
-    scored = standardize(profile).cache()
+    scored = standardize(profile)
     n = scored.count()
     if n < k:
-        scored.unpersist()
         raise ValueError(f"k-means needs at least {k} airports, got {n}")
     model = best_kmeans(scored, k=k, starts=starts, seed=seed)
     assembled = VectorAssembler(inputCols=["Z_DELAY", "Z_FLIGHTS"], outputCol="_features").transform(scored)

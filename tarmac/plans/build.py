@@ -2,8 +2,6 @@
 
 ``run_build`` is the job a data team schedules: three inputs in, five stored
 tables out, all computed and written before one commit makes them visible.
-The query functions below run it (once per session and input) and read
-what it stored.
 """
 
 from __future__ import annotations
@@ -14,26 +12,17 @@ from pyspark.sql.types import StructType
 
 from tarmac.operators import profile as prof
 from tarmac.plans.common import clean
-from tarmac.plans.results import (
-    REPORT_ROWS,
-    airport_data,
-    build_tables,
-    built_store,
-    draw_report_sample,
-    model_tables,
-    result_store,
-    segment_airports,
-    train_model,
-)
-from tarmac.session import new_run_dir, write_stage
+from tarmac.plans.results import REPORT_ROWS, airport_data, build_store, built_store, flights_sample
+from tarmac.session import new_run_dir
 from tarmac.sources.results import (
     DECLARED_KEYS,
     RESULT_TABLES,
     ResultStore,
     declared_schema,
+    load_tables,
     overwrite_table as replace_table,
 )
-from tarmac.sources.tables import read_table
+from tarmac.sources.tables import read_inputs, read_table
 
 
 def run_build(
@@ -41,20 +30,12 @@ def run_build(
 ) -> DataFrame:
     """Build the five result tables from the inputs in ``data_dir`` into the store at ``results_root``.
 
-    Every branch's output is written under the shared folder first; only then
-    is the build committed, so readers see either the previous build or this
-    one, never a mix.  ``report_rows`` is the size of the stored report sample,
-    or None for all flights.  Returns the committed row count of each table.
+    Readers see either the previous build or this one, never a mix, and a build
+    that stops part-way leaves nothing to repair: run it again.  ``report_rows``
+    is the size of the stored report sample, or None for all flights.  Returns
+    the committed row count of each table.
     """
-    store = ResultStore(spark, results_root)
-    clean_flights = write_stage(clean(spark, data_dir), new_run_dir(spark, "clean-flights"))
-    tables = {
-        "airport_data": write_stage(segment_airports(clean_flights), new_run_dir(spark, "airport-data")),
-        "flights_sample": write_stage(draw_report_sample(clean_flights, report_rows), new_run_dir(spark, "flights-sample")),
-        **model_tables(train_model(clean_flights)),
-    }
-    store.publish_build(tables)
-    return store.row_counts()
+    return build_store(read_inputs(spark, data_dir), results_root, report_rows).row_counts()
 
 
 def build_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,24 +43,9 @@ def build_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_build(spark, data_dir, new_run_dir(spark, "results"))
 
 
-def resume_build_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a build after it wrote some tables, rerun it, and report the committed tables.
-
-    The stopped build wrote two tables but never committed, so readers never
-    see them; the rerun writes a complete build and commits it.
-    """
-    store = ResultStore(spark, new_run_dir(spark, "resumed-results"))
-    tables = build_tables(spark, data_dir)
-    stopped = new_run_dir(spark, "stopped-build")
-    for name in ("airport_data", "flights_sample"):
-        tables[name].write.mode("overwrite").parquet(f"{stopped}/{name}")
-    store.publish_build(tables)
-    return store.row_counts()
-
-
 def airport_segmentation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile and cluster airports, store ``airport_data`` and return the stored rows."""
-    store = result_store(spark, data_dir)
+    store = ResultStore(spark, new_run_dir(spark, "results"))
     store.publish({"airport_data": airport_data(spark, data_dir)})
     return store.read("airport_data")
 
@@ -89,7 +55,7 @@ def create_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Running it twice changes nothing: tables that exist keep their rows and schema.
     """
-    store = result_store(spark, data_dir)
+    store = ResultStore(spark, new_run_dir(spark, "results"))
     store.create_missing()
     store.create_missing()
     rows = []
@@ -111,31 +77,14 @@ def overwrite_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ``airport_data`` table, whole."""
-    store = result_store(spark, data_dir)
-    store.publish({"airport_data": airport_data(spark, data_dir)})
-    return store.read("airport_data")
+    return airport_segmentation_job(spark, data_dir)
 
 
 def projected_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four report columns of the stored flight sample."""
-    return built_store(spark, data_dir).read("flights_sample").select(
-        "AIRLINE_NAME", "ARRIVAL_DELAY", "SEASON", "MONTH"
-    )
-
-
-_LOADED: dict[tuple[str, str], dict[str, DataFrame]] = {}
-
-
-def load_tables(store: ResultStore) -> dict[str, DataFrame]:
-    """Each committed result table, read once and cached for every later report."""
-    key = (store.spark.sparkContext.applicationId, store.root)
-    if key not in _LOADED:
-        tables = {name: store.read(name) for name in RESULT_TABLES}
-        tables["flights_sample"] = tables["flights_sample"].select(
-            "AIRLINE_NAME", "ARRIVAL_DELAY", "SEASON", "MONTH"
-        )
-        _LOADED[key] = {name: df.cache() for name, df in tables.items()}
-    return _LOADED[key]
+    store = ResultStore(spark, new_run_dir(spark, "results"))
+    store.publish({"flights_sample": flights_sample(spark, data_dir)})
+    return store.read("flights_sample").select("AIRLINE_NAME", "ARRIVAL_DELAY", "SEASON", "MONTH")
 
 
 def load_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,9 +127,9 @@ def validate_table(df: DataFrame, table: str) -> DataFrame:
 
 def validate_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each committed table against its declared key and columns, changing nothing."""
-    store = built_store(spark, data_dir)
+    tables = built_store(spark, data_dir).tables()
     out = None
     for name in RESULT_TABLES:
-        part = validate_table(store.read(name), name)
+        part = validate_table(tables[name], name)
         out = part if out is None else out.unionByName(part)
     return out

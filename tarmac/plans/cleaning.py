@@ -15,7 +15,7 @@ from tarmac.operators import enrich
 from tarmac.plans.common import clean, enriched, medians, with_views
 from tarmac.sources.tables import read_airlines, read_airports, read_flights, read_table
 from tarmac.sources.tables import uppercase_columns as upper_names
-from tarmac.plans.results import stored_clean
+from tarmac.session import new_run_dir, write_stage
 
 # Candidate model features, in the order the model uses them.
 WANTED_FEATURES = ("MONTH", "DAY_OF_WEEK", "DISTANCE", "AIRLINE_NAME", "SEASON")
@@ -24,13 +24,12 @@ DERIVED_FEATURES = ("AIRLINE_NAME", "SEASON")
 
 
 def clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shared clean flights table, written once under the shared folder and read back.
+    """The clean flights table, written under the shared folder and read back.
 
-    Writing it cuts the lineage: the airport, sample and model branches all
-    read the stored copy, and a lost executor re-reads files instead of
-    re-running the joins and the median pass.
+    Writing it cuts the lineage: whoever reads the stored copy after losing an
+    executor re-reads files instead of re-running the joins and the median pass.
     """
-    return stored_clean(spark, data_dir).select(*enrich.CLEAN_COLUMNS)
+    return write_stage(clean(spark, data_dir), new_run_dir(spark, "clean-flights"))
 
 
 CLEAN_FLIGHTS_SQL = with_views("""

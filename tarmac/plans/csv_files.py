@@ -10,13 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators import enrich
-from tarmac.plans.results import draw_report_sample, model_tables, segment_airports, train_model
-from tarmac.session import new_run_dir, write_stage
+from tarmac.plans.results import REPORT_ROWS, build_store
+from tarmac.session import job_folder, new_run_dir
 from tarmac.sources import csv_lines
 from tarmac.sources.csv_lines import CSV_COLUMNS
 from tarmac.sources.results import ResultStore
-from tarmac.sources.tables import AIRLINE_TYPES, AIRPORT_TYPES, FLIGHT_TYPES, ROW_KEY, conform, read_csv_lines, read_table
+from tarmac.sources.tables import (
+    AIRLINE_TYPES,
+    AIRPORT_TYPES,
+    FLIGHT_TYPES,
+    Inputs,
+    conform,
+    read_airlines,
+    read_airports,
+    read_csv_lines,
+    read_csv_table,
+)
 
 INGEST_FLIGHT_CSV_SQL = csv_lines.INGEST_FLIGHT_CSV_SQL
 QUARANTINE_FLIGHT_CSV_SQL = csv_lines.QUARANTINE_FLIGHT_CSV_SQL
@@ -68,47 +77,44 @@ def csv_header_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_flight_ids(rows: DataFrame) -> DataFrame:
-    """Give typed CSV rows a ``FLIGHT_ID`` and record key from their file name and line number.
-
-    Both are 64-bit hashes computed per row, so no step numbers files in one
-    task.  A rare hash collision only makes two rows tie on the sampling key,
-    and ties are still broken to keep every draw exactly sized.
-    """
-    return rows.withColumns({
-        "FLIGHT_ID": F.xxhash64(F.col("FILE_NAME"), F.col("LINE_NUMBER")),
-        ROW_KEY: F.xxhash64(F.lit("record"), F.col("FILE_NAME"), F.col("LINE_NUMBER")),
-    })
+    """Give typed CSV rows a ``FLIGHT_ID``: a 64-bit hash of their file name and line number."""
+    return rows.withColumn("FLIGHT_ID", F.xxhash64(F.col("FILE_NAME"), F.col("LINE_NUMBER")))
 
 
-def build_from_csv(spark: SparkSession, lines: DataFrame, airlines: DataFrame, airports: DataFrame,
-                   results_root: str) -> DataFrame:
+def build_from_csv(lines: DataFrame, airlines: DataFrame, airports: DataFrame, results_root: str,
+                   report_rows: int | None = REPORT_ROWS) -> tuple[ResultStore, DataFrame]:
     """The whole build from CSV lines: ingest, quarantine, then the five committed tables.
 
-    Returns each table's committed row count plus the quarantined line count.
+    Returns the result store and the stored quarantine.
     """
-    flights, quarantine = ingest_csv(lines, new_run_dir(spark, "csv-ingest"))
-    flights = conform(with_flight_ids(flights), FLIGHT_TYPES)
-    cleaned = enrich.clean_flights(flights, conform(airlines, AIRLINE_TYPES), conform(airports, AIRPORT_TYPES))
-    cleaned = write_stage(cleaned, new_run_dir(spark, "clean-flights"))
-    tables = {
-        "airport_data": write_stage(segment_airports(cleaned), new_run_dir(spark, "airport-data")),
-        "flights_sample": write_stage(draw_report_sample(cleaned), new_run_dir(spark, "flights-sample")),
-        **model_tables(train_model(cleaned)),
-    }
-    store = ResultStore(spark, results_root)
-    store.publish_build(tables)
-    quarantined = quarantine.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
-        F.lit("quarantine").alias("table_name"), "row_count"
-    )
-    return store.row_counts().unionByName(quarantined)
+    flights, quarantine = ingest_csv(lines, new_run_dir(lines.sparkSession, "csv-ingest"))
+    inputs = Inputs(conform(with_flight_ids(flights), FLIGHT_TYPES), airlines, airports)
+    return build_store(inputs, results_root, report_rows), quarantine
 
 
 def build_results_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole build from the delivered CSV lines and report every stored table's rows."""
-    return build_from_csv(
-        spark,
-        read_csv_lines(spark, data_dir),
-        read_table(spark, data_dir, "airlines"),
-        read_table(spark, data_dir, "airports"),
+    store, quarantine = build_from_csv(
+        read_csv_lines(spark, data_dir), read_airlines(spark, data_dir), read_airports(spark, data_dir),
         new_run_dir(spark, "csv-results"),
     )
+    quarantined = quarantine.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
+        F.lit("quarantine").alias("table_name"), "row_count"
+    )
+    return store.row_counts().unionByName(quarantined)
+
+
+def build_from_folder(spark: SparkSession, flight_files: str, airlines_file: str, airports_file: str,
+                      results_root: str, report_rows: int | None = REPORT_ROWS) -> tuple[ResultStore, DataFrame]:
+    """The whole build from CSV files on disk; each path is a file, a folder or a glob of files.
+
+    Every file's own header names its columns.  Returns the result store and
+    the stored quarantine of flight lines.
+    """
+    with job_folder(spark, "csv-lines") as folder:
+        return build_from_csv(
+            csv_lines.read_lines(spark, flight_files, folder),
+            read_csv_table(spark, airlines_file, AIRLINE_TYPES),
+            read_csv_table(spark, airports_file, AIRPORT_TYPES),
+            results_root, report_rows,
+        )

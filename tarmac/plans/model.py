@@ -1,54 +1,78 @@
 """Delay-model queries: the training sample, its split and encoding, the forest and its evaluation.
 
-All of them share one trained model per session and input (see
-``tarmac.plans.results.model_run``), so the forest is fitted once.
+Each query runs the model branch only as far as its answer needs: samples,
+splits and encodings are answered without fitting a forest.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import delay_model as dm
 from tarmac.operators.profile import ranked
-from tarmac.plans.results import built_store, model_run, result_store, model_tables
-
-TRAINING_SAMPLE_COLUMNS = ("FLIGHT_ID", "MONTH", "DAY_OF_WEEK", "DISTANCE", "AIRLINE_NAME", "SEASON",
-                           "ARRIVAL_DELAY", "IS_DELAYED")
+from tarmac.plans.common import clean
+from tarmac.plans.results import (
+    MODEL_COLUMNS,
+    ModelRun,
+    draw_training_sample,
+    encoding_of,
+    model_tables,
+    split_sample,
+    stored_result,
+    train_model,
+)
+from tarmac.session import job_folder, new_run_dir
+from tarmac.sources.results import ResultStore
+
+TRAINING_SAMPLE_COLUMNS = (*MODEL_COLUMNS, dm.LABEL)
 
 
 def training_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seeded, exact-size model sample of clean flights with its delay label."""
-    return model_run(spark, data_dir).sample.select(*TRAINING_SAMPLE_COLUMNS)
+    return stored_result(spark, "training-sample", lambda folder: draw_training_sample(
+        clean(spark, data_dir), folder).select(*TRAINING_SAMPLE_COLUMNS))
+
+
+def _from_split(spark: SparkSession, data_dir: str, answer: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``answer`` makes of the split sample, stored."""
+    return stored_result(spark, "sample-split", lambda folder: answer(
+        split_sample(draw_training_sample(clean(spark, data_dir), folder), folder)))
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample row's part: exactly ceil(0.3 m) rows 'test', the rest 'train'."""
-    return model_run(spark, data_dir).split.select("FLIGHT_ID", "IS_DELAYED", "part")
+    return _from_split(spark, data_dir, lambda split: split.select("FLIGHT_ID", "IS_DELAYED", "part"))
 
 
 def feature_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encoded feature names in model order, numbered from 1."""
-    names = model_run(spark, data_dir).encoding.names
-    return spark.createDataFrame([(i + 1, n) for i, n in enumerate(names)], "position int, Feature string")
+    return _from_split(spark, data_dir, lambda split: spark.createDataFrame(
+        list(enumerate(encoding_of(split).names, start=1)), "position int, Feature string"))
 
 
 def dummy_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample row's encoded features as a list: numbers, then drop-first indicators."""
-    run = model_run(spark, data_dir)
-    return run.sample.select("FLIGHT_ID", "IS_DELAYED", dm.feature_array(run.encoding).alias("features"))
+    return _from_split(spark, data_dir, lambda split: split.select(
+        "FLIGHT_ID", "IS_DELAYED", dm.feature_array(encoding_of(split)).alias("features")))
 
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and weight of each delay class in the training part."""
-    return model_run(spark, data_dir).weights
+    return _from_split(spark, data_dir, lambda split: dm.class_weights(split.where("part = 'train'")))
 
 
-def train_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Settings of the fitted forest and the number of training rows."""
-    run = model_run(spark, data_dir)
+def _from_model(spark: SparkSession, data_dir: str, answer: Callable[[ModelRun], DataFrame]) -> DataFrame:
+    """What ``answer`` makes of a newly trained model, stored."""
+    return stored_result(spark, "delay-model", lambda folder: answer(train_model(clean(spark, data_dir), folder)))
+
+
+def model_settings(run: ModelRun) -> DataFrame:
+    """Trees, greatest depth, encoded features and training rows of a fitted forest."""
     depth = max((t.depth for t in run.model.trees), default=0)
-    stats = run.train.agg(F.count(F.lit(1)).cast("bigint").alias("training_rows"))
+    stats = run.split.where("part = 'train'").agg(F.count(F.lit(1)).cast("bigint").alias("training_rows"))
     return stats.select(
         F.lit(run.model.getNumTrees).cast("int").alias("num_trees"),
         F.lit(depth).cast("int").alias("max_depth"),
@@ -57,66 +81,78 @@ def train_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def train_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settings of the fitted forest and the number of training rows."""
+    return _from_model(spark, data_dir, model_settings)
+
+
 def predict_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's prediction for every held-out test flight, beside its true label."""
-    return model_run(spark, data_dir).predictions
+    return _from_model(spark, data_dir, lambda run: run.predictions)
 
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every encoded feature with its impurity importance; they sum to 1."""
-    return model_run(spark, data_dir).importances()
+    return _from_model(spark, data_dir, lambda run: run.importances())
 
 
-def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = dm.metric_columns()
-    return dm.confusion_counts(model_run(spark, data_dir).predictions).select(
-        *[v.alias(k) for k, v in m.items()]
-    )
+def _metric(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    value = dm.metric_columns()[name].alias(name)
+    return _from_model(spark, data_dir, lambda run: dm.confusion_counts(run.predictions).select(value))
 
 
 def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of test flights predicted correctly."""
-    return _metrics(spark, data_dir).select("accuracy")
+    return _metric(spark, data_dir, "accuracy")
 
 
 def precision_delayed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision of the delayed class; 0 when nothing is predicted delayed."""
-    return _metrics(spark, data_dir).select("precision")
+    return _metric(spark, data_dir, "precision")
 
 
 def recall_delayed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recall of the delayed class; 0 when no test flight is delayed."""
-    return _metrics(spark, data_dir).select("recall")
+    return _metric(spark, data_dir, "recall")
 
 
 def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, Precision and Recall as three metric rows."""
-    return dm.model_metrics(model_run(spark, data_dir).predictions)
+    return _from_model(spark, data_dir, lambda run: dm.model_metrics(run.predictions))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test predictions counted by actual and predicted class, always 2x2."""
-    return dm.confusion_matrix(model_run(spark, data_dir).predictions)
+    return _from_model(spark, data_dir, lambda run: dm.confusion_matrix(run.predictions))
+
+
+def store_model(spark: SparkSession, data_dir: str) -> ResultStore:
+    """Train and evaluate the model, and commit its three tables to a new result store."""
+    store = ResultStore(spark, new_run_dir(spark, "results"))
+    with job_folder(spark, "delay-model") as folder:
+        store.publish(model_tables(train_model(clean(spark, data_dir), folder)))
+    return store
 
 
 def delay_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and evaluate the model, store its three tables and return the stored metrics."""
-    store = result_store(spark, data_dir)
-    store.publish(model_tables(model_run(spark, data_dir)))
-    return store.read("model_metrics")
+    return store_model(spark, data_dir).read("model_metrics")
+
+
+def feature_ranking(importances: DataFrame) -> DataFrame:
+    """Stored features ranked by importance, which shows as Weight; ties by name."""
+    order = [F.desc_nulls_last("Importance"), F.asc_nulls_last("Feature")]
+    return ranked(importances, order).select("rank", "Feature", F.col("Importance").alias("Weight"))
 
 
 def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ten most important features, ranked, with the importance shown as Weight."""
-    stored = built_store(spark, data_dir).read("feature_importance")
-    order = [F.desc_nulls_last("Importance"), F.asc_nulls_last("Feature")]
-    return ranked(stored, order).select("rank", "Feature", F.col("Importance").alias("Weight"))
+    return feature_ranking(store_model(spark, data_dir).read("feature_importance"))
 
 
 def metric_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored Accuracy, Precision and Recall in one row; 0 for a metric not stored."""
-    stored = built_store(spark, data_dir).read("model_metrics")
-    return scorecard(stored)
+    return scorecard(store_model(spark, data_dir).read("model_metrics"))
 
 
 def scorecard(metrics: DataFrame) -> DataFrame:
@@ -132,8 +168,7 @@ CONFUSION_LABELS = {"Actual_OnTime": "On Time", "Actual_Delayed": "Delayed"}
 
 def confusion_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four labelled cells of the stored confusion matrix, keyed by the Actual label."""
-    stored = built_store(spark, data_dir).read("confusion_matrix")
-    return cells(stored)
+    return cells(store_model(spark, data_dir).read("confusion_matrix"))
 
 
 def cells(matrix: DataFrame) -> DataFrame:

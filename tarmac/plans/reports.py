@@ -15,8 +15,10 @@ from tarmac.operators import enrich
 from tarmac.operators import profile as prof
 from tarmac.operators import segmentation as seg
 from tarmac.plans.common import clean, with_views
-from tarmac.plans.model import cells, scorecard
-from tarmac.plans.results import built_store, draw_report_sample, flights_sample, result_store, stored_clean
+from tarmac.plans.model import cells, feature_ranking, scorecard
+from tarmac.plans.results import built_store, flights_sample
+from tarmac.session import new_run_dir
+from tarmac.sources.results import ResultStore, load_tables
 from tarmac.sources.tables import read_airlines, read_flights
 
 
@@ -41,12 +43,12 @@ def airline_order():
 
 def delay_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean arrival delay per season over the stored flight sample."""
-    return season_delays(built_store(spark, data_dir).read("flights_sample"))
+    return season_delays(publish_flights_sample(spark, data_dir))
 
 
 def delay_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean arrival delay per known airline over the stored flight sample."""
-    return airline_delays(built_store(spark, data_dir).read("flights_sample"))
+    return airline_delays(publish_flights_sample(spark, data_dir))
 
 
 def airline_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,30 +87,26 @@ FROM clean WHERE AIRLINE_NAME IS NOT NULL GROUP BY AIRLINE_NAME
 
 def report_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fresh unseeded, exact-size uniform draw of clean flights, four report columns."""
-    return draw_report_sample(stored_clean(spark, data_dir))
+    return flights_sample(spark, data_dir)
 
 
 def publish_flights_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw the report sample, store it as ``flights_sample`` and return the stored rows."""
-    store = result_store(spark, data_dir)
+    store = ResultStore(spark, new_run_dir(spark, "results"))
     store.publish({"flights_sample": flights_sample(spark, data_dir)})
     return store.read("flights_sample")
 
 
-def summary_from_store(store) -> DataFrame:
-    return prof.operational_summary(store.read("airport_data"))
-
-
 def format_report_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary and scorecard figures as the dashboard prints them."""
-    return report_values(built_store(spark, data_dir))
+    return report_values(load_tables(built_store(spark, data_dir)))
 
 
-def report_values(store) -> DataFrame:
+def report_values(tables: dict[str, DataFrame]) -> DataFrame:
     """Format the operational summary and the model scorecard of one stored build, in one row."""
-    summary = summary_from_store(store)
+    summary = prof.operational_summary(tables["airport_data"])
     # The scorecard is one row of three stored metrics; apply it as literals.
-    card = scorecard(store.read("model_metrics")).first()
+    card = scorecard(tables["model_metrics"]).first()
     return summary.withColumns(
         {m: F.lit(card[m]).cast("double") for m in ("Accuracy", "Precision", "Recall")}
     ).select(
@@ -121,11 +119,9 @@ def report_values(store) -> DataFrame:
     )
 
 
-def dashboard_panels(store) -> dict[str, DataFrame]:
-    """Every dashboard panel's dataset, from the stored tables of one build."""
-    airports = store.read("airport_data")
-    sample = store.read("flights_sample")
-    metrics = store.read("model_metrics")
+def dashboard_panels(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Every dashboard panel's dataset, from the loaded tables of one build."""
+    airports, sample = tables["airport_data"], tables["flights_sample"]
     listing_order = [F.asc_nulls_last("CLUSTER"), F.desc_nulls_last("AVG_DELAY"),
                      F.asc_nulls_last("ORIGIN_AIRPORT_NAME"), F.desc_nulls_last("TOTAL_FLIGHTS")]
     return {
@@ -141,11 +137,9 @@ def dashboard_panels(store) -> dict[str, DataFrame]:
             F.col("CLUSTER").alias("Cluster")),
         "cluster_segments": airports.select(*prof.PROFILE_KEYS, "CLUSTER",
                                             seg.segment_name("CLUSTER").alias("SEGMENT")),
-        "metric_scorecard": scorecard(metrics),
-        "confusion_cells": cells(store.read("confusion_matrix")),
-        "top_features": prof.ranked(store.read("feature_importance"),
-                                    [F.desc_nulls_last("Importance"), F.asc_nulls_last("Feature")]).select(
-            "rank", "Feature", F.col("Importance").alias("Weight")),
+        "metric_scorecard": scorecard(tables["model_metrics"]),
+        "confusion_cells": cells(tables["confusion_matrix"]),
+        "top_features": feature_ranking(tables["feature_importance"]),
     }
 
 
@@ -155,7 +149,7 @@ def dashboard_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     The panels differ in columns, so each row carries its panel and row as JSON;
     a viewer picks its panel and parses the rows it shows.
     """
-    panels = dashboard_panels(built_store(spark, data_dir))
+    panels = dashboard_panels(load_tables(built_store(spark, data_dir)))
     out = None
     for name, df in panels.items():
         rows = df.select(F.lit(name).alias("panel"), F.to_json(F.struct(*df.columns)).alias("row"))
@@ -168,7 +162,7 @@ DELAY_CAUSES = ("AIR_SYSTEM_DELAY", "SECURITY_DELAY", "AIRLINE_DELAY", "LATE_AIR
 
 
 def delay_causes_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minutes of delay by cause per known airline over completed flights, worst total first.
+    """Minutes of delay by cause per known airline over completed flights.
 
     Explains the airline ranking: which share of each carrier's delay is its
     own, the air system's, late aircraft, security or weather.  One partial

@@ -1,16 +1,15 @@
-"""The build's branches and their stored results, computed once per session and input folder.
-
-The clean flights table is written once under the shared folder and feeds
-three branches: airport segmentation (``airport_data``), the unseeded report
-sample (``flights_sample``) and the delay model (metrics, importances,
-confusion matrix).  Each branch stores its output, so report queries read
-stored tables, as the dashboard does, and an unseeded draw cannot change
-between two reads.
+"""The branches of a build: airport segmentation, report sample and delay model.
+
+Each branch takes the clean flights, so a report runs only the branch it needs
+and always sees the inputs as they are now.  A branch writes its steps into the
+folder it is given, which its job removes at the end; what a caller keeps is
+written apart.
 """
 
 from __future__ import annotations
 
 import secrets
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel
@@ -19,13 +18,14 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.columns import delay_label
 from tarmac.operators import delay_model as dm
+from tarmac.operators import enrich
 from tarmac.operators import profile as prof
 from tarmac.operators import sampling
 from tarmac.operators import segmentation as seg
 from tarmac.plans.common import clean
-from tarmac.session import new_run_dir, write_stage
+from tarmac.session import job_folder, new_run_dir, write_stage
 from tarmac.sources.results import ResultStore
-from tarmac.sources.tables import ROW_KEY
+from tarmac.sources.tables import ROW_KEY, Inputs, read_inputs, with_row_key
 
 # Default size of the stored report sample.
 REPORT_ROWS = 100_000
@@ -34,117 +34,96 @@ SAMPLE_ROWS = 100_000
 MODEL_SEED = 42
 TEST_FRACTION = 0.3
 
-_CACHE: dict[tuple[str, str, str], object] = {}
-
-
-def _memo(spark: SparkSession, data_dir: str, what: str, make):
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), what)
-    if key not in _CACHE:
-        _CACHE[key] = make()
-    return _CACHE[key]
-
+REPORT_COLUMNS = ("AIRLINE_NAME", "ARRIVAL_DELAY", "SEASON", "MONTH")
+MODEL_COLUMNS = ("FLIGHT_ID", "MONTH", "DAY_OF_WEEK", "DISTANCE", "AIRLINE_NAME", "SEASON", "ARRIVAL_DELAY")
 
-def forget(spark: SparkSession, data_dir: str) -> None:
-    """Drop every memoized piece of ``data_dir`` in this session, so the next query recomputes it."""
-    app = spark.sparkContext.applicationId
-    for key in [k for k in _CACHE if k[0] == app and k[1] == data_dir.rstrip("/")]:
-        del _CACHE[key]
 
+def stored_result(spark: SparkSession, purpose: str, compute: Callable[[str], DataFrame]) -> DataFrame:
+    """Run ``compute`` with a folder for its steps; keep its rows and remove the folder."""
+    with job_folder(spark, purpose) as folder:
+        return write_stage(compute(folder), new_run_dir(spark, f"{purpose}-result"))
 
-def stored_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean flights table, written once per session and input under the shared folder."""
-    return _memo(spark, data_dir, "clean",
-                 lambda: write_stage(clean(spark, data_dir), new_run_dir(spark, "clean-flights")))
 
-
-def segment_airports(clean_flights: DataFrame) -> DataFrame:
+def segment_airports(clean_flights: DataFrame, folder: str) -> DataFrame:
     """The ``airport_data`` rows: airport profile plus meaning-numbered k-means cluster."""
-    clustered = seg.cluster_airports(prof.airport_profile(clean_flights))
-    return clustered.select(*seg.AIRPORT_DATA_COLUMNS)
+    profile = write_stage(prof.airport_profile(clean_flights), f"{folder}/airport-profile")
+    return seg.cluster_airports(profile).select(*seg.AIRPORT_DATA_COLUMNS)
 
 
 def airport_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``airport_data`` as stored by the segmentation job for this input."""
-    return _memo(spark, data_dir, "airport_data",
-                 lambda: write_stage(segment_airports(stored_clean(spark, data_dir)),
-                                     new_run_dir(spark, "airport-data")))
+    """The segmented airports of the inputs in ``data_dir``."""
+    return stored_result(spark, "airport-data",
+                         lambda folder: segment_airports(clean(spark, data_dir), folder))
 
 
-def draw_report_sample(clean_flights: DataFrame, rows: int | None = REPORT_ROWS,
-                       seed: int | None = None) -> DataFrame:
-    """Exactly ``min(rows, n)`` uniformly drawn clean flights, four report columns.
+def draw_report_sample(stored_flights: DataFrame, rows: int | None = REPORT_ROWS) -> DataFrame:
+    """``min(rows, n)`` uniformly drawn clean flights, or all for None; four report columns.
 
-    Unseeded by default: every call draws afresh, independently of the model's sample.
+    Unseeded: every call draws afresh, independently of the model's sample.
+    ``stored_flights`` must be a Parquet table as read, whose rows have a place
+    in a file; that place tells copies apart.
     """
-    seed = secrets.randbits(31) if seed is None else seed
-    drawn = sampling.exact_sample(clean_flights, rows, seed=seed, salt="report-sample")
-    return drawn.select("AIRLINE_NAME", "ARRIVAL_DELAY", "SEASON", "MONTH")
+    keyed = with_row_key(stored_flights).select(*REPORT_COLUMNS, ROW_KEY)
+    drawn = sampling.exact_sample(keyed, rows, secrets.randbits(31), "report-sample", keys=(ROW_KEY,))
+    return drawn.select(*REPORT_COLUMNS)
+
+
+def flights_sample(spark: SparkSession, data_dir: str, rows: int | None = REPORT_ROWS) -> DataFrame:
+    """A new report sample of the inputs in ``data_dir``, drawn once and then stored."""
 
+    def draw(folder: str) -> DataFrame:
+        flights = write_stage(clean(spark, data_dir).select(*REPORT_COLUMNS), f"{folder}/flights")
+        return draw_report_sample(flights, rows)
 
-def flights_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``flights_sample`` as stored for this input in this session (drawn once, then read back)."""
-    return _memo(spark, data_dir, "flights_sample",
-                 lambda: write_stage(draw_report_sample(stored_clean(spark, data_dir)),
-                                     new_run_dir(spark, "flights-sample")))
+    return stored_result(spark, "flights-sample", draw)
 
 
-def draw_training_sample(clean_flights: DataFrame, rows: int | None = SAMPLE_ROWS,
+def draw_training_sample(clean_flights: DataFrame, folder: str, rows: int | None = SAMPLE_ROWS,
                          seed: int = MODEL_SEED) -> DataFrame:
-    """The seeded model sample with its label and record key (which tells copies apart)."""
-    drawn = sampling.exact_sample(clean_flights, rows, seed=seed, salt="training-sample")
-    return drawn.select(
-        "FLIGHT_ID", ROW_KEY, "MONTH", "DAY_OF_WEEK", "DISTANCE", "AIRLINE_NAME", "SEASON",
-        "ARRIVAL_DELAY", delay_label("ARRIVAL_DELAY").alias(dm.LABEL),
-    )
+    """The seeded model sample with its label; the same flights give the same sample."""
+    drawn = sampling.seeded_sample(clean_flights.select(*MODEL_COLUMNS), rows, seed, "training-sample", folder)
+    return write_stage(drawn.withColumn(dm.LABEL, delay_label("ARRIVAL_DELAY")), f"{folder}/training-sample")
+
+
+def split_sample(sample: DataFrame, folder: str, test_fraction: float = TEST_FRACTION,
+                 seed: int = MODEL_SEED) -> DataFrame:
+    """The sample with ``part``: exactly ``ceil(test_fraction * m)`` rows 'test', the others 'train'."""
+    split = sampling.exact_split(sample, test_fraction, seed=seed, salt="train-test-split",
+                                 keys=(sampling.RECORD, sampling.COPY))
+    return write_stage(split, f"{folder}/train-test-split")
+
+
+def encoding_of(split: DataFrame) -> dm.Encoding:
+    """Category levels of the whole sample, and the training part's medians for missing numbers."""
+    levels = {c: dm.sorted_levels(split, c) for c in dm.CATEGORICAL_FEATURES}
+    return dm.Encoding(levels, dm.numeric_medians(split.where(F.col("part") == "train")))
 
 
 @dataclass(frozen=True)
 class ModelRun:
-    """Everything the delay-model queries share: sample, split, encoding, forest, predictions."""
+    """A trained delay model with its sample split, encoding and test predictions."""
 
-    sample: DataFrame
     split: DataFrame
     encoding: dm.Encoding
-    weights: DataFrame
     model: RandomForestClassificationModel
     predictions: DataFrame
 
-    @property
-    def train(self) -> DataFrame:
-        return self.split.where(F.col("part") == "train")
-
-    @property
-    def test(self) -> DataFrame:
-        return self.split.where(F.col("part") == "test")
-
     def importances(self) -> DataFrame:
         """Every encoded feature with its impurity importance (p small rows from the model)."""
         values = self.model.featureImportances.toArray().tolist()
         rows = list(zip(self.encoding.names, [float(v) for v in values]))
-        return self.sample.sparkSession.createDataFrame(rows, "Feature string, Importance double")
+        return self.split.sparkSession.createDataFrame(rows, "Feature string, Importance double")
 
 
-def train_model(clean_flights: DataFrame, rows: int | None = SAMPLE_ROWS, seed: int = MODEL_SEED,
+def train_model(clean_flights: DataFrame, folder: str, rows: int | None = SAMPLE_ROWS, seed: int = MODEL_SEED,
                 test_fraction: float = TEST_FRACTION) -> ModelRun:
-    """Draw, label, split, encode, weight, fit and predict, storing each stage's rows."""
-    spark = clean_flights.sparkSession
-    sample = write_stage(draw_training_sample(clean_flights, rows, seed), new_run_dir(spark, "training-sample"))
-    split = sampling.exact_split(sample, test_fraction, seed=seed, salt="train-test-split",
-                                 keys=("FLIGHT_ID", ROW_KEY))
-    split = write_stage(split, new_run_dir(spark, "train-test-split"))
+    """Draw, label, split, encode, weight, fit and predict, each step's rows stored in ``folder``."""
+    split = split_sample(draw_training_sample(clean_flights, folder, rows, seed), folder, test_fraction, seed)
+    encoding = encoding_of(split)
     train = split.where(F.col("part") == "train")
-    levels = {c: dm.sorted_levels(sample, c) for c in dm.CATEGORICAL_FEATURES}
-    encoding = dm.Encoding(levels, dm.numeric_medians(train))
-    weights = dm.class_weights(train).cache()
-    model = dm.fit_forest(train, encoding, weights)
+    model = dm.fit_forest(train, encoding, dm.class_weights(train))
     predictions = dm.predict(model, split.where(F.col("part") == "test"), encoding)
-    predictions = write_stage(predictions, new_run_dir(spark, "predictions"))
-    return ModelRun(sample, split, encoding, weights, model, predictions)
-
-
-def model_run(spark: SparkSession, data_dir: str) -> ModelRun:
-    """The delay model of this input, trained once per session."""
-    return _memo(spark, data_dir, "model", lambda: train_model(stored_clean(spark, data_dir)))
+    return ModelRun(split, encoding, model, write_stage(predictions, f"{folder}/predictions"))
 
 
 def model_tables(run: ModelRun) -> dict[str, DataFrame]:
@@ -157,26 +136,25 @@ def model_tables(run: ModelRun) -> dict[str, DataFrame]:
     }
 
 
-def result_store(spark: SparkSession, data_dir: str) -> ResultStore:
-    """This session's result store for ``data_dir``, under the shared folder."""
-    return _memo(spark, data_dir, "store", lambda: ResultStore(spark, new_run_dir(spark, "results")))
-
-
-def built_store(spark: SparkSession, data_dir: str) -> ResultStore:
-    """The result store after one complete build of ``data_dir`` in this session."""
-
-    def make():
-        store = result_store(spark, data_dir)
-        store.publish_build(build_tables(spark, data_dir))
-        return store
+def build_store(inputs: Inputs, results_root: str, report_rows: int | None = REPORT_ROWS) -> ResultStore:
+    """Compute all five result tables from ``inputs`` and commit them as one build.
 
-    return _memo(spark, data_dir, "built", make)
+    Readers see the earlier build until the commit, then this one.
+    ``report_rows`` is the size of the stored report sample, or None for all flights.
+    """
+    spark = inputs.flights.sparkSession
+    store = ResultStore(spark, results_root)
+    with job_folder(spark, "build") as folder:
+        cleaned = enrich.clean_flights(inputs.flights, inputs.airlines, inputs.airports)
+        flights = write_stage(cleaned, f"{folder}/clean-flights")
+        store.publish_build({
+            "airport_data": segment_airports(flights, folder),
+            "flights_sample": draw_report_sample(flights, report_rows),
+            **model_tables(train_model(flights, folder)),
+        })
+    return store
 
 
-def build_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """All five result tables of one build, each already computed and stored."""
-    return {
-        "airport_data": airport_data(spark, data_dir),
-        "flights_sample": flights_sample(spark, data_dir),
-        **model_tables(model_run(spark, data_dir)),
-    }
+def built_store(spark: SparkSession, data_dir: str) -> ResultStore:
+    """A new result store holding one complete build of ``data_dir``."""
+    return build_store(read_inputs(spark, data_dir), new_run_dir(spark, "results"))

@@ -52,9 +52,9 @@ def streaming_delay_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows of CSV files ingested by a restartable stream; bad lines go to the quarantine rows."""
     run = new_run_dir(spark, "stream-csv")
-    out, checkpoint = f"{run}/ingested", f"{run}/checkpoint"
+    out = f"{run}/ingested"
     for _ in range(2):
         lines = fs.file_stream(spark, table_path(data_dir, "flight_csv_lines"))
-        fs.run_until_caught_up(fs.start_csv_ingest(lines, out, checkpoint))
+        fs.run_until_caught_up(fs.start_csv_ingest(lines, out, f"{run}/ledger", f"{run}/checkpoint"))
     stored = spark.read.parquet(out)
     return stored.where(F.col("REASON").isNull()).select("FILE_NAME", "LINE_NUMBER", *CSV_COLUMNS)

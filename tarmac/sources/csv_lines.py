@@ -11,9 +11,10 @@ flight row is quarantined with the first reason that applies: ``blank``,
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tarmac.session import write_stage
 
 # The flight columns a file may carry, with their types, in output order.
 CSV_COLUMNS: dict[str, str] = {
@@ -32,7 +33,7 @@ CSV_COLUMNS: dict[str, str] = {
     "DIVERTED": "bigint",
     "CANCELLED": "bigint",
 }
-# Field texts that mean a missing value (compared after trimming blanks).
+# Field texts that mean a missing value; numbers are compared after trimming blanks, texts as they are.
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "NaN")
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -42,6 +43,26 @@ _POSITIONS, _TEXTS = "_POSITIONS", "_TEXTS"
 _KINDS = tuple(CSV_COLUMNS.values())
 
 
+def read_lines(spark: SparkSession, path: str, folder: str) -> DataFrame:
+    """The lines of the CSV files at ``path`` as ``FILE_NAME``, ``LINE_NUMBER`` and ``LINE``.
+
+    Spark reads large files in blocks, so each line first gets its place within
+    its block, which is written to ``folder``; the lines of earlier blocks,
+    counted once per block, then turn it into a line number.
+    """
+    text = spark.read.option("lineSep", "\n").text(path)
+    read = text.select(
+        F.col("_metadata.file_path").alias("FILE_NAME"), F.col("_metadata.file_block_start").alias("_BLOCK"),
+        F.monotonically_increasing_id().alias("_PLACE"), F.col("value").alias("LINE"),
+    )
+    placed = write_stage(read, f"{folder}/placed-lines")
+    blocks = placed.groupBy("FILE_NAME", "_BLOCK").agg(F.min("_PLACE").alias("_FIRST"), F.count("*").alias("_N"))
+    earlier = Window.partitionBy("FILE_NAME").orderBy("_BLOCK").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.withColumn("_BEFORE", F.coalesce(F.sum("_N").over(earlier), F.lit(0))).drop("_N")
+    number = F.col("_BEFORE") + F.col("_PLACE") - F.col("_FIRST") + 1
+    return placed.join(starts, ["FILE_NAME", "_BLOCK"]).select("FILE_NAME", number.alias("LINE_NUMBER"), "LINE")
+
+
 def line_text(line: Column, line_number: Column) -> Column:
     """The line without one trailing carriage return, and without a byte-order mark on line 1."""
     text = F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
@@ -85,7 +106,7 @@ def header_map(lines: DataFrame) -> DataFrame:
     )
     fields = headers.select("FILE_NAME", F.posexplode(_HEADER).alias("_pos", "header"))
     known = F.array(*[F.lit(c) for c in CSV_COLUMNS])
-    upper = F.upper(unquote(F.col("header")))
+    upper = F.upper("header")
     return fields.select(
         "FILE_NAME",
         (F.col("_pos") + 1).cast("int").alias("position"),
@@ -138,7 +159,7 @@ def typed_value(column: str) -> Column:
     dtype = CSV_COLUMNS[column]
     t = F.col(_TEXTS)[list(CSV_COLUMNS).index(column)]
     if dtype == "string":
-        return F.when(~_is_missing(F.trim(t)), t).cast("string")
+        return F.when(~_is_missing(t), t).cast("string")
     return F.when(~_is_missing(t), t.try_cast(dtype)).cast(dtype)
 
 
@@ -195,7 +216,7 @@ def _sql_columns() -> tuple[str, str]:
         raw = f"CASE WHEN i_{c} > 0 THEN fields[i_{c}] END"
         if dtype == "string":
             text = _sql_unquote(raw)
-            typed.append(f"CASE WHEN NOT {_sql_missing(f'trim({text})')} THEN {text} END AS {c}")
+            typed.append(f"CASE WHEN NOT {_sql_missing(text)} THEN {text} END AS {c}")
             continue
         sql_type = "BIGINT" if dtype == "bigint" else "DOUBLE"
         t = _sql_trimmed(raw)
@@ -262,7 +283,7 @@ WITH h AS (
   FROM flight_csv_lines WHERE LINE_NUMBER = 1
 )
 SELECT FILE_NAME, CAST(pos AS INTEGER) AS position, fields[pos] AS header,
-       CASE WHEN upper({_sql_unquote('fields[pos]')}) IN ({_KNOWN}) THEN upper({_sql_unquote('fields[pos]')}) END
+       CASE WHEN upper(fields[pos]) IN ({_KNOWN}) THEN upper(fields[pos]) END
          AS "column"
 FROM h, range(1, len(fields) + 1) AS r(pos)
 """

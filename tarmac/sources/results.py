@@ -154,3 +154,12 @@ class ResultStore:
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
+
+
+def load_tables(store: ResultStore) -> dict[str, DataFrame]:
+    """The five tables of the newest build, each read once and kept in memory for later reports.
+
+    Reports made from the returned tables agree with each other even if another
+    build is committed meanwhile; load again to see that one.
+    """
+    return {name: table.cache() for name, table in store.tables().items()}

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import nan_to_null
@@ -77,22 +77,36 @@ def conform(df: DataFrame, types: dict[str, str]) -> DataFrame:
 CSV_MISSING_TOKENS = ("", "NA", "N/A", "NULL", "NaN")
 
 
+def _csv_field(name: str, dtype: str) -> Column:
+    """A field text as its column's type: texts as written, numbers trimmed; missing and malformed ones null."""
+    field = F.col(f"`{name}`")
+    text = field if dtype == "string" else F.trim(field)
+    return F.when(~text.isin(*CSV_MISSING_TOKENS), text).try_cast(dtype).alias(name)
+
+
 def read_csv_table(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame:
-    """Read a headered UTF-8 CSV table and conform it like a Parquet input.
+    """Read headered UTF-8 CSV files and conform them like a Parquet input.
 
-    Every field is read as text first, so no inference turns ``01`` into 1 or a
-    column holding ``NA`` into text; missing tokens become null, names are
-    upper-cased and known columns are cast by name.  A value that doesn't fit
-    its column's type becomes null.  All files of one table need the same header.
+    Each file's own header names its columns, so files may differ in column
+    order, case and number of columns: files that share a header are read
+    together and the groups joined by name.  Every field is read as text first,
+    so no inference turns ``01`` into 1 or a column holding ``NA`` into text.  A
+    value that doesn't fit its column's type becomes null.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).option("encoding", "UTF-8").csv(path)
-    cleaned = raw.select(*[
-        F.when(~F.trim(F.col(f"`{c}`")).isin(*CSV_MISSING_TOKENS), F.col(f"`{c}`"))
-        .try_cast(types.get(c.upper(), "string"))
-        .alias(c)
-        for c in raw.columns
-    ])
-    return conform(cleaned, types)
+    # Lines of one block are read in order, so the lowest id in a file's first block is its header.
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"))
+    headers = lines.where("block = 0").groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).collect()
+    out = None
+    for group in groups:
+        raw = spark.read.csv(group["files"], header=True, inferSchema=False, encoding="UTF-8", escape='"')
+        part = conform(raw.select(*[_csv_field(c, types.get(c.upper(), "string")) for c in raw.columns]), types)
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    if out is None:
+        return spark.createDataFrame([], ", ".join(f"{name} {dtype}" for name, dtype in types.items()))
+    return out
 
 
 def table_path(data_dir: str, name: str) -> str:

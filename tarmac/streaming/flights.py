@@ -10,20 +10,22 @@ checkpoint folder, so a restart resumes where it stopped:
   watermark, because a late record must still count however late it is (the
   state holds one row per airport or airline, a dimension-sized bound); each
   micro-batch writes the whole table into its own batch folder, so a replayed
-  batch overwrites its folder instead of adding a second copy, and readers
-  take the newest folder;
+  batch overwrites its folder instead of adding a second copy, readers take
+  the newest folder, and a running stream removes its older ones;
 * the CSV ingest types whole files per micro-batch with the batch parser and
-  skips any file an earlier batch already took.
+  skips any file that its ledger, one row per file, says was taken before.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.functions.columns import nan_to_null
 from tarmac.operators import enrich
+from tarmac.session import remove_folder
 from tarmac.sources import csv_lines
 from tarmac.sources.tables import AIRLINE_TYPES, AIRPORT_TYPES, FLIGHT_TYPES, conform
 
@@ -101,16 +103,22 @@ def airline_delay_state(enriched: DataFrame) -> DataFrame:
 
 
 def start_running_table(state: DataFrame, snapshots_path: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True, keep: int = 10) -> StreamingQuery:
     """Write the whole running table after each micro-batch into that batch's own folder.
 
     The table has one row per airport or airline, so a full snapshot per batch
-    is small, and a reader needs only the newest one however long the stream
-    runs.  A batch replayed after a restart rewrites its own folder.
+    is small.  A batch replayed after a restart rewrites its own folder.  Of the
+    snapshots that this run writes, only the newest ``keep`` stay, so a reader
+    finds few folders however long the stream runs.
     """
+    written: list[str] = []
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{snapshots_path}/{BATCH}={batch_id}")
+        folder = f"{snapshots_path}/{BATCH}={batch_id}"
+        batch.write.mode("overwrite").parquet(folder)
+        written.append(folder)
+        if len(written) > keep:
+            remove_folder(batch.sparkSession, written.pop(0))
 
     writer = state.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(
         write_batch)
@@ -124,26 +132,32 @@ def latest_snapshot(spark: SparkSession, snapshots_path: str) -> DataFrame:
     return spark.read.parquet(f"{snapshots_path}/{BATCH}={newest}")
 
 
-def start_csv_ingest(lines_stream: DataFrame, out_path: str, checkpoint: str,
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or no rows while nothing was written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def start_csv_ingest(lines_stream: DataFrame, out_path: str, ledger_path: str, checkpoint: str,
                      available_now: bool = True) -> StreamingQuery:
     """Type CSV files as they land: good rows and quarantined lines per batch, each file once.
 
     Files arrive whole, so each micro-batch holds complete files with their
-    headers.  A file that an earlier batch already wrote is skipped; a batch
-    replayed after a restart overwrites its own folder.
+    headers.  The ledger names the files that each batch took; it is written
+    after the rows, so a batch that stops in between is replayed, overwrites its
+    own folder and loses nothing.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        try:
-            seen = spark.read.parquet(out_path).where(F.col(BATCH) < batch_id).select("FILE_NAME").distinct()
-            batch = batch.join(seen, "FILE_NAME", "left_anti")
-        except Exception as err:
-            # Nothing written yet: the first batch has no earlier files to skip.
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err) \
-                    and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
-        classified = csv_lines.classified_lines(batch)
+        ledger = read_or_empty(spark, ledger_path, f"FILE_NAME string, {BATCH} bigint")
+        seen = ledger.where(F.col(BATCH) < batch_id).select("FILE_NAME").distinct()
+        new = batch.join(seen, "FILE_NAME", "left_anti")
+        classified = csv_lines.classified_lines(new)
         out = classified.select(
             "FILE_NAME", F.col("LINE_NUMBER").cast("bigint").alias("LINE_NUMBER"),
             *[F.when(F.col("REASON").isNull(), csv_lines.typed_value(c)).alias(c) for c in csv_lines.CSV_COLUMNS],
@@ -151,6 +165,7 @@ def start_csv_ingest(lines_stream: DataFrame, out_path: str, checkpoint: str,
             "REASON",
         )
         out.write.mode("overwrite").parquet(f"{out_path}/{BATCH}={batch_id}")
+        new.select("FILE_NAME").distinct().write.mode("overwrite").parquet(f"{ledger_path}/{BATCH}={batch_id}")
 
     writer = lines_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

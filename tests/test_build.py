@@ -5,7 +5,7 @@ from __future__ import annotations
 from tarmac.plans.build import run_build
 from tarmac.plans.common import clean
 from tarmac.plans.reports import report_values
-from tarmac.sources.results import RESULT_TABLES, ResultStore, declared_schema
+from tarmac.sources.results import RESULT_TABLES, ResultStore, declared_schema, load_tables
 
 
 def test_build_writes_five_declared_tables_and_a_rerun_replaces_them(spark, data_root, scratch):
@@ -21,17 +21,17 @@ def test_build_writes_five_declared_tables_and_a_rerun_replaces_them(spark, data
                                                                         "LONGITUDE").distinct().count()
     for name in RESULT_TABLES:
         assert store.read(name).schema == declared_schema(name)
-    assert_report_values_match(store)
+    assert_report_values_match(load_tables(store))
     second = {r.table_name: r.row_count for r in run_build(spark, data_dir, root).collect()}
     assert second == first
     assert all(store.locations()[t] != first_paths[t] for t in RESULT_TABLES)
 
 
-def assert_report_values_match(store):
+def assert_report_values_match(tables):
     """The printed summary and scorecard agree with the stored tables, figure by figure."""
-    airports = store.read("airport_data").select("AVG_DELAY", "TOTAL_FLIGHTS").collect()
-    metrics = {r.Metric: r.Value for r in store.read("model_metrics").collect()}
-    got = report_values(store).collect()
+    airports = tables["airport_data"].select("AVG_DELAY", "TOTAL_FLIGHTS").collect()
+    metrics = {r.Metric: r.Value for r in tables["model_metrics"].collect()}
+    got = report_values(tables).collect()
     assert len(got) == 1
     row = got[0].asDict()
     assert row["airports"] == str(len(airports))

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import pytest
 
 from tarmac.plans import model, results
+from tarmac.plans.common import clean
 
 
 @pytest.fixture(scope="module")
@@ -14,29 +16,31 @@ def small(data_root):
     return f"{data_root}/sf0.001"
 
 
+@pytest.fixture(scope="module")
+def run(spark, small, tmp_path_factory):
+    return results.train_model(clean(spark, small), str(tmp_path_factory.mktemp("model")))
+
+
 def test_sample_split_and_levels(spark, small):
-    clean_n = results.stored_clean(spark, small).count()
     sample = model.training_sample(spark, small)
     m = sample.count()
-    assert m == min(100_000, clean_n)
-    parts = {r.part: r.n for r in model.train_test_split(spark, small).groupBy("part").count()
-             .withColumnRenamed("count", "n").collect()}
-    assert parts["test"] == math.ceil(3 * m / 10) and parts["train"] == m - parts["test"]
+    assert m == clean(spark, small).count()
+    split = model.train_test_split(spark, small)
+    assert split.where("part = 'test'").count() == math.ceil(3 * m / 10) and split.count() == m
     names = [r.Feature for r in model.feature_levels(spark, small).orderBy("position").collect()]
     airlines = sorted({r.AIRLINE_NAME for r in sample.collect() if r.AIRLINE_NAME is not None})
     seasons = sorted({r.SEASON for r in sample.collect() if r.SEASON is not None})
     assert names == ["MONTH", "DAY_OF_WEEK", "DISTANCE"] + [f"AIRLINE_NAME_{a}" for a in airlines[1:]] + [
         f"SEASON_{s}" for s in seasons[1:]]
+    for row in model.dummy_encode(spark, small).limit(500).collect():
+        air, season = row.features[3:2 + len(airlines)], row.features[2 + len(airlines):]
+        assert sum(air) <= 1 and sum(season) <= 1 and set(air) | set(season) <= {0.0, 1.0}
 
 
-def test_dummy_rows_have_at_most_one_level_per_column(spark, small):
-    run = results.model_run(spark, small)
-    n_air = len(run.encoding.levels["AIRLINE_NAME"]) - 1
-    for r in model.dummy_encode(spark, small).limit(500).collect():
-        air = r.features[3:3 + n_air]
-        season = r.features[3 + n_air:]
-        assert sum(air) <= 1 and sum(season) <= 1
-        assert set(air) | set(season) <= {0.0, 1.0}
+def test_a_real_draw_has_the_asked_size_and_repeats(spark, small, scratch):
+    draws = [results.draw_training_sample(clean(spark, small), f"{scratch}/{i}", rows=500) for i in range(2)]
+    first, second = (sorted(r.FLIGHT_ID for r in draw.collect()) for draw in draws)
+    assert first == second and len(first) == 500
 
 
 def test_weights_balance_the_classes(spark, small):
@@ -46,25 +50,25 @@ def test_weights_balance_the_classes(spark, small):
         assert math.isclose(r.rows * r.weight, t / len(rows))
 
 
-def test_forest_learns_and_metrics_agree_with_counts(spark, small):
-    info = model.train_delay_model(spark, small).first()
+def test_forest_learns_and_metrics_agree_with_counts(run):
+    info = model.model_settings(run).first()
     assert info.num_trees == 50 and info.max_depth <= 10
-    preds = model.predict_delays(spark, small).collect()
+    preds = run.predictions.collect()
     assert {p.PREDICTION for p in preds} == {0, 1}
-    tp = sum(1 for p in preds if p.IS_DELAYED == 1 and p.PREDICTION == 1)
-    fp = sum(1 for p in preds if p.IS_DELAYED == 0 and p.PREDICTION == 1)
-    fn = sum(1 for p in preds if p.IS_DELAYED == 1 and p.PREDICTION == 0)
-    tn = len(preds) - tp - fp - fn
-    balanced = 0.5 * (tp / (tp + fn) + tn / (tn + fp))
-    assert balanced > 0.5
-    metrics = {r.Metric: r.Value for r in model.model_metrics(spark, small).collect()}
+    counts = Counter((p.IS_DELAYED, p.PREDICTION) for p in preds)
+    tp, fp, fn, tn = counts[1, 1], counts[0, 1], counts[1, 0], counts[0, 0]
+    assert 0.5 * (tp / (tp + fn) + tn / (tn + fp)) > 0.5
+    tables = results.model_tables(run)
+    metrics = {r.Metric: r.Value for r in tables["model_metrics"].collect()}
     assert math.isclose(metrics["Accuracy"], (tp + tn) / len(preds))
     assert math.isclose(metrics["Precision"], tp / (tp + fp))
     assert math.isclose(metrics["Recall"], tp / (tp + fn))
-    matrix = {r.Actual: (r.Predicted_OnTime, r.Predicted_Delayed) for r in model.confusion_matrix(spark, small).collect()}
+    matrix = {r.Actual: (r.Predicted_OnTime, r.Predicted_Delayed) for r in tables["confusion_matrix"].collect()}
     assert matrix == {"Actual_OnTime": (tn, fp), "Actual_Delayed": (fn, tp)}
-    imp = model.feature_importances(spark, small).collect()
-    assert abs(sum(r.Importance for r in imp) - 1) < 1e-9 and min(r.Importance for r in imp) >= 0
+    weights = {r.Feature: r.Importance for r in run.importances().collect()}
+    assert abs(sum(weights.values()) - 1) < 1e-9 and min(weights.values()) >= 0
+    ranking = model.feature_ranking(tables["feature_importance"]).orderBy("rank").collect()
+    assert [(r.Feature, r.Weight) for r in ranking] == sorted(weights.items(), key=lambda f: (-f[1], f[0]))[:10]
 
 
 def test_metrics_are_zero_on_empty_denominators(spark):

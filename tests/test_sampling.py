@@ -7,7 +7,7 @@ import tempfile
 from collections import Counter
 
 from tarmac.operators import sampling
-from tarmac.sources.tables import with_row_key
+from tarmac.sources.tables import ROW_KEY, with_row_key
 
 
 def _rows(spark, n_ids=300, copies=(7, 11, 13)):
@@ -37,21 +37,21 @@ def test_exact_sample_has_exact_size_and_keeps_copies_apart(spark):
     df = _rows(spark)
     n = df.count()
     for k in (1, 50, n - 1, n, n + 10):
-        drawn = sampling.exact_sample(df, k, seed=42, salt="s")
+        drawn = sampling.exact_sample(df, k, seed=42, salt="s", keys=(ROW_KEY,))
         got = Counter((r.FLIGHT_ID, r.TAG, r.X) for r in drawn.collect())
         assert sum(got.values()) == min(k, n)
         full = Counter((r.FLIGHT_ID, r.TAG, r.X) for r in df.collect())
         assert not (got - full), "a drawn row must be one of the input's rows"
-    whole = sampling.exact_sample(df, n, seed=42, salt="s")
+    whole = sampling.exact_sample(df, n, seed=42, salt="s", keys=(ROW_KEY,))
     assert Counter(r.FLIGHT_ID for r in whole.collect())[7] == 3
 
 
 def test_exact_sample_ignores_partitioning_and_depends_on_seed(spark):
     df = _rows(spark)
-    a = sorted(tuple(r) for r in sampling.exact_sample(df, 40, seed=42, salt="s").collect())
-    b = sorted(tuple(r) for r in sampling.exact_sample(df.repartition(7), 40, seed=42, salt="s").collect())
+    a = sorted(tuple(r) for r in sampling.exact_sample(df, 40, seed=42, salt="s", keys=(ROW_KEY,)).collect())
+    b = sorted(tuple(r) for r in sampling.exact_sample(df.repartition(7), 40, seed=42, salt="s", keys=(ROW_KEY,)).collect())
     assert len({r[3] for r in a}) == 40
-    c = sorted(tuple(r) for r in sampling.exact_sample(df, 40, seed=43, salt="s").collect())
+    c = sorted(tuple(r) for r in sampling.exact_sample(df, 40, seed=43, salt="s", keys=(ROW_KEY,)).collect())
     assert a == b
     assert a != c
 
@@ -63,3 +63,21 @@ def test_exact_split_sizes_and_disjointness(spark):
         parts = Counter(r.part for r in split.collect())
         assert parts["test"] == math.ceil(3 * m / 10)
         assert parts["test"] + parts["train"] == m
+
+
+def test_seeded_sample_ignores_the_file_layout(spark, scratch):
+    """Rows made up for the test, with copies and rows without an id."""
+    rows = [(i if i % 50 else None, f"v{i % 5}", float(i)) for i in range(300) for _ in range(1 + 2 * (i % 9 == 0))]
+    df = spark.createDataFrame(rows, "FLIGHT_ID bigint, TAG string, X double")
+    full = Counter(rows)
+    draws = []
+    for number, parts in enumerate((1, 7)):
+        df.repartition(parts).write.parquet(f"{scratch}/rows{parts}")
+        stored = spark.read.parquet(f"{scratch}/rows{parts}")
+        drawn = sampling.seeded_sample(stored, 120, 42, "s", f"{scratch}/steps{number}")
+        split = sampling.exact_split(drawn, 0.3, 42, "t", keys=(sampling.RECORD, sampling.COPY))
+        draws.append(Counter((r.FLIGHT_ID, r.TAG, r.X, r.part) for r in split.collect()))
+    assert draws[0] == draws[1] and sum(draws[0].values()) == 120
+    assert not Counter((i, t, x) for i, t, x, _ in draws[0].elements()) - full
+    whole = sampling.seeded_sample(df, None, 42, "s", f"{scratch}/whole")
+    assert Counter((r.FLIGHT_ID, r.TAG, r.X) for r in whole.collect()) == full

@@ -48,12 +48,48 @@ def test_csv_stream_types_each_file_once_across_restarts(spark, small, scratch):
     from tarmac.sources.csv_lines import CSV_COLUMNS
 
     out = f"{scratch}/ingested"
-    for checkpoint in ("ck", "ck", "ck-new"):
+    for checkpoint in ("ck", "ck", "ck-new"):  # the last one starts over and takes every file again
         lines = fs.file_stream(spark, table_path(small, "flight_csv_lines"))
-        fs.run_until_caught_up(fs.start_csv_ingest(lines, out, f"{scratch}/{checkpoint}"))
+        fs.run_until_caught_up(fs.start_csv_ingest(lines, out, f"{scratch}/ledger", f"{scratch}/{checkpoint}"))
     stored = spark.read.parquet(out)
     good = stored.where(F.col("REASON").isNull()).select("FILE_NAME", "LINE_NUMBER", *CSV_COLUMNS)
     bad = stored.where(F.col("REASON").isNotNull()).select("FILE_NAME", "LINE_NUMBER", "LINE", "REASON")
     want_good, want_bad = ingest_csv(read_table(spark, small, "flight_csv_lines"), f"{scratch}/batch")
     assert multiset(good.collect()) == multiset(want_good.collect())
     assert multiset(bad.collect()) == multiset(want_bad.collect())
+
+
+def _deliver(spark, folder, name, month):
+    """Add one two-line CSV file, made up for the test, to the watched folder."""
+    rows = [(name, 1, "MONTH,AIRLINE"), (name, 2, f"{month},AA")]
+    spark.createDataFrame(rows, "FILE_NAME string, LINE_NUMBER long, LINE string").write.mode("append").parquet(folder)
+
+
+def test_csv_stream_survives_a_failed_batch_and_takes_later_files(spark, scratch, monkeypatch):
+    def ingest():
+        lines = fs.file_stream(spark, f"{scratch}/in")
+        fs.run_until_caught_up(fs.start_csv_ingest(lines, f"{scratch}/out", f"{scratch}/ledger", f"{scratch}/ck"))
+
+    _deliver(spark, f"{scratch}/in", "a.csv", 1)
+    ingest()
+    _deliver(spark, f"{scratch}/in", "b.csv", 2)
+    with monkeypatch.context() as broken:
+        broken.setattr(fs.csv_lines, "classified_lines", lambda lines: 1 / 0)
+        with pytest.raises(Exception, match="division by zero"):
+            ingest()
+    ingest()
+    _deliver(spark, f"{scratch}/in", "a.csv", 9)
+    _deliver(spark, f"{scratch}/in", "c.csv", 3)
+    ingest()
+    rows = spark.read.parquet(f"{scratch}/out").orderBy("FILE_NAME").collect()
+    assert [(row.FILE_NAME, row.MONTH) for row in rows] == [("a.csv", 1), ("b.csv", 2), ("c.csv", 3)]
+
+
+def test_a_running_table_keeps_only_its_newest_snapshots(spark, scratch):
+    for number in range(4):
+        spark.range(number + 1).write.mode("append").parquet(f"{scratch}/in")
+    files = len(spark.read.parquet(f"{scratch}/in").inputFiles())
+    state = fs.file_stream(spark, f"{scratch}/in", files_per_trigger=1).groupBy().count()
+    fs.run_until_caught_up(fs.start_running_table(state, f"{scratch}/snapshots", f"{scratch}/ck", keep=2))
+    assert fs.latest_snapshot(spark, f"{scratch}/snapshots").first()["count"] == 10
+    assert files > 2 and spark.read.parquet(f"{scratch}/snapshots").select(fs.BATCH).distinct().count() == 2
