@@ -5,6 +5,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -105,6 +106,29 @@ def cluster_airports(profile: DataFrame, k: int = 3, starts: int = 10, seed: int
     return renumber_clusters(assigned)
 
 
+def compare_cluster_counts(profile: DataFrame, counts: range = range(2, 9)) -> DataFrame:
+    """How well each number of clusters fits the airports: cost, explained share, smallest cluster, silhouette.
+
+    Skips numbers above the count of distinct points.  ``profile`` has one row
+    per airport and is read several times, so pass a stored one.
+    """
+    features = ("Z_DELAY", "Z_FLIGHTS")
+    points = standardize(profile).select(*features)
+    sums = points.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(*features).alias("distinct"),
+                      *[F.var_pop(c).alias(c) for c in features]).first()
+    assembled = VectorAssembler(inputCols=list(features), outputCol="_features").transform(points)
+    silhouette = ClusteringEvaluator(featuresCol="_features", predictionCol="_cluster")
+    rows = []
+    for k in (k for k in counts if k <= sums["distinct"]):
+        model = best_kmeans(points, features, k=k)
+        cost = model.summary.trainingCost
+        total = sums["n"] * (sums["Z_DELAY"] + sums["Z_FLIGHTS"])
+        rows.append((k, sums["n"], cost, 1 - cost / total, min(model.summary.clusterSizes),
+                     silhouette.evaluate(model.transform(assembled))))
+    return profile.sparkSession.createDataFrame(
+        rows, "k int, airports bigint, cost double, explained double, smallest bigint, silhouette double")
+
+
 def segment_name(cluster: str = "CLUSTER"):
     """The legend's segment name for a cluster number; null for any other number."""
     expr = None

@@ -14,7 +14,8 @@ from tarmac.operators import profile as prof
 from tarmac.operators import segmentation as seg
 from tarmac.operators.enrich import completed_flights
 from tarmac.plans.common import clean, with_views
-from tarmac.plans.results import airport_data
+from tarmac.plans.results import airport_data, stored_result
+from tarmac.session import write_stage
 from tarmac.sources.tables import read_inputs
 
 
@@ -147,6 +148,12 @@ def cluster_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compare_cluster_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well two to eight clusters fit the airports, to judge whether three is the right number."""
+    return stored_result(spark, "cluster-counts", lambda folder: seg.compare_cluster_counts(
+        write_stage(airport_profile(spark, data_dir), f"{folder}/airport-profile")))
+
+
 def destination_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights, mean arrival delay and late arrivals per known destination airport."""
     inputs = read_inputs(spark, data_dir)

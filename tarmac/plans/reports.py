@@ -7,7 +7,7 @@ which a sample cannot bias.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import grouped_count_text, minutes_text, nan_to_null, percent_text
@@ -209,3 +209,50 @@ FROM flights f JOIN airlines al ON f.AIRLINE = al.iata_code
 WHERE f.CANCELLED = 0 AND f.DIVERTED = 0
 GROUP BY al.airline
 """
+
+
+def late_aircraft_knock_on(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late an aircraft leaves after arriving late, and after arriving on time, per airline.
+
+    Compares each flight with the same aircraft's flight directly before it on
+    that day.  One shuffle by aircraft and day serves both the removal of
+    repeated records and the ordering of the day's flights.
+    """
+    day = ("TAIL_NUMBER", "YEAR", "MONTH", "DAY")
+    flights = enrich.completed_flights(read_flights(spark, data_dir)).where(
+        F.col("TAIL_NUMBER").isNotNull() & F.col("MONTH").isNotNull()
+    ).select(*day, "FLIGHT_ID", "SCHEDULED_DEPARTURE", "AIRLINE", "DEPARTURE_DELAY", "ARRIVAL_DELAY")
+    once = flights.repartition(*day).dropDuplicates([*day, "FLIGHT_ID"])
+    in_order = Window.partitionBy(*day).orderBy("SCHEDULED_DEPARTURE", "FLIGHT_ID")
+    pairs = once.withColumn("_EARLIER", F.lag("ARRIVAL_DELAY").over(in_order)).where(
+        F.col("_EARLIER").isNotNull() & F.col("DEPARTURE_DELAY").isNotNull())
+    late = F.col("_EARLIER") > 15
+    named = enrich.join_airlines(pairs, read_airlines(spark, data_dir)).where(F.col("AIRLINE_NAME").isNotNull())
+    return named.groupBy(F.col("AIRLINE_NAME").alias("Airline")).agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.count_if(late).alias("after_late"),
+        F.avg(F.when(late, F.col("DEPARTURE_DELAY"))).alias("delay_after_late"),
+        F.avg(F.when(~late, F.col("DEPARTURE_DELAY"))).alias("delay_after_on_time"),
+    )
+
+
+LATE_AIRCRAFT_KNOCK_ON_SQL = """
+WITH once AS (
+  SELECT DISTINCT FLIGHT_ID, TAIL_NUMBER, YEAR, MONTH, DAY, SCHEDULED_DEPARTURE, AIRLINE,
+         CASE WHEN isnan(DEPARTURE_DELAY) THEN NULL ELSE DEPARTURE_DELAY END AS leaves_late,
+         CASE WHEN isnan(ARRIVAL_DELAY) THEN NULL ELSE ARRIVAL_DELAY END AS arrives_late
+  FROM flights
+  WHERE CANCELLED = 0 AND DIVERTED = 0 AND TAIL_NUMBER IS NOT NULL AND MONTH IS NOT NULL
+),
+pairs AS (
+  SELECT AIRLINE, leaves_late, lag(arrives_late) OVER (
+           PARTITION BY TAIL_NUMBER, YEAR, MONTH, DAY ORDER BY SCHEDULED_DEPARTURE, FLIGHT_ID) AS earlier
+  FROM once
+)
+SELECT al.airline AS Airline, count(*) AS pairs, count(*) FILTER (WHERE earlier > 15) AS after_late,
+       avg(leaves_late) FILTER (WHERE earlier > 15) AS delay_after_late,
+       avg(leaves_late) FILTER (WHERE earlier <= 15) AS delay_after_on_time
+FROM pairs JOIN airlines al ON pairs.AIRLINE = al.iata_code
+WHERE earlier IS NOT NULL AND leaves_late IS NOT NULL
+GROUP BY al.airline
+"""

@@ -18,7 +18,6 @@ checkpoint folder, so a restart resumes where it stopped:
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,7 +26,7 @@ from tarmac.functions.columns import nan_to_null
 from tarmac.operators import enrich
 from tarmac.session import remove_folder
 from tarmac.sources import csv_lines
-from tarmac.sources.tables import AIRLINE_TYPES, AIRPORT_TYPES, FLIGHT_TYPES, conform
+from tarmac.sources.tables import AIRLINE_TYPES, AIRPORT_TYPES, FLIGHT_TYPES, conform, read_or_empty
 
 BATCH = "_BATCH"
 
@@ -132,16 +131,6 @@ def latest_snapshot(spark: SparkSession, snapshots_path: str) -> DataFrame:
     return spark.read.parquet(f"{snapshots_path}/{BATCH}={newest}")
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The Parquet table at ``path``, or no rows while nothing was written there."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def start_csv_ingest(lines_stream: DataFrame, out_path: str, ledger_path: str, checkpoint: str,
                      available_now: bool = True) -> StreamingQuery:
     """Type CSV files as they land: good rows and quarantined lines per batch, each file once.

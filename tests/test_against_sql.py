@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tarmac.plans import airports, cleaning, csv_files, reports
+from tarmac.plans import airports, cleaning, csv_files, deliveries, reports
 from tests.oracle import assert_same_rows
 
 CASES = {
@@ -35,6 +35,8 @@ CASES = {
     "quarantine_flight_csv": (csv_files.quarantine_flight_csv, csv_files.QUARANTINE_FLIGHT_CSV_SQL),
     "csv_header_map": (csv_files.csv_header_map, csv_files.CSV_HEADER_MAP_SQL),
     "delay_causes_by_airline": (reports.delay_causes_by_airline, reports.DELAY_CAUSES_BY_AIRLINE_SQL),
+    "late_aircraft_knock_on": (reports.late_aircraft_knock_on, reports.LATE_AIRCRAFT_KNOCK_ON_SQL),
+    "merge_flight_deliveries": (deliveries.merge_flight_deliveries, deliveries.MERGE_FLIGHT_DELIVERIES_SQL),
     "late_delivery_report": (cleaning.late_delivery_report, cleaning.LATE_DELIVERY_REPORT_SQL),
 }
 
