@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ from tarmac.llm import (
     warc,
 )
 from tarmac.llm.components import connected_components
+from tarmac.llm.storage import stored
 
 DRAW = random.Random(1)
 PROSE = " ".join(DRAW.choice(["the", "red", "fox", "runs", "over", "hills", "é"]) for _ in range(400))
@@ -61,9 +63,10 @@ def test_rules_measure_whole_texts(docs):
     assert costs["few_words"] == sum(measure(text)[0] < 50 for _, text in TEXTS)
 
 
-def test_repeated_windows_match_brute_force(docs):
+def removed_by_hand(texts):
+    """Counts of (doc_id, bytes removed, digest of the rest)."""
     owners: dict[bytes, int] = {}
-    ordered = sorted(((repeated_text.LAST if i is None else i, (text or "").encode()) for i, text in TEXTS))
+    ordered = sorted(((repeated_text.LAST if i is None else i, (text or "").encode()) for i, text in texts))
     expected = Counter()
     for place, data in ordered:
         gone = set()
@@ -72,8 +75,39 @@ def test_repeated_windows_match_brute_force(docs):
                 gone.update(range(at, at + 50))
         kept = bytes(b for at, b in enumerate(data) if at not in gone)
         expected[None if place == repeated_text.LAST else place, len(gone), hashlib.sha256(kept).hexdigest()] += 1
+    return expected
+
+
+def test_repeated_windows_match_brute_force(docs):
     rows = repeated_text.summarize_repeats(docs).select("doc_id", "n_removed", "kept_sha256").collect()
-    assert Counter(map(tuple, rows)) == expected
+    assert Counter(map(tuple, rows)) == removed_by_hand(TEXTS)
+
+
+def test_no_task_gets_all_runs_of_a_crowded_digit(spark, monkeypatch):
+    """A phrase with other text around it in every document, and a passage that every third one repeats."""
+    draw = random.Random(2)
+    phrase, passage = "in the middle of every text we say this", PROSE[:120]
+
+    def noise():
+        return "".join(draw.choices("abcdefghij ", k=60))
+
+    texts = [(i // 2, f"{noise()}{phrase}{noise()}{passage if i % 3 == 0 else ''}{noise()}") for i in range(240)]
+    sent = []
+
+    def spy(table, purpose):
+        sent.append((purpose, stored(table, purpose)))
+        return sent[-1][1]
+
+    monkeypatch.setattr(repeated_text, "stored", spy)
+    frame = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    cut = repeated_text.with_repeats(frame, crowd=20).mapInPandas(
+        repeated_text.summaries, "place long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+    )
+    rows = cut.select("place", "n_removed", "kept_sha256").collect()
+    assert Counter(map(tuple, rows)) == removed_by_hand(texts)
+    wanted = dict(sent)["wanted-runs"].join(frame.select(F.xxhash64("text").alias("hash"), "text"), "hash")
+    moved = pd.concat(repeated_text.run_bytes(iter([wanted.toPandas()])))
+    assert moved.groupby("digit").size().max() <= 20
 
 
 def test_personal_data_is_confirmed_and_masked(spark):
