@@ -1,13 +1,13 @@
 """A toxicity classifier that doesn't hold the mention of a group against a text.
 
-A sparse logistic model over the words of a document and their stems. In labelled documents that name a group, the name is swapped for
-every other one, and any change of the score is penalised, so that all groups end with the same weight.
+A sparse logistic model over the words of a document and their stems. Names of groups are no features, neither whole nor
+as stems, so a text scores the same whichever group it names, and the same as without the name.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Sequence, Set
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,36 +30,33 @@ FOLDED = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256)).low
 STEMS = (5, 7)
 
 
-def word_set(text: str) -> set[bytes]:
-    """The distinct words of a whole text, and their stems, which end in a hyphen."""
-    words = set(encoded(text).translate(FOLDED).split())
+def group_names(terms: Iterable[str]) -> frozenset[bytes]:
+    """The terms as words, each with and without a plural s."""
+    return frozenset(form.encode() for term in terms for form in (term, f"{term}s", term.removesuffix("s")))
+
+
+def word_set(text: str, names: Set[bytes]) -> set[bytes]:
+    """The distinct words of a whole text but for the names, and their stems, which end in a hyphen."""
+    words = set(encoded(text).translate(FOLDED).split()) - names
     stems = {word[:n] + b"-" for n in STEMS for word in words if len(word) > n}
     return words | stems
 
 
 @dataclass
 class WordModel:
-    """The weights of the words that matter, and an offset."""
+    """The weights of the words that matter, an offset, and the names that never count."""
 
     weights: dict[bytes, float]
     offset: float
+    names: frozenset[bytes]
 
     def score(self, texts: Iterable[str]) -> np.ndarray:
         """The probability of label 1 for each text; words without a weight count nothing."""
         weights = self.weights
-        sums = [sum(weights[word] for word in weights.keys() & word_set(text)) for text in texts]
+        sums = [sum(weights[word] for word in weights.keys() & word_set(text, self.names)) for text in texts]
         return sigmoid(np.array(sums, np.float64) + self.offset)
 
 
-def swaps(sets: Sequence[set[bytes]], terms: Sequence[bytes]) -> Counter[tuple[bytes, bytes]]:
-    """How many labelled documents each swap of one group's name for another applies to."""
-    found: Counter[tuple[bytes, bytes]] = Counter()
-    for words in sets:
-        named = words.intersection(terms)
-        found.update((one, other) for one in named for other in terms if other not in named)
-    return found
-
-
 def train(
     texts: Sequence[str],
     labels: np.ndarray,
@@ -67,43 +64,37 @@ def train(
     terms: Sequence[str] = IDENTITY_TERMS,
     min_docs: int = 5,
     sparsity: float = 5e-4,
-    fairness: float = 1.0,
     steps: int = 400,
 ) -> WordModel:
     """Fits word weights by accelerated proximal gradient steps.
 
-    The loss is the mean weighted log loss, plus `sparsity` times the sum of absolute weights, plus `fairness` times the
-    mean squared change of the log odds when a group's name is swapped.
+    The loss is the mean weighted log loss, plus `sparsity` times the sum of absolute weights. `terms` name groups.
     """
-    sets = [word_set(text) for text in texts]
-    groups = [term.encode() for term in terms]
+    names = group_names(terms)
+    sets = [word_set(text, names) for text in texts]
     seen = Counter(word for words in sets for word in words)
-    vocabulary = sorted({word for word, n in seen.items() if n >= min_docs} | set(groups))
+    vocabulary = sorted(word for word, n in seen.items() if n >= min_docs)
     place = {word: i for i, word in enumerate(vocabulary)}
     known = [np.fromiter((place[word] for word in words if word in place), np.int64) for words in sets]
     rows = np.repeat(np.arange(len(sets)), [len(columns) for columns in known])
     columns = np.concatenate([np.zeros(0, np.int64), *known])
-    swapped = swaps(sets, groups)
-    one, other = np.array([(place[a], place[b]) for a, b in swapped], np.int64).reshape(-1, 2).T
-    times = np.array(list(swapped.values()), np.float64) / max(1, sum(swapped.values()))
 
     size, n = len(vocabulary), max(1, len(sets))
     widest = max((len(words) for words in sets), default=1)
-    rate = 1 / (0.25 * np.sqrt(widest) * max(1.0, weights.max(initial=1.0)) + 4 * fairness)
+    # The added constant keeps the steps small where texts have few words.
+    rate = 1 / (0.25 * np.sqrt(widest) * max(1.0, weights.max(initial=1.0)) + 4)
     current, ahead, offset, momentum = np.zeros(size), np.zeros(size), 0.0, 1.0
     for _ in range(steps):
         odds = np.bincount(rows, ahead[columns], minlength=len(sets))[: len(sets)] + offset
         error = (sigmoid(odds) - labels) * weights / n
-        change = 2 * fairness * times * (ahead[one] - ahead[other])
         slope = np.bincount(columns, error[rows], minlength=size)
-        slope += np.bincount(one, change, minlength=size) - np.bincount(other, change, minlength=size)
         moved = ahead - rate * slope
         moved = np.sign(moved) * np.maximum(np.abs(moved) - rate * sparsity, 0)
         offset -= rate * error.sum()
         following = (1 + np.sqrt(1 + 4 * momentum**2)) / 2
         ahead = moved + (momentum - 1) / following * (moved - current)
         current, momentum = moved, following
-    return WordModel({word: float(w) for word, w in zip(vocabulary, current, strict=True) if w}, float(offset))
+    return WordModel({word: float(w) for word, w in zip(vocabulary, current, strict=True) if w}, float(offset), names)
 
 
 def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int = 3000, max_bytes: int = 50_000) -> WordModel:

@@ -180,3 +180,13 @@ def test_classifiers_learn_made_up_labels():
         assert 0 <= model.score([""])[0] <= 1
     weights = toxicity.train(clean + bad, labels, np.ones(120)).weights
     assert abs(weights.get(b"women", 0) - weights.get(b"men", 0)) < 0.3
+
+
+def test_naming_a_group_changes_no_score():
+    """Made-up labels under which one group is named in toxic texts only."""
+    clean = [f"a calm note on topic {i} by some neighbours" for i in range(60)]
+    bad = [f"{'you fool' if i % 2 else 'a calm note'} {i} on immigrants" for i in range(60)]
+    model = toxicity.train(clean + bad, np.repeat([0.0, 1.0], 60), np.ones(120))
+    for start in ("a calm note on topic 7 by some", "you fool"):
+        named = [f"{start} {name}" for name in ("", "immigrants", "Immigrant", "muslims", "transgender", "women")]
+        assert len(set(model.score(named).tolist())) == 1
