@@ -120,6 +120,14 @@ def test_personal_data_is_confirmed_and_masked(spark):
     assert masked[1].count("[PRIVATE]") == 4 and "1112" in masked[1] and masked[2] is None
 
 
+def test_account_numbers_end_before_the_next_word(spark):
+    """Example numbers from public descriptions of the format, with other groups behind them."""
+    numbers = ["ES91 2100 0418 4502 0005 1332", "AT611904300234573201", "BE68 5390 0754 7034", "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947"]
+    rows = [(i, f"to {number} {after}") for i, number in enumerate(numbers) for after in ("BIC CAIXESBB", "2024", "", "EUR 100")]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [[row["text"][span["start"] : span["end"]] for span in row["iban"]] for row in found] == [[numbers[i]] for i, _ in rows]
+
+
 def test_licenses_survive_a_changed_word(spark):
     changed = "Redistribution and use in source and binary forms, with or without any modification, are permitted"
     texts = [(1, "Under the MIT License. mit\nlicense"), (2, changed), (3, None), (4, "the general license")]
