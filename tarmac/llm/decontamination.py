@@ -2,33 +2,44 @@
 
 Rolling hashes of five words join documents to benchmark items. Where they meet, the longest match is marked first, then
 the longest among the words still free, and so on. The share of an item's words under such tiles decides, so a passage
-whose sentences were moved about counts as much as one copied in order.
+whose sentences were moved about counts as much as one copied in order. Items too short for that must occur whole.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.storage import stored
 from tarmac.llm.text import doc_key
 
 PLACE = 1 << 31
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese, which put no spaces between words. The first range is a quick test.
+UNSPACED = (
+    r"[\u0E00-\x{3FFFF}&&[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3005-\u3007\u3031-\u3035\u3040-\u30FF\u31F0-\u31FF"
+    r"\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}]]"
+)
 
 
-def seeds(texts: DataFrame, length: int) -> DataFrame:
-    """Every run of `length` words of the column text: the other columns, n_words, at and hash.
+def seeds(texts: DataFrame, *lengths: int) -> DataFrame:
+    """Every run of so many words of the column text: the other columns, n_words, at and hash.
 
-    Letters and digits form words, in lower case. Texts with fewer words, null ones included, have no rows.
+    Letters and digits form words, in lower case; in scripts without spaces each letter is a word. Texts with fewer words,
+    null ones included, have no rows. With several lengths, `at` only numbers the runs.
     """
-    split = F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+")
-    worded = texts.withColumn("words", F.array_remove(split, "")).drop("text")
-    run = F.transform("words", lambda word, i: F.xxhash64(word, *[F.get("words", i + j) for j in range(1, length)]))
-    full = F.slice(run, 1, F.greatest(F.size("words") - (length - 1), F.lit(0)))
+    spaced = F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), UNSPACED, " $0 ")
+    worded = texts.withColumn("words", F.array_remove(F.split(spaced, r"[^\p{L}\p{N}]+"), "")).drop("text")
+
+    def runs(length: int) -> Column:
+        run = F.transform("words", lambda word, i: F.xxhash64(word, *[F.get("words", i + j) for j in range(1, length)]))
+        return F.slice(run, 1, F.greatest(F.size("words") - (length - 1), F.lit(0)))
+
+    full = F.concat(*map(runs, lengths)) if len(lengths) > 1 else runs(*lengths)
     hashed = worded.select(*texts.drop("text").columns, F.size("words").alias("n_words"), full.alias("runs"))
     # The outer form: for the inner one Spark adds a filter that would compute the hashes a second time.
     return hashed.select("*", F.posexplode_outer("runs").alias("at", "hash")).drop("runs").where("hash is not null")
@@ -51,15 +62,32 @@ def tile(in_doc: np.ndarray, in_item: np.ndarray, length: int) -> list[int]:
     return tiles
 
 
+def find_short_items(docs: DataFrame, benchmark: DataFrame, min_match: int) -> DataFrame | None:
+    """Documents that hold all words of an item of fewer than `min_match` words in order; None without such items."""
+    whole = [seeds(benchmark, n).where(F.col("n_words") == n) for n in range(1, min_match)]
+    if not whole:
+        return None
+    items = stored(reduce(DataFrame.union, whole).select("item_id", "n_words", "hash"), "short-items")
+    lengths = sorted(row["n_words"] for row in items.select("n_words").distinct().collect())
+    if not lengths:
+        return None
+    found = seeds(docs, *lengths).select("key", "hash").join(items, "hash").select("key", "item_id", "n_words").distinct()
+    once = F.lit(1.0).alias("coverage"), F.lit(1).alias("n_tiles"), F.col("n_words").alias("longest")
+    return found.select("key", F.col("key.doc_id").alias("doc_id"), "item_id", *once)
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_match: int = 5, min_cover: float = 0.5) -> DataFrame:
     """Documents (doc_id, text) that cover at least `min_cover` of the words of a benchmark item (item_id, text).
 
     One row for each document and item: key (see `doc_key`), doc_id, item_id, coverage, n_tiles and longest. Tiles have
-    at least `min_match` words, so shorter items are never found. Repeated rows give one row; so do repeated items.
+    at least `min_match` words; shorter items are found where all of their words stand in order, even a single word.
+    Repeated rows give one row; so do repeated items.
     """
-    items = seeds(benchmark.select("item_id", "text").distinct(), min_match)
+    benchmark = benchmark.select("item_id", "text").distinct()
+    keyed = docs.select(doc_key().alias("key"), "text")
+    items = seeds(benchmark, min_match)
     items = stored(items.withColumnsRenamed({"at": "item_at", "n_words": "item_words"}), "benchmark-seeds")
-    runs = seeds(docs.select(doc_key().alias("key"), "text"), min_match).drop("n_words")
+    runs = seeds(keyed, min_match).drop("n_words")
     shared = (
         runs.join(items, "hash")
         .groupBy("key", "item_id", "item_words")
@@ -82,4 +110,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_match: int = 5, min_co
         F.size("tiles").alias("n_tiles"),
         F.get("tiles", F.lit(0)).alias("longest"),
     )
-    return found.where(F.col("coverage") >= min_cover)
+    found = found.where(F.col("coverage") >= min_cover)
+    short = find_short_items(keyed, benchmark, min_match)
+    return found if short is None else found.union(short)

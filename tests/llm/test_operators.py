@@ -159,6 +159,16 @@ def test_reordered_questions_are_found(spark):
     assert [(r["doc_id"], r["item_id"], r["coverage"], r["n_tiles"], r["longest"]) for r in rows] == [(1, 7, 1.0, 2, 12)]
 
 
+def test_short_and_unspaced_questions_are_found(spark):
+    """Made-up questions, copied into other text."""
+    questions = [(1, "Who wrote it?"), (2, "Why?"), (3, "这座桥是哪一年建成的"), (4, "最も高い山はどこですか。"), (5, "a b c d")]
+    texts = [(1, "He asked who wrote it, and left"), (2, "他问这座桥是哪一年建成的吗"), (3, "山田さん、最も高い山はどこですか"), (4, "it wrote who; a b c"), (5, "a b c d, a b c d")]
+    docs = spark.createDataFrame([*texts, texts[0]], "doc_id long, text string")
+    rows = decontamination.find_leaks(docs, spark.createDataFrame(questions, "item_id long, text string")).collect()
+    found = sorted((r["doc_id"], r["item_id"], r["coverage"], r["n_tiles"], r["longest"]) for r in rows)
+    assert found == [(1, 1, 1.0, 1, 3), (2, 3, 1.0, 1, 10), (3, 4, 1.0, 1, 11), (5, 5, 1.0, 1, 4)]
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, "abcd"[i % 4] if i % 9 else None, i % 50) for i in range(4000)]
     mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, size long"))
