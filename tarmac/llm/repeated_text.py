@@ -1,9 +1,10 @@
 """Removes passages that an earlier document holds already: every byte under a repeated window of bytes.
 
-The suffixes of all documents are sorted, but only as deep as a window is long, and by most significant digits first.
+The windows of all documents are sorted by hashes, not by their bytes, and by most significant digits first.
 The first digit of a window is the least hash among the short strings inside it. Neighbouring windows mostly share it,
 so a whole run of them moves as one row, and a run whose digit occurs in one document only is done. The second pass
-sorts the windows of the other runs by all their bytes; groups of equal windows are exactly the repeated ones. Digits that
+sorts the windows of the other runs by a 64-bit hash of all their bytes; groups of equal hashes are the repeated windows,
+unless two windows under one digit differ and still share a hash. Digits that
 very many runs share are sorted by a further digit, the hash of the single window, so that no task gets all of them.
 Copies of whole texts are set aside first, as all of their runs would take part.
 """
