@@ -18,7 +18,6 @@ from pyspark.sql.window import Window
 from tarmac.llm.text import doc_key
 
 NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-MAX_PAIRS = 63
 
 
 @dataclass(frozen=True)
@@ -36,12 +35,29 @@ PHRASES = (
     Template("gpl", "general public license", exact=True),
 )
 
-# Opening sentences of common license notices, and the short names that pages give instead of them.
+# Opening sentences and warranty clauses of common licenses, and the short names that pages give instead of them.
 NOTICES = (
     Template("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     Template("apache", "you may not use this file except in compliance with the License"),
     Template("gpl", "you can redistribute it and/or modify it under the terms of the GNU General Public License"),
     Template("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    Template(
+        "mit",
+        "The software is provided as is, without warranty of any kind, express or implied, including but not limited to the "
+        "warranties of merchantability, fitness for a particular purpose and noninfringement",
+    ),
+    Template("apache", "distributed on an as is basis, without warranties or conditions of any kind, either express or implied"),
+    Template(
+        "gpl",
+        "distributed in the hope that it will be useful, but without any warranty; without even the implied warranty of "
+        "merchantability or fitness for a particular purpose. See the GNU General Public License for more details",
+    ),
+    Template(
+        "bsd",
+        "This software is provided by the copyright holders and contributors as is and any express or implied warranties, "
+        "including, but not limited to, the implied warranties of merchantability and fitness for a particular purpose are "
+        "disclaimed",
+    ),
     Template("mpl", "Mozilla Public License", exact=True),
     Template("cc-by", "licensed under CC BY 4.0", exact=True),
     Template("cc-by-sa", "licensed under CC BY-SA 4.0", exact=True),
@@ -54,8 +70,8 @@ def template_pairs(spark: SparkSession, templates: Sequence[Template]) -> DataFr
     rows = []
     for i, template in enumerate(templates):
         found = [word for word in re.split(NOT_WORD, template.notice.lower()) if word]
-        if not 2 <= len(found) <= MAX_PAIRS + 1:
-            raise ValueError(f"a template needs 2 to {MAX_PAIRS + 1} words: {template.notice!r}")
+        if len(found) < 2:
+            raise ValueError(f"a template needs at least 2 words: {template.notice!r}")
         pairs = zip(found, found[1:], strict=False)
         rows += [(i, at, len(found), template.exact, template.label, *pair) for at, pair in enumerate(pairs)]
     schema = "template int, at int, length int, exact boolean, label string, first string, second string"
@@ -91,16 +107,16 @@ def find_notices(docs: DataFrame, templates: Sequence[Template], min_share: floa
         rolling.join(F.broadcast(pairs), "pair")
         .where(same_words)
         .groupBy("key", "template", (F.col("position") - F.col("at")).alias("start"), "length", "exact", "label")
-        .agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("seen"))
+        .agg(F.collect_set("at").alias("seen"))
     )
     near = Window.partitionBy("key", "template").orderBy("start")
     merged = votes.withColumns(
         {
-            "own": F.bit_count("seen"),
-            "all": F.when(F.col("exact"), F.bit_count("seen")).otherwise(
-                F.bit_count(F.bit_or("seen").over(near.rangeBetween(-2, 2)))
+            "own": F.size("seen"),
+            "all": F.when(F.col("exact"), F.size("seen")).otherwise(
+                F.size(F.array_distinct(F.flatten(F.collect_list("seen").over(near.rangeBetween(-2, 2)))))
             ),
-            "fullest": F.max(F.struct(F.bit_count("seen"), -F.col("start"))).over(near.rangeBetween(-2, 2)),
+            "fullest": F.max(F.struct(F.size("seen"), -F.col("start"))).over(near.rangeBetween(-2, 2)),
         }
     )
     share = F.col("all") / (F.col("length") - 1)

@@ -136,6 +136,17 @@ def test_licenses_survive_a_changed_word(spark):
     assert found == {1: (2, 2, 4, "mit"), 2: (0, None, None, "bsd"), 3: (0, None, None, ""), 4: (0, None, None, "")}
 
 
+def test_long_licenses_and_warranty_clauses_are_found(spark):
+    """A made-up license of 300 words, copied with one more word in it, and a clause without the rest of its license."""
+    terms = [f"term{i % 170}" for i in range(300)]
+    clause = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE'
+    clause += " WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."
+    texts = [(1, " ".join(["see", *terms[:150], "new", *terms[150:]])), (2, " ".join(terms[:150])), (3, clause)]
+    notices = [*license_scan.NOTICES, license_scan.Template("long", " ".join(terms))]
+    rows = license_scan.scan_licenses(spark.createDataFrame(texts, "doc_id long, text string"), notices=notices).collect()
+    assert {row["doc_id"]: row["labels"] for row in rows} == {1: "long", 2: "", 3: "mit"}
+
+
 def test_fingerprint_links_match_all_pairs(spark):
     draw = np.random.default_rng(0)
     centres = draw.integers(-(2**63), 2**63 - 1, 40)
