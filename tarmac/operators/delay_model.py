@@ -8,12 +8,13 @@ false positives and negatives in a single aggregate over the test rows.
 
 from __future__ import annotations
 
+import json
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 NUMERIC_FEATURES = ("MONTH", "DAY_OF_WEEK", "DISTANCE")
@@ -111,6 +112,25 @@ def fit_forest(train: DataFrame, enc: Encoding, weights: DataFrame) -> RandomFor
     return forest.fit(rows)
 
 
+def save_model(model: RandomForestClassificationModel, enc: Encoding, path: str) -> None:
+    """Keep a fitted forest in a new folder, with the encoding that its features need."""
+    model.write().save(f"{path}/forest")
+    spark = SparkSession.active()
+    spark.createDataFrame([(json.dumps(asdict(enc)),)], "value string").coalesce(1).write.text(f"{path}/encoding")
+
+
+def load_model(spark: SparkSession, path: str) -> tuple[RandomForestClassificationModel, Encoding]:
+    """A forest that ``save_model`` kept, and its encoding."""
+    encoding = Encoding(**json.loads(spark.read.text(f"{path}/encoding").first()[0]))
+    return RandomForestClassificationModel.load(f"{path}/forest"), encoding
+
+
+def importances(model: RandomForestClassificationModel, enc: Encoding) -> DataFrame:
+    """Every encoded feature with its impurity importance: one small row per feature, from the model."""
+    rows = list(zip(enc.names, map(float, model.featureImportances.toArray()), strict=True))
+    return SparkSession.active().createDataFrame(rows, "Feature string, Importance double")
+
+
 def predict(model: RandomForestClassificationModel, test: DataFrame, enc: Encoding) -> DataFrame:
     """``FLIGHT_ID``, true ``IS_DELAYED`` and the forest's 0/1 ``PREDICTION`` per test row."""
     rows = test.select("FLIGHT_ID", LABEL, array_to_vector(feature_array(enc)).alias(FEATURES))

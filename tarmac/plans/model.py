@@ -65,8 +65,13 @@ def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _from_model(spark: SparkSession, data_dir: str, answer: Callable[[ModelRun], DataFrame]) -> DataFrame:
-    """What ``answer`` makes of a newly trained model, stored."""
-    return stored_result(spark, "delay-model", lambda folder: answer(train_model(clean(spark, data_dir), folder)))
+    """What ``answer`` makes of a newly trained model, stored.
+
+    The model itself stays in a folder of its own, from which ``delay_model.load_model`` reads it for later flights.
+    """
+    path = new_run_dir(spark, "stored-model")
+    return stored_result(spark, "delay-model",
+                         lambda folder: answer(train_model(clean(spark, data_dir), folder, model_path=path)))
 
 
 def model_settings(run: ModelRun) -> DataFrame:
@@ -82,7 +87,7 @@ def model_settings(run: ModelRun) -> DataFrame:
 
 
 def train_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Settings of the fitted forest and the number of training rows."""
+    """Fit the forest, keep it, and return its settings and the number of training rows."""
     return _from_model(spark, data_dir, model_settings)
 
 
@@ -117,13 +122,13 @@ def recall_delayed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy, Precision and Recall as three metric rows."""
-    return _from_model(spark, data_dir, lambda run: dm.model_metrics(run.predictions))
+    """Accuracy, Precision and Recall as the three rows of the stored metrics table."""
+    return store_model(spark, data_dir).read("model_metrics")
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test predictions counted by actual and predicted class, always 2x2."""
-    return _from_model(spark, data_dir, lambda run: dm.confusion_matrix(run.predictions))
+    """Test predictions counted by actual and predicted class, as the stored 2x2 table."""
+    return store_model(spark, data_dir).read("confusion_matrix")
 
 
 def store_model(spark: SparkSession, data_dir: str) -> ResultStore:

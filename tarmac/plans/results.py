@@ -101,7 +101,7 @@ def encoding_of(split: DataFrame) -> dm.Encoding:
 
 @dataclass(frozen=True)
 class ModelRun:
-    """A trained delay model with its sample split, encoding and test predictions."""
+    """A stored delay model with its sample split, encoding and test predictions."""
 
     split: DataFrame
     encoding: dm.Encoding
@@ -109,19 +109,22 @@ class ModelRun:
     predictions: DataFrame
 
     def importances(self) -> DataFrame:
-        """Every encoded feature with its impurity importance (p small rows from the model)."""
-        values = self.model.featureImportances.toArray().tolist()
-        rows = list(zip(self.encoding.names, [float(v) for v in values]))
-        return self.split.sparkSession.createDataFrame(rows, "Feature string, Importance double")
+        """Every encoded feature with its impurity importance."""
+        return dm.importances(self.model, self.encoding)
 
 
 def train_model(clean_flights: DataFrame, folder: str, rows: int | None = SAMPLE_ROWS, seed: int = MODEL_SEED,
-                test_fraction: float = TEST_FRACTION) -> ModelRun:
-    """Draw, label, split, encode, weight, fit and predict, each step's rows stored in ``folder``."""
+                test_fraction: float = TEST_FRACTION, model_path: str | None = None) -> ModelRun:
+    """Draw, label, split, encode, weight, fit, save and predict, each step's rows stored in ``folder``.
+
+    The model is saved at ``model_path``, or among the steps; predictions and importances come from the saved copy.
+    """
     split = split_sample(draw_training_sample(clean_flights, folder, rows, seed), folder, test_fraction, seed)
     encoding = encoding_of(split)
     train = split.where(F.col("part") == "train")
-    model = dm.fit_forest(train, encoding, dm.class_weights(train))
+    model_path = model_path or f"{folder}/model"
+    dm.save_model(dm.fit_forest(train, encoding, dm.class_weights(train)), encoding, model_path)
+    model, encoding = dm.load_model(split.sparkSession, model_path)
     predictions = dm.predict(model, split.where(F.col("part") == "test"), encoding)
     return ModelRun(split, encoding, model, write_stage(predictions, f"{folder}/predictions"))
 
