@@ -39,6 +39,18 @@ def nan_to_null(c: str | Column) -> Column:
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
+def flight_date(year: str | Column = "YEAR", month: str | Column = "MONTH", day: str | Column = "DAY") -> Column:
+    """The date that three numbers name, or null if they name none."""
+    parts = [col_of(c).try_cast("int") for c in (year, month, day)]
+    return F.try_make_timestamp_ntz(*parts, F.lit(0), F.lit(0), F.lit(0)).cast("date")
+
+
+def minute_of_day(hhmm: str | Column = "SCHEDULED_DEPARTURE") -> Column:
+    """Minutes since midnight of a time written as hhmm, or null if it is no time."""
+    hhmm = col_of(hhmm)
+    return F.when(hhmm.between(0, 2359) & (hhmm % 100 < 60), F.floor(hhmm / 100) * 60 + hhmm % 100)
+
+
 def _season_chain(month: Column, table: dict, otherwise: str) -> Column:
     expr = None
     for name, months in table.items():

@@ -63,10 +63,10 @@ def completed_flights(flights: DataFrame) -> DataFrame:
     return flights.where((F.col("CANCELLED") == 0) & (F.col("DIVERTED") == 0))
 
 
-def enriched_completed(flights: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
+def enriched_completed(flights: DataFrame, airlines: DataFrame, airports: DataFrame, *more: str) -> DataFrame:
     """Completed flights with airline name and origin airport attached, before imputation.
 
-    Only the columns later steps use are kept, so the flight scan reads just those.
+    Only the columns later steps use are kept, so the flight scan reads just those; ``more`` names others to keep.
     """
     base = completed_flights(flights).select(
         "FLIGHT_ID",
@@ -77,6 +77,7 @@ def enriched_completed(flights: DataFrame, airlines: DataFrame, airports: DataFr
         "DISTANCE",
         "DEPARTURE_DELAY",
         "ARRIVAL_DELAY",
+        *more,
     )
     return join_origin_airports(join_airlines(base, airlines), airports)
 

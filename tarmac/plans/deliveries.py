@@ -1,35 +1,14 @@
-"""A stored flight table that grows by delivery and holds each record once."""
+"""Deliveries of flight records, merged one after the other."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.functions.columns import nan_to_null
 from tarmac.session import new_run_dir
+from tarmac.sources.flight_table import merge_delivery
 from tarmac.sources.tables import read_flights, read_or_empty
 
-# Names the stored folder of a flight's month.
-PERIOD = "_PERIOD"
-
-
-def merge_delivery(delivery: DataFrame, path: str) -> None:
-    """Add the records of ``delivery`` that the table at ``path`` doesn't hold yet.
-
-    Records equal in ``FLIGHT_ID`` are copies, so they lie in one month, and only
-    the months of the delivery are read.  New records are appended to their
-    months; nothing stored is rewritten, so a merge that fails or runs twice does
-    no harm.
-    """
-    spark = delivery.sparkSession
-    doubles = [name for name, dtype in delivery.dtypes if dtype == "double"]
-    month = F.concat_ws("-", F.col("YEAR").cast("string"), F.coalesce(F.col("MONTH").cast("string"), F.lit("none")))
-    new = delivery.withColumns({name: nan_to_null(name) for name in doubles} | {PERIOD: month})
-    months = [row[0] for row in new.select(PERIOD).distinct().collect()]
-    stored = read_or_empty(spark, path, new.schema).where(F.col(PERIOD).isin(months)).select("FLIGHT_ID")
-    missing = new.join(stored, "FLIGHT_ID", "left_anti").dropDuplicates(["FLIGHT_ID"])
-    missing.write.mode("append").partitionBy(PERIOD).parquet(path)
-
 
 def merge_flight_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flight table after merging the records delivered in each quarter, one quarter at a time."""

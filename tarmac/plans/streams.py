@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tarmac.session import new_run_dir
 from tarmac.sources.csv_lines import CSV_COLUMNS
-from tarmac.sources.tables import read_table, table_path
+from tarmac.sources.tables import read_table, table_path, uppercase_columns
 from tarmac.streaming import flights as fs
+from tarmac.streaming import late_aircraft
 
 
 def _enriched_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +59,42 @@ def streaming_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         fs.run_until_caught_up(fs.start_csv_ingest(lines, out, f"{run}/ledger", f"{run}/checkpoint"))
     stored = spark.read.parquet(out)
     return stored.where(F.col("REASON").isNull()).select("FILE_NAME", "LINE_NUMBER", *CSV_COLUMNS)
+
+
+def streaming_unique_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flight record once, appended by a restartable stream when it first arrives."""
+    run = new_run_dir(spark, "stream-unique-flights")
+    path = table_path(data_dir, "flights")
+    for _ in range(2):
+        stream = fs.file_stream(spark, path)
+        fs.run_until_caught_up(fs.start_unique_flights(stream, f"{run}/flights", f"{run}/checkpoint"))
+    columns = uppercase_columns(spark.read.parquet(path)).columns
+    return spark.read.parquet(f"{run}/flights").select(*columns)
+
+
+def streaming_late_aircraft_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flights directly after a late arrival of their aircraft, kept by a restartable stream of warnings."""
+    run = new_run_dir(spark, "stream-late-aircraft")
+    for _ in range(2):
+        stream = fs.file_stream(spark, table_path(data_dir, "flights"))
+        fs.run_until_caught_up(late_aircraft.start_late_aircraft_alerts(
+            stream, f"{run}/records", f"{run}/warnings", f"{run}/checkpoint"))
+    return late_aircraft.current_warnings(spark, f"{run}/warnings")
+
+
+LATE_AIRCRAFT_ALERT_SQL = """
+WITH dated AS (
+  SELECT *, TRY_CAST(YEAR || '-' || MONTH || '-' || DAY AS DATE) AS flight_day FROM flights WHERE TAIL_NUMBER IS NOT NULL
+),
+once AS (
+  SELECT DISTINCT FLIGHT_ID, TAIL_NUMBER, flight_day, SCHEDULED_DEPARTURE,
+         CASE WHEN CANCELLED = 0 AND DIVERTED = 0 AND NOT isnan(ARRIVAL_DELAY) AND ARRIVAL_DELAY > 15
+              THEN ARRIVAL_DELAY END AS late
+  FROM dated WHERE CAST(RECEIVED_AT AT TIME ZONE 'UTC' AS DATE) <= flight_day + 1
+),
+following AS (
+  SELECT FLIGHT_ID, TAIL_NUMBER, lag(FLIGHT_ID) OVER flown AS LATE_FLIGHT_ID, lag(late) OVER flown AS ARRIVAL_DELAY
+  FROM once WINDOW flown AS (PARTITION BY TAIL_NUMBER, flight_day ORDER BY SCHEDULED_DEPARTURE, FLIGHT_ID)
+)
+SELECT * FROM following WHERE ARRIVAL_DELAY IS NOT NULL
+"""

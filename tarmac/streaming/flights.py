@@ -9,15 +9,20 @@ checkpoint folder, so a restart resumes where it stopped:
 * the running aggregates keep their state in the state store, with no
   watermark, because a late record must still count however late it is (the
   state holds one row per airport or airline, a dimension-sized bound); each
-  micro-batch writes the whole table into its own batch folder, so a replayed
-  batch overwrites its folder instead of adding a second copy, readers take
-  the newest folder, and a running stream removes its older ones;
+  micro-batch writes the whole table as a new snapshot, numbered on from the
+  newest one stored, so that readers find the latest table even after a stream
+  began anew, and a running stream removes its older ones;
 * the CSV ingest types whole files per micro-batch with the batch parser and
-  skips any file that its ledger, one row per file, says was taken before.
+  skips any file that its ledger, one row per file, says another batch took,
+  be it one of this stream or of an earlier one with a checkpoint of its own;
+* the table of unique flights is merged per micro-batch, so the stored table
+  itself tells which records came before, and no state is kept in memory.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,9 +31,11 @@ from tarmac.functions.columns import nan_to_null
 from tarmac.operators import enrich
 from tarmac.session import remove_folder
 from tarmac.sources import csv_lines
+from tarmac.sources.flight_table import merge_delivery
 from tarmac.sources.tables import AIRLINE_TYPES, AIRPORT_TYPES, FLIGHT_TYPES, conform, read_or_empty
 
 BATCH = "_BATCH"
+STREAM = "_STREAM"
 
 ENRICHED_STREAM_COLUMNS = ("FLIGHT_ID", "AIRLINE_NAME", "ORIGIN_AIRPORT_NAME", "LATITUDE", "LONGITUDE",
                            "MONTH", "DEPARTURE_DELAY", "ARRIVAL_DELAY", "RECEIVED_AT")
@@ -103,17 +110,18 @@ def airline_delay_state(enriched: DataFrame) -> DataFrame:
 
 def start_running_table(state: DataFrame, snapshots_path: str, checkpoint: str,
                         available_now: bool = True, keep: int = 10) -> StreamingQuery:
-    """Write the whole running table after each micro-batch into that batch's own folder.
+    """Write the whole running table after each micro-batch as a new snapshot.
 
     The table has one row per airport or airline, so a full snapshot per batch
-    is small.  A batch replayed after a restart rewrites its own folder.  Of the
-    snapshots that this run writes, only the newest ``keep`` stay, so a reader
-    finds few folders however long the stream runs.
+    is small.  A batch replayed after a restart adds the same table once more.
+    Of the snapshots that this run writes, only the newest ``keep`` stay, so a
+    reader finds few folders however long the stream runs.
     """
     written: list[str] = []
+    numbers = count(newest_number(state.sparkSession, snapshots_path) + 1)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{snapshots_path}/{BATCH}={batch_id}"
+    def write_batch(batch: DataFrame, _: int) -> None:
+        folder = f"{snapshots_path}/{BATCH}={next(numbers)}"
         batch.write.mode("overwrite").parquet(folder)
         written.append(folder)
         if len(written) > keep:
@@ -125,10 +133,15 @@ def start_running_table(state: DataFrame, snapshots_path: str, checkpoint: str,
     return writer.start()
 
 
+def newest_number(spark: SparkSession, path: str) -> int:
+    """The highest number among the folders that batches wrote under ``path``; -1 if there are none."""
+    newest = read_or_empty(spark, path, f"{BATCH} bigint").agg(F.max(BATCH)).first()[0]
+    return -1 if newest is None else newest
+
+
 def latest_snapshot(spark: SparkSession, snapshots_path: str) -> DataFrame:
     """The running table as of the newest completed micro-batch."""
-    newest = spark.read.parquet(snapshots_path).agg(F.max(BATCH)).first()[0]
-    return spark.read.parquet(f"{snapshots_path}/{BATCH}={newest}")
+    return spark.read.parquet(f"{snapshots_path}/{BATCH}={newest_number(spark, snapshots_path)}")
 
 
 def start_csv_ingest(lines_stream: DataFrame, out_path: str, ledger_path: str, checkpoint: str,
@@ -136,15 +149,19 @@ def start_csv_ingest(lines_stream: DataFrame, out_path: str, ledger_path: str, c
     """Type CSV files as they land: good rows and quarantined lines per batch, each file once.
 
     Files arrive whole, so each micro-batch holds complete files with their
-    headers.  The ledger names the files that each batch took; it is written
-    after the rows, so a batch that stops in between is replayed, overwrites its
-    own folder and loses nothing.
+    headers.  The ledger names the files that each batch of each stream took; it
+    is written after the rows, so a batch that stops in between is replayed,
+    overwrites its own folder and loses nothing.  A stream keeps its id for as
+    long as its checkpoint lasts.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        ledger = read_or_empty(spark, ledger_path, f"FILE_NAME string, {BATCH} bigint")
-        seen = ledger.where(F.col(BATCH) < batch_id).select("FILE_NAME").distinct()
+        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        own = f"{STREAM}={stream_id}/{BATCH}={batch_id}"
+        ledger = read_or_empty(spark, ledger_path, f"FILE_NAME string, {STREAM} string, {BATCH} bigint")
+        elsewhere = (F.col(STREAM) != stream_id) | (F.col(BATCH) != batch_id)
+        seen = ledger.where(elsewhere).select("FILE_NAME").distinct()
         new = batch.join(seen, "FILE_NAME", "left_anti")
         classified = csv_lines.classified_lines(new)
         out = classified.select(
@@ -153,9 +170,21 @@ def start_csv_ingest(lines_stream: DataFrame, out_path: str, ledger_path: str, c
             F.when(F.col("REASON").isNotNull(), F.col("LINE")).alias("LINE"),
             "REASON",
         )
-        out.write.mode("overwrite").parquet(f"{out_path}/{BATCH}={batch_id}")
-        new.select("FILE_NAME").distinct().write.mode("overwrite").parquet(f"{ledger_path}/{BATCH}={batch_id}")
+        out.write.mode("overwrite").parquet(f"{out_path}/{own}")
+        new.select("FILE_NAME").distinct().write.mode("overwrite").parquet(f"{ledger_path}/{own}")
 
     writer = lines_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def start_unique_flights(stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append each flight record to the table at ``out_path`` when it first arrives, however late, and never again.
+
+    A batch reads the ids of its own months from the table, so memory doesn't grow with the feed; one replayed after a
+    stop finds what it had written.
+    """
+    writer = conform(stream, FLIGHT_TYPES).writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, _: merge_delivery(batch, out_path))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tarmac.plans import airports, cleaning, csv_files, deliveries, reports
+from tarmac.plans import airports, cleaning, csv_files, delays, deliveries, reports, streams
 from tests.oracle import assert_same_rows
 
 CASES = {
@@ -37,6 +37,12 @@ CASES = {
     "delay_causes_by_airline": (reports.delay_causes_by_airline, reports.DELAY_CAUSES_BY_AIRLINE_SQL),
     "late_aircraft_knock_on": (reports.late_aircraft_knock_on, reports.LATE_AIRCRAFT_KNOCK_ON_SQL),
     "merge_flight_deliveries": (deliveries.merge_flight_deliveries, deliveries.MERGE_FLIGHT_DELIVERIES_SQL),
+    "delay_wave": (delays.delay_wave, delays.DELAY_WAVE_SQL),
+    "late_streaks": (delays.late_streaks, delays.LATE_STREAKS_SQL),
+    "delay_rollup": (delays.delay_rollup, delays.DELAY_ROLLUP_SQL),
+    "delay_patterns": (delays.delay_patterns, delays.DELAY_PATTERNS_SQL),
+    "streaming_unique_flights": (streams.streaming_unique_flights, deliveries.MERGE_FLIGHT_DELIVERIES_SQL),
+    "streaming_late_aircraft_alert": (streams.streaming_late_aircraft_alert, streams.LATE_AIRCRAFT_ALERT_SQL),
     "late_delivery_report": (cleaning.late_delivery_report, cleaning.LATE_DELIVERY_REPORT_SQL),
 }
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tarmac.plans.deliveries import merge_delivery
-from tarmac.plans.scoring import score_latest
+from tarmac.plans.scoring import calibrated_chances, fit_chances, score_latest
+from tarmac.sources.flight_table import merge_delivery
 from tarmac.sources.tables import AIRLINE_TYPES, AIRPORT_TYPES, FLIGHT_TYPES, Inputs, conform
 
 
@@ -33,6 +33,28 @@ def test_long_flights_are_late(spark, scratch):
     assert score_latest(_inputs(spark, flights.where("MONTH = 0")), f"{scratch}/none", f"{scratch}/empty").isEmpty()
 
 
+def test_chances_follow_the_last_month_but_one(spark, scratch):
+    """Long flights were always late in month 1, but only every fourth one in month 2; month 3 doesn't count."""
+    flights = spark.range(600).selectExpr(
+        "id AS FLIGHT_ID", "2025 AS YEAR", "1 + id % 3 AS MONTH", "IF(id % 2 = 0, 2000, 300) AS DISTANCE", "'AAA' AS ORIGIN_AIRPORT",
+        "'XX' AS AIRLINE", "0 AS CANCELLED", "0 AS DIVERTED",
+    ).selectExpr("*", "CASE WHEN DISTANCE = 300 OR MONTH = 3 THEN 0D WHEN MONTH = 1 OR FLIGHT_ID DIV 6 % 4 = 0 THEN 60D ELSE 0D END "
+                      "AS ARRIVAL_DELAY")
+    found = calibrated_chances(_inputs(spark, flights), f"{scratch}/model", scratch).join(flights, "FLIGHT_ID").collect()
+    assert len(found) == 400 and {r.MONTH for r in found} == {2, 3}
+    assert {(r.DISTANCE, round(r.CHANCE, 9)) for r in found} == {(300, 0.0), (2000, 0.25)}
+    alone = _inputs(spark, flights.where("MONTH > 1"))
+    assert calibrated_chances(alone, f"{scratch}/none", f"{scratch}/alone").isEmpty()
+
+
+def test_the_curve_never_falls_and_pools_equal_scores(spark):
+    scores = [(0.1, 1), (0.1, 0), (0.2, 0), (0.2, 0), (0.5, 1), (0.6, 0), (0.6, 1), (0.9, 1)]
+    curve = fit_chances(spark.createDataFrame(scores, "SCORE double, LATE int"))
+    asked = spark.createDataFrame([(s,) for s in (0.0, 0.1, 0.2, 0.5, 0.6, 0.9, 1.0)], "SCORE double")
+    found = [row.prediction for row in curve.transform(asked).orderBy("SCORE").collect()]
+    assert [round(chance, 9) for chance in found] == [0.25, 0.25, 0.25, round(2 / 3, 9), round(2 / 3, 9), 1.0, 1.0]
+
+
 def test_merging_twice_and_in_any_order_keeps_each_record_once(spark, scratch):
     rows = [(i, 2025, None if i == 5 else i % 3, float("nan") if i == 4 else 1.0) for i in range(10)]
     flights = spark.createDataFrame(rows, "FLIGHT_ID long, YEAR long, MONTH long, DEPARTURE_DELAY double")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import pytest
 from pyspark.sql import functions as F
 
 from tarmac.streaming import flights as fs
+from tarmac.streaming import late_aircraft
 from tarmac.sources.tables import read_table, table_path
 from tests.oracle import multiset
 
@@ -62,7 +65,7 @@ def test_csv_stream_types_each_file_once_across_restarts(spark, small, scratch):
 def _deliver(spark, folder, name, month):
     """Add one two-line CSV file, made up for the test, to the watched folder."""
     rows = [(name, 1, "MONTH,AIRLINE"), (name, 2, f"{month},AA")]
-    spark.createDataFrame(rows, "FILE_NAME string, LINE_NUMBER long, LINE string").write.mode("append").parquet(folder)
+    spark.createDataFrame(rows, "FILE_NAME string, LINE_NUMBER long, LINE string").coalesce(1).write.mode("append").parquet(folder)
 
 
 def test_csv_stream_survives_a_failed_batch_and_takes_later_files(spark, scratch, monkeypatch):
@@ -93,3 +96,47 @@ def test_a_running_table_keeps_only_its_newest_snapshots(spark, scratch):
     fs.run_until_caught_up(fs.start_running_table(state, f"{scratch}/snapshots", f"{scratch}/ck", keep=2))
     assert fs.latest_snapshot(spark, f"{scratch}/snapshots").first()["count"] == 10
     assert files > 2 and spark.read.parquet(f"{scratch}/snapshots").select(fs.BATCH).distinct().count() == 2
+
+
+def test_a_new_checkpoint_takes_no_file_twice(spark, scratch):
+    """Three files in three batches, then a stream that starts over and takes them all in one."""
+    for checkpoint, files in (("ck", 1), ("ck-new", None)):
+        for month, name in enumerate(("a.csv", "b.csv", "c.csv"), start=1):
+            if files:
+                _deliver(spark, f"{scratch}/in", name, month)
+        lines = fs.file_stream(spark, f"{scratch}/in", files_per_trigger=files)
+        fs.run_until_caught_up(fs.start_csv_ingest(lines, f"{scratch}/out", f"{scratch}/ledger", f"{scratch}/{checkpoint}"))
+    rows = spark.read.parquet(f"{scratch}/out").orderBy("FILE_NAME").collect()
+    assert [(row.FILE_NAME, row.MONTH) for row in rows] == [("a.csv", 1), ("b.csv", 2), ("c.csv", 3)]
+
+
+def test_the_newest_running_table_counts_after_a_new_checkpoint(spark, scratch):
+    for rows, checkpoint in ((3, "ck"), (5, "ck-new")):
+        spark.range(rows).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        state = fs.file_stream(spark, f"{scratch}/in").groupBy().count()
+        fs.run_until_caught_up(fs.start_running_table(state, f"{scratch}/snapshots", f"{scratch}/{checkpoint}"))
+    assert fs.latest_snapshot(spark, f"{scratch}/snapshots").first()["count"] == 8
+
+
+def test_streams_of_records_in_any_order_end_alike(spark, scratch):
+    """Three aircraft's records, cut into four files by chance; the second stream starts over on what the first left."""
+    made_up = spark.range(120).selectExpr(
+        "id AS FLIGHT_ID", "'N' || id % 3 AS TAIL_NUMBER", "2025 AS YEAR", "2 AS MONTH", "25 + id % 5 AS DAY",
+        "id * 37 % 24 * 100 AS SCHEDULED_DEPARTURE", "0 AS CANCELLED", "0 AS DIVERTED", "id % 4 * 10.0D AS ARRIVAL_DELAY",
+        "timestamp_micros((unix_date(date '2025-02-25') + id % 5 + id % 7 DIV 3) * 86400000000) AS RECEIVED_AT")
+    some = made_up.union(made_up.where("FLIGHT_ID % 6 = 0")).cache()
+    for part in range(4):
+        some.where(F.rand(7) * 4 - part < 1).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    for checkpoint, files in (("1", 1), ("2", 3)):
+        stream = fs.file_stream(spark, f"{scratch}/in", files_per_trigger=files)
+        fs.run_until_caught_up(fs.start_unique_flights(stream, f"{scratch}/unique", f"{scratch}/unique-{checkpoint}"))
+        fs.run_until_caught_up(late_aircraft.start_late_aircraft_alerts(
+            stream, f"{scratch}/records", f"{scratch}/warnings", f"{scratch}/late-{checkpoint}"))
+    assert sorted(row.FLIGHT_ID for row in spark.read.parquet(f"{scratch}/unique").collect()) == list(range(120))
+    days = {}
+    for row in some.distinct().where("DAY < 29 AND FLIGHT_ID % 7 < 6").orderBy("SCHEDULED_DEPARTURE", "FLIGHT_ID").collect():
+        days.setdefault((row.TAIL_NUMBER, row.DAY), []).append(row)
+    expected = {(after.FLIGHT_ID, after.TAIL_NUMBER, late.FLIGHT_ID, late.ARRIVAL_DELAY)
+                for day in days.values() for late, after in pairwise(day) if late.ARRIVAL_DELAY > 15}
+    found = late_aircraft.current_warnings(spark, f"{scratch}/warnings").collect()
+    assert expected and len(found) == len(expected) and {tuple(row) for row in found} == expected
