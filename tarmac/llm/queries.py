@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm import (
     byte_cnn,
+    collocations,
     decontamination,
     license_scan,
     mixing,
@@ -127,3 +128,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the passages of documents before it."""
     return repeated_text.summarize_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest collocations of each language."""
+    return collocations.find_collocations(read_table(spark, data_dir, "documents").select("lang", "text"))
