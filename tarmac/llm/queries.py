@@ -16,6 +16,7 @@ from tarmac.llm import (
     repeated_text,
     simhash,
     toxicity,
+    url_rules,
     warc,
 )
 from tarmac.llm.storage import new_folder, stored
@@ -133,3 +134,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strongest collocations of each language."""
     return collocations.find_collocations(read_table(spark, data_dir, "documents").select("lang", "text"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep each page, judged by its URL, and the rule that decided."""
+    judged = url_rules.judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "pattern")
