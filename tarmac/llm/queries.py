@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import (
     byte_cnn,
+    centroid_clusters,
     collocations,
     decontamination,
     license_scan,
@@ -140,3 +143,19 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to keep each page, judged by its URL, and the rule that decided."""
     judged = url_rules.judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"))
     return judged.select("page_id", "host", "path", "rule", "verdict", "pattern")
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding, its squared distance from the centroid, and what the clusters cost."""
+    found, centroids = centroid_clusters.cluster_vectors(read_table(spark, data_dir, "embeddings"))
+    costs = dict(found.groupBy("cluster").agg(F.sum("distance")).collect())
+    own = [costs.get(cluster, 0) for cluster in range(len(centroids))]
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in centroids.tolist()]
+    return found.select(
+        "vec_id",
+        "cluster",
+        "distance",
+        centroid_clusters.by_cluster(own).cast("long").alias("cluster_inertia"),
+        F.lit(sum(own)).cast("long").alias("inertia"),
+        centroid_clusters.by_cluster(digests).cast("string").alias("centroid_sha256"),
+    )
