@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.storage import stored
 
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 24 << 20
 # Texts are hashed in chunks of about this size, as each byte takes some 40 while it is.
 CHUNK_BYTES = 1 << 20
 BITS = 1 << 27
@@ -37,8 +37,17 @@ INVERSE = pow(BASE, -1, 1 << 64)
 
 def mixed(hashes: np.ndarray) -> np.ndarray:
     """Hashes whose every bit depends on all bits of the given ones."""
-    hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return (hashes ^ (hashes >> np.uint64(29))) * np.uint64(BASE)
+    hashes = hashes ^ (hashes >> np.uint64(32))
+    hashes *= np.uint64(0xD6E8FEB86659FD93)
+    hashes ^= hashes >> np.uint64(29)
+    hashes *= np.uint64(BASE)
+    return hashes
+
+
+def eighths(hashes: np.ndarray) -> Iterator[np.ndarray]:
+    """The places of all hashes, an eighth at a time by their highest bits, as sorting needs several times their memory."""
+    for part in range(8):
+        yield np.flatnonzero(hashes >> np.uint64(61) == part).astype(np.uint32)
 
 
 def powers(base: int, size: int) -> np.ndarray:
@@ -50,14 +59,17 @@ def powers(base: int, size: int) -> np.ndarray:
 
 @dataclass
 class Shard:
-    """Words of many texts: their hashes, places in `data`, language, and whether the next word follows in one piece."""
+    """Words of many texts: their hashes, places in `data`, language, and whether the next word follows in one piece.
+
+    A word has another hash in each language.
+    """
 
     data: list[np.ndarray] = field(default_factory=list)
     parts: list[tuple[np.ndarray, ...]] = field(default_factory=list)
     size: int = 0
 
-    def add(self, data: np.ndarray, text_starts: np.ndarray, languages: np.ndarray) -> None:
-        """Adds a chunk of texts, which start at the given places and have the given languages."""
+    def add(self, data: np.ndarray, text_starts: np.ndarray, languages: np.ndarray, salts: np.ndarray) -> None:
+        """Adds a chunk of texts, which start at the given places and have the given languages, by number and hash."""
         data = LOWER[data]
         kind = KINDS[data]
         is_word = np.r_[False, kind == WORD, False]
@@ -66,8 +78,8 @@ class Shard:
         first[inner], last[inner] = is_word[1:][inner], is_word[:-1][inner]
         start, end = np.flatnonzero(first[:-1]), np.flatnonzero(last)
         sums = np.r_[np.uint64(0), np.cumsum((data + np.uint64(1)) * powers(BASE, len(data)), dtype=np.uint64)]
-        hashes = mixed((sums[end] - sums[start]) * powers(INVERSE, len(data) + 1)[start])
         text = np.searchsorted(text_starts, start, "right") - 1
+        hashes = mixed((sums[end] - sums[start]) * powers(INVERSE, len(data) + 1)[start] + salts[languages[text]])
         piece = np.cumsum(kind == BREAK)[start]
         follows = np.r_[(np.diff(piece) == 0) & (np.diff(text) == 0), False][: len(start)]
         places = ((start + self.size).astype(np.uint32), (end - start).astype(np.uint32))
@@ -75,9 +87,11 @@ class Shard:
         self.data.append(data)
         self.size += len(data)
 
-    def joined(self) -> tuple[np.ndarray, ...]:
-        """All words of the shard, in order."""
-        return tuple(map(np.concatenate, zip(*self.parts, strict=True)))
+    def take_words(self) -> tuple[np.ndarray, ...]:
+        """All words of the shard, in order, which it then no longer holds."""
+        columns = list(zip(*self.parts, strict=True))
+        self.parts = []
+        return tuple(np.concatenate(columns.pop(0)) for _ in range(len(columns)))
 
 
 def with_cuts(places: np.ndarray, numbers: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -109,7 +123,7 @@ def shards(batches: Iterable[pa.RecordBatch], size: int, names: list[str]) -> It
         while begin < len(numbers):
             end = max(begin + 1, int(np.searchsorted(places, places[begin] + CHUNK_BYTES, "right")) - 1)
             if places[end] > places[begin]:
-                shard.add(data[places[begin] : places[end]], places[begin:end] - places[begin], numbers[begin:end])
+                shard.add(data[places[begin] : places[end]], places[begin:end] - places[begin], numbers[begin:end], salts_of(names))
             begin = end
             if shard.size >= size:
                 yield shard
@@ -121,13 +135,13 @@ def shards(batches: Iterable[pa.RecordBatch], size: int, names: list[str]) -> It
 Choice = Callable[[np.ndarray], np.ndarray]
 
 
-def grow_phrases(words: tuple[np.ndarray, ...], salts: np.ndarray, longest: int, choose: Choice) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def grow_phrases(words: tuple[np.ndarray, ...], longest: int, choose: Choice) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """The length, places and hashes of the chosen phrases of a shard, one length after the other.
 
     `choose` marks hashes. A phrase is looked at only if the phrases of one word less that begin and end it were chosen.
     """
-    word, _, _, language, follows = words
-    places, hashes = np.arange(len(word)), mixed(word + salts[language])
+    word, *_, follows = words
+    places, hashes = np.arange(len(word), dtype=np.uint32), word
     for length in range(1, longest + 1):
         chosen = choose(hashes)
         places, hashes = places[chosen], hashes[chosen]
@@ -172,11 +186,14 @@ def frequent_phrases(docs: DataFrame, support: int, longest: int = 5, shard_byte
             found: list[np.ndarray] = []
 
             def often(hashes: np.ndarray, least: float = support * shard.size / total) -> np.ndarray:
-                values, which, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-                found.append(values[counts >= least])
-                return (counts >= least)[which]
-
-            for _ in grow_phrases(shard.joined(), salts_of(names), longest, often):
+                chosen = np.zeros(len(hashes), bool)
+                for part in eighths(hashes):
+                    values, which, counts = np.unique(hashes[part], return_inverse=True, return_counts=True)
+                    found.append(values[counts >= least])
+                    chosen[part] = (counts >= least)[which]
+                return chosen
+
+            for _ in grow_phrases(shard.take_words(), longest, often):
                 pass
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], ["hash"])
 
@@ -190,17 +207,19 @@ def frequent_phrases(docs: DataFrame, support: int, longest: int = 5, shard_byte
             return (bits.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
         for shard in shards(batches, shard_bytes, names):
-            words = shard.joined()
+            words = shard.take_words()
             _, start, size, language, _ = words
-            data = np.concatenate(shard.data).tobytes()
+            data = b"".join(shard.data)
+            shard.data = []
             numbers, counts = np.unique(language, return_counts=True)
             yield counted([names[i] for i in numbers], 0, [""] * len(numbers), counts)
-            for length, places, hashes in grow_phrases(words, salts_of(names), longest, is_set):
-                _, first, counts = np.unique(hashes, return_index=True, return_counts=True)
-                at = places[first]
-                each = [[data[s : s + n] for s, n in zip(start[at + i].tolist(), size[at + i].tolist())] for i in range(length)]
-                phrases = [b" ".join(phrase).decode() for phrase in zip(*each)]
-                yield counted([names[i] for i in language[at]], length, phrases, counts)
+            for length, places, hashes in grow_phrases(words, longest, is_set):
+                for part in eighths(hashes):
+                    _, first, counts = np.unique(hashes[part], return_index=True, return_counts=True)
+                    at = places[part[first]]
+                    each = [[data[s : s + n] for s, n in zip(start[at + i].tolist(), size[at + i].tolist())] for i in range(length)]
+                    phrases = [b" ".join(phrase).decode() for phrase in zip(*each)]
+                    yield counted([names[i] for i in language[at]], length, phrases, counts)
 
     counts = whole.mapInArrow(count, "lang string, length int, phrase string, count long")
     return counts.groupBy("lang", "length", "phrase").agg(F.sum("count").alias("count")).where(
