@@ -68,9 +68,9 @@ class Shard:
     parts: list[tuple[np.ndarray, ...]] = field(default_factory=list)
     size: int = 0
 
-    def add(self, data: np.ndarray, text_starts: np.ndarray, languages: np.ndarray, salts: np.ndarray) -> None:
-        """Adds a chunk of texts, which start at the given places and have the given languages, by number and hash."""
-        data = LOWER[data]
+    def add(self, chunk: Chunk) -> None:
+        """Adds the words of a chunk of texts."""
+        data, text_starts, languages = LOWER[chunk.data], chunk.bounds[:-1], chunk.languages
         kind = KINDS[data]
         is_word = np.r_[False, kind == WORD, False]
         first, last = is_word[1:] & ~is_word[:-1], is_word[:-1] & ~is_word[1:]
@@ -79,7 +79,7 @@ class Shard:
         start, end = np.flatnonzero(first[:-1]), np.flatnonzero(last)
         sums = np.r_[np.uint64(0), np.cumsum((data + np.uint64(1)) * powers(BASE, len(data)), dtype=np.uint64)]
         text = np.searchsorted(text_starts, start, "right") - 1
-        hashes = mixed((sums[end] - sums[start]) * powers(INVERSE, len(data) + 1)[start] + salts[languages[text]])
+        hashes = mixed((sums[end] - sums[start]) * powers(INVERSE, len(data) + 1)[start] + chunk.salts[languages[text]])
         piece = np.cumsum(kind == BREAK)[start]
         follows = np.r_[(np.diff(piece) == 0) & (np.diff(text) == 0), False][: len(start)]
         places = ((start + self.size).astype(np.uint32), (end - start).astype(np.uint32))
@@ -107,14 +107,23 @@ def with_cuts(places: np.ndarray, numbers: np.ndarray, data: np.ndarray) -> tupl
     return np.insert(places, texts, cut), np.insert(numbers, texts, numbers[texts - 1])
 
 
-def shards(batches: Iterable[pa.RecordBatch], size: int, names: list[str]) -> Iterator[Shard]:
-    """Cuts the texts of a task into shards of at least `size` bytes, but for the last; adds new languages to `names`."""
-    shard = Shard()
+@dataclass
+class Chunk:
+    """Some texts as bytes, with their bounds and the numbers and hashes of their languages."""
+
+    data: np.ndarray
+    bounds: np.ndarray
+    languages: np.ndarray
+    salts: np.ndarray
+
+
+def chunks(batches: Iterable[pa.RecordBatch], names: list[str]) -> Iterator[Chunk]:
+    """The texts of a task in chunks of about `CHUNK_BYTES`; adds new languages to `names`."""
     for batch in batches:
         texts, languages = batch.column("text").cast(pa.large_string()), batch.column("lang").to_pylist()
         names.extend(sorted(set(languages) - set(names)))
         number = {name: i for i, name in enumerate(names)}
-        numbers = np.array([number[name] for name in languages], np.int64)
+        numbers, salts = np.array([number[name] for name in languages], np.int64), salts_of(names)
         _, offsets, data = texts.buffers()
         places = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
         data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
@@ -123,13 +132,35 @@ def shards(batches: Iterable[pa.RecordBatch], size: int, names: list[str]) -> It
         while begin < len(numbers):
             end = max(begin + 1, int(np.searchsorted(places, places[begin] + CHUNK_BYTES, "right")) - 1)
             if places[end] > places[begin]:
-                shard.add(data[places[begin] : places[end]], places[begin:end] - places[begin], numbers[begin:end], salts_of(names))
+                bounds = places[begin : end + 1] - places[begin]
+                yield Chunk(data[places[begin] : places[end]].copy(), bounds, numbers[begin:end], salts)
             begin = end
-            if shard.size >= size:
-                yield shard
-                shard = Shard()
-    if shard.parts:
-        yield shard
+
+
+def shards(batches: Iterable[pa.RecordBatch], size: int, names: list[str]) -> Iterator[Shard]:
+    """Deals the texts of a task out to shards of about `size` bytes; adds new languages to `names`.
+
+    A small shard would find nearly everything frequent, so what is left at the end is joined to the last or halved.
+    """
+    waiting: list[Chunk] = []
+
+    def take(least: float) -> Shard:
+        shard = Shard()
+        while waiting and shard.size < least:
+            shard.add(waiting.pop(0))
+        return shard
+
+    held = 0
+    for chunk in chunks(batches, names):
+        waiting.append(chunk)
+        held += len(chunk.data)
+        if held >= 2 * size:
+            yield (shard := take(size))
+            held -= shard.size
+    if held > 1.5 * size:
+        yield take(held / 2)
+    if waiting:
+        yield take(held)
 
 
 Choice = Callable[[np.ndarray], np.ndarray]
