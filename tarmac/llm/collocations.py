@@ -3,8 +3,11 @@
 Counting every phrase of a corpus would move most of it several times, as nearly all phrases occur once. So shards of text
 are mined first, each on its own: a phrase that occurs `support` times in all must reach a shard's share of that support in
 at least one of them. Shards are mined completely, word by word, as a phrase can't be frequent if its beginning or its end
-isn't. The union of what they find is kept as a bitmap of hashes of fixed size, and a second pass counts in all shards the
+isn't. The union of what they find is kept as a bitmap of hashes of fixed size, and a last pass counts in all shards the
 phrases whose bit is set. Phrases that share a bit with a frequent one are counted too and fall out by their counts.
+
+The more shards there are, the smaller is each one's share of the support, down to a single occurrence. Single words and pairs
+are therefore counted in all shards before, by their hashes alone, and longer phrases are mined from frequent pairs only.
 """
 
 from __future__ import annotations
@@ -163,18 +166,18 @@ def shards(batches: Iterable[pa.RecordBatch], size: int, names: list[str]) -> It
         yield take(held)
 
 
-Choice = Callable[[np.ndarray], np.ndarray]
+Choice = Callable[[int, np.ndarray], np.ndarray]
 
 
 def grow_phrases(words: tuple[np.ndarray, ...], longest: int, choose: Choice) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """The length, places and hashes of the chosen phrases of a shard, one length after the other.
 
-    `choose` marks hashes. A phrase is looked at only if the phrases of one word less that begin and end it were chosen.
+    `choose` marks the hashes of a length. A phrase is looked at only if the phrases of one word less that begin and end it were chosen.
     """
     word, *_, follows = words
     places, hashes = np.arange(len(word), dtype=np.uint32), word
     for length in range(1, longest + 1):
-        chosen = choose(hashes)
+        chosen = choose(length, hashes)
         places, hashes = places[chosen], hashes[chosen]
         if not len(places):
             return
@@ -190,6 +193,12 @@ def salts_of(names: list[str]) -> np.ndarray:
     return np.array([int.from_bytes(name.encode()[:64], "little") % ((1 << 64) - 59) for name in names], np.uint64)
 
 
+def is_set(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether the bits of the given hashes are set in a bitmap."""
+    bit = hashes & np.uint64(BITS - 1)
+    return (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
 def bitmap_of(hashes: DataFrame) -> np.ndarray:
     """The bytes of a bitmap in which the lowest bits of the given hashes are set: `BITS` bits, however many hashes."""
     bit = F.col("hash").bitwiseAND(BITS - 1)
@@ -211,12 +220,24 @@ def frequent_phrases(docs: DataFrame, support: int, longest: int = 5, shard_byte
     # Small partitions are put together, as a small shard finds nearly everything frequent.
     whole = docs.coalesce(max(1, -(-total // shard_bytes)))
 
+    def count_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in shards(batches, shard_bytes, []):
+            for _, _, hashes in grow_phrases(shard.take_words(), 2, lambda _, hashes: np.ones(len(hashes), bool)):
+                for part in eighths(hashes):
+                    columns = [pa.array(column) for column in np.unique(hashes[part], return_counts=True)]
+                    yield pa.RecordBatch.from_arrays([column.view(pa.int64()) for column in columns], ["hash", "count"])
+
+    short = whole.mapInArrow(count_short, "hash long, count long").groupBy("hash").agg(F.sum("count").alias("count"))
+    short_bits = bitmap_of(short.where(F.col("count") >= support))
+    sent = docs.sparkSession.sparkContext.broadcast(short_bits)
+
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names: list[str] = []
-        for shard in shards(batches, shard_bytes, names):
-            found: list[np.ndarray] = []
+        for shard in shards(batches, shard_bytes, []):
+            found = [np.zeros(0, np.uint64)]
 
-            def often(hashes: np.ndarray, least: float = support * shard.size / total) -> np.ndarray:
+            def often(length: int, hashes: np.ndarray, least: float = support * shard.size / total) -> np.ndarray:
+                if length <= 2:
+                    return is_set(sent.value, hashes)
                 chosen = np.zeros(len(hashes), bool)
                 for part in eighths(hashes):
                     values, which, counts = np.unique(hashes[part], return_inverse=True, return_counts=True)
@@ -228,15 +249,10 @@ def frequent_phrases(docs: DataFrame, support: int, longest: int = 5, shard_byte
                 pass
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], ["hash"])
 
-    bits = docs.sparkSession.sparkContext.broadcast(bitmap_of(whole.mapInArrow(mine, "hash long")))
+    bits = docs.sparkSession.sparkContext.broadcast(short_bits | bitmap_of(whole.mapInArrow(mine, "hash long")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names: list[str] = []
-
-        def is_set(hashes: np.ndarray) -> np.ndarray:
-            bit = hashes & np.uint64(BITS - 1)
-            return (bits.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
-
         for shard in shards(batches, shard_bytes, names):
             words = shard.take_words()
             _, start, size, language, _ = words
@@ -244,7 +260,7 @@ def frequent_phrases(docs: DataFrame, support: int, longest: int = 5, shard_byte
             shard.data = []
             numbers, counts = np.unique(language, return_counts=True)
             yield counted([names[i] for i in numbers], 0, [""] * len(numbers), counts)
-            for length, places, hashes in grow_phrases(words, longest, is_set):
+            for length, places, hashes in grow_phrases(words, longest, lambda _, hashes: is_set(bits.value, hashes)):
                 for part in eighths(hashes):
                     _, first, counts = np.unique(hashes[part], return_index=True, return_counts=True)
                     at = places[part[first]]
