@@ -38,7 +38,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), limit
     total = F.sum("source_size").over(Window.partitionBy())
     share = (total - F.coalesce(F.sum(most).over(before), F.lit(0))) / F.sum("weight").over(onward)
     shared = weighted.withColumn("share", F.when(share * F.col("weight") < most, share))
-    level = F.first("share", ignorenulls=True).over(Window.partitionBy())
+    level = F.max("share").over(Window.partitionBy())
     target = F.least(most.cast("double"), F.coalesce(level * F.col("weight"), most.cast("double")))
     return shared.select("source", "source_size", target.alias("target"))
 
@@ -104,7 +104,8 @@ def mix_sources(
 
     Each source's copies come within one document of its target. A rate's whole part is taken; of the rest, documents
     are taken once more in the order of a seeded draw divided by their fraction, until the target is met. Draws depend on
-    doc_id and size only, so reruns agree however the rows are dealt out. Documents of size 0 get no copies.
+    doc_id and size only, so reruns agree however the rows are dealt out. Documents of size 0 get no copies. Other columns
+    pass through, but for earlier ones named like the added.
     """
     sizes = docs.select("source", F.col(size).alias("size"))
     targets = stored(source_targets(sizes, weights, limit), "targets")
@@ -112,11 +113,12 @@ def mix_sources(
     every = targets.alias("a").join(tilts, F.col("a.source").eqNullSafe(F.col("t.source")), "left")
     every = stored(every.select("a.*", "mean_size", "tilt"), "tilts")
 
-    exact = F.when(F.col(size) == 0, 0.0).otherwise(
-        F.coalesce(rate(F.col("tilt"), F.col(size) / F.col("mean_size"), limit), F.lit(float(limit)))
+    exact = F.when(F.col("size") == 0, 0.0).otherwise(
+        F.coalesce(rate(F.col("tilt"), F.col("size") / F.col("mean_size"), limit), F.lit(float(limit)))
     )
-    draw = (F.pmod(F.xxhash64("doc_id", size), F.lit(1 << 52)) + 1) / float(1 << 52)
-    own = docs.alias("d").join(every.alias("a"), F.col("d.source").eqNullSafe(F.col("a.source"))).select(
+    draw = (F.pmod(F.xxhash64("doc_id", "size"), F.lit(1 << 52)) + 1) / float(1 << 52)
+    whole_rows = docs.select("doc_id", "source", F.col(size).alias("size"), F.struct("*").alias("_doc"))
+    own = whole_rows.alias("d").join(every.alias("a"), F.col("d.source").eqNullSafe(F.col("a.source"))).select(
         "d.*", "source_size", "target", exact.alias("_rate"), draw.alias("_draw")
     )
     whole = F.floor("_rate")
@@ -126,21 +128,24 @@ def mix_sources(
 
     # Words that each bin of turns would add, and the bin in which the source meets its target.
     bins = own.groupBy("source", "_bin").agg(
-        F.first("target").alias("target"),
-        F.sum(F.col(size) * F.col("_whole")).alias("taken"),
-        F.sum(F.when(F.col("_bin").isNotNull(), F.col(size))).alias("more"),
+        F.max("target").alias("target"),
+        F.sum(F.col("size") * F.col("_whole")).alias("taken"),
+        F.sum(F.when(F.col("_bin").isNotNull(), F.col("size"))).alias("more"),
     )
     source = Window.partitionBy("source")
     missing = F.col("target") - F.sum("taken").over(source)
     before = F.coalesce(F.sum("more").over(source.orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     left = bins.select("source", "_bin", "more", (missing - before).alias("left")).where("_bin is not null and left > 0")
-    cut = left.groupBy("source").agg(F.max(F.struct("_bin", "left")).alias("cut"))
+    # Stored, so that Spark sees how small it is and leaves the documents where they are.
+    cut = stored(left.groupBy("source").agg(F.max(F.struct("_bin", "left")).alias("cut")), "cuts")
 
     placed = own.alias("d").join(cut.alias("c"), F.col("d.source").eqNullSafe(F.col("c.source")), "left")
     placed = placed.select("d.*", F.col("cut._bin").alias("_cut"), F.col("cut.left").alias("_left"))
     on_cut = F.coalesce(F.col("_bin") == F.col("_cut"), F.lit(False))
     clear = placed.where(~on_cut).withColumn("_more", F.coalesce(F.col("_bin") < F.col("_cut"), F.lit(False)))
     in_turn = Window.partitionBy("source").orderBy("_turn", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    close = placed.where(on_cut).withColumn("_more", F.sum(size).over(in_turn) - F.col(size) / 2 <= F.col("_left"))
+    close = placed.where(on_cut).withColumn("_more", F.sum("size").over(in_turn) - F.col("size") / 2 <= F.col("_left"))
     copies = (F.col("_whole") + F.col("_more").cast("long")).alias("copies")
-    return clear.union(close).select(*[F.col(c) for c in docs.columns], "source_size", "target", copies)
+    added = ["source_size", "target", "copies"]
+    others = [F.col("_doc")[name].alias(name) for name in docs.columns if name not in added]
+    return clear.union(close).select(*others, "source_size", "target", copies)
