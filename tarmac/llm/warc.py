@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition
 from pyspark.sql.types import StructType
 
+from tarmac.llm.storage import stored
+
 BATCH_BYTES = 8 << 20
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 COLUMNS = {
@@ -42,9 +44,11 @@ def with_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     whose payload occurs under null ids only; other pages without an id refer to one with an id.
     """
     digested = pages.withColumn("digest", payload_digest(F.col("html").cast("binary")))
-    largest = digested.groupBy("digest").agg(F.max("page_id").alias("largest"))
+    # Only payloads that occur twice matter. Their list is stored first, so that Spark can broadcast it or split hot ones.
+    counts = digested.groupBy("digest").agg(F.max("page_id").alias("largest"), F.count("*").alias("rows"))
+    largest = stored(counts.where("rows > 1").drop("rows"), "repeated-payloads")
     repeated = (F.octet_length("html") >= min_bytes) & ~F.col("page_id").eqNullSafe(F.col("largest"))
-    return digested.join(largest, "digest").withColumn("refers_to", F.when(repeated, F.col("largest"))).drop("largest")
+    return digested.join(largest, "digest", "left").withColumn("refers_to", F.when(repeated, F.col("largest"))).drop("largest")
 
 
 def archive_records(pages: DataFrame, date: str) -> Column:
@@ -83,6 +87,19 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     records.write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(folder)
 
 
+def file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder that Spark names, and the folder's path there.
+
+    Spark's names for stores differ from those of the library that reads the archives; an unknown one is an error.
+    """
+    known = re.sub("^s3[an]://", "s3://", uri)
+    known = re.sub("^dbfs:/+", "/dbfs/", known)
+    try:
+        return fs.FileSystem.from_uri(known)
+    except pa.ArrowInvalid as error:
+        raise ValueError(f"archives can't be read from {uri}: {error}") from error
+
+
 @dataclass
 class ArchiveFile(InputPartition):
     """One archive file."""
@@ -118,7 +135,7 @@ class ArchiveReader(DataSourceReader):
             self.wanted[column] = self.wanted.get(column, values) & values
 
     def partitions(self) -> list[ArchiveFile]:
-        store, path = fs.FileSystem.from_uri(self.path)
+        store, path = file_system(self.path)
         files = store.get_file_info(fs.FileSelector(path, recursive=True))
         return [ArchiveFile(f.path) for f in files if f.is_file and f.base_name[0] not in "._"]
 
@@ -150,7 +167,7 @@ class ArchiveReader(DataSourceReader):
             yield row | {"payload": block}
 
     def read(self, partition: ArchiveFile) -> Iterator[pa.RecordBatch]:
-        store, _ = fs.FileSystem.from_uri(self.path)
+        store, _ = file_system(self.path)
         kinds = {"payload_length": pa.int64(), "payload": pa.binary()}
         schema = pa.schema([(name, kinds.get(name, pa.string())) for name in self.names])
         rows, size = [], 0

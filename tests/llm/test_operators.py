@@ -189,6 +189,22 @@ def test_mix_meets_its_targets(spark):
     assert abs(sum(row["target"] for row in sums) - sum(size for _, _, size in rows)) < 1e-3
 
 
+def test_a_mix_keeps_other_columns(spark):
+    """Columns named like those that the mix adds or works with."""
+    docs = spark.range(40).selectExpr("id AS doc_id", "'s' || id % 2 AS source", "id AS size", "7 AS target", "8 AS tilt", "9 AS _bin")
+    mixed = mixing.mix_sources(docs)
+    assert mixed.columns == ["doc_id", "source", "size", "tilt", "_bin", "source_size", "target", "copies"]
+    assert {(row.tilt, row._bin) for row in mixed.collect()} == {(8, 9)} and mixed.count() == 40
+
+
+def test_archives_are_found_where_spark_writes_them():
+    assert warc.file_system("/dbfs/a") == warc.file_system("dbfs:/a") and warc.file_system("file:///a/b")[1] == "/a/b"
+    store, path = warc.file_system("s3a://made-up-bucket/a?region=us-east-1")
+    assert (store.type_name, path) == ("s3", "made-up-bucket/a")
+    with pytest.raises(ValueError, match="can't be read from odd://a"):
+        warc.file_system("odd://a")
+
+
 def test_archives_come_back_whole(spark, scratch):
     pages = [(1, "http://a/ b", "<p>é\r\n\r\nWARC/1.1"), (2, None, None), (3, "x", "<p>é\r\n\r\nWARC/1.1"), (None, "y", "z")]
     warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch}/archives")
