@@ -36,6 +36,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold most words of a benchmark item."""
     leaks = decontamination.find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select("key").distinct()
+    # Stored, so that Spark sees how few they are and leaves the documents where they are.
+    leaks = stored(leaks, "leaks")
     keyed = docs.select(doc_key().alias("key"), F.struct("*").alias("doc"))
     return keyed.join(leaks, "key", "left_anti").select("doc.*")
 
