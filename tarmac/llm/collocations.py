@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.storage import stored
 
-SHARD_BYTES = 24 << 20
+SHARD_BYTES = 14 << 20
 # Texts are hashed in chunks of about this size, as each byte takes some 40 while it is.
 CHUNK_BYTES = 1 << 20
 BITS = 1 << 27
