@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CONTEXT = 40
+BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -109,6 +111,37 @@ def confirmed(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """What `use` makes of a value that is computed a single time."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def block_starts(items: Column) -> Column:
+    """The places, from 1, at which blocks of an array begin; at least one."""
+    return F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(BLOCK))
+
+
+def collected(items: Column, kept: str, add: Callable[[Column, Column], Column]) -> Column:
+    """The array, of type `kept`, of what `add` keeps of the items in turn.
+
+    `add` takes a state (at, kept) and an item, and returns the next state; `at` begins at 0. Appending copies an array,
+    so each `BLOCK` items fill one of their own, and time stays linear in the number of items.
+    """
+
+    def state(at: Column, array: Column) -> Column:
+        return F.struct(at.alias("at"), array.alias("kept"))
+
+    def every(items: Column) -> Column:
+        def add_block(before: Column, first: Column) -> Column:
+            block = F.aggregate(F.slice(items, first, F.lit(BLOCK)), state(before["at"], F.array().cast(kept)), add)
+            return once(block, lambda after: state(after["at"], F.array_append(before["kept"], after["kept"])))
+
+        nothing = state(F.lit(0), F.array().cast(f"array<{kept}>"))
+        return F.aggregate(block_starts(items), nothing, add_block, lambda last: F.flatten(last["kept"]))
+
+    return once(items, every)
+
+
 def spans(text: Column, kind: Kind) -> Column:
     """The confirmed spans of one kind in a text, in order: kind, start, end (exclusive, in characters) and score.
 
@@ -118,7 +151,6 @@ def spans(text: Column, kind: Kind) -> Column:
         F.split(text, kind.pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("hit")
     )
     kept = "array<struct<start:int,end:int,score:double>>"
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(kept).alias("kept"))
 
     def add(state: Column, piece: Column) -> Column:
         gap, hit = piece["gap"], piece["hit"]
@@ -133,8 +165,27 @@ def spans(text: Column, kind: Kind) -> Column:
             .alias("kept"),
         )
 
-    found = F.aggregate(pieces, nothing, add, lambda state: state["kept"])
-    return F.when(text.rlike(kind.hint), found).otherwise(F.array().cast(kept))
+    return F.when(text.rlike(kind.hint), collected(pieces, kept, add)).otherwise(F.array().cast(kept))
+
+
+def cut_out(text: Column, places: Column) -> Column:
+    """The stretches of a text at ordered places (start, end).
+
+    A substring is counted out from the start of its text, so each block of places reads from a stretch of its own.
+    """
+
+    def of_block(block: Column) -> Column:
+        start = F.get(block, F.lit(0))["start"]
+        stretch = F.substring(text, start + 1, F.try_element_at(block, F.lit(-1))["end"] - start)
+        piece = F.struct(start.alias("start"), stretch.alias("text"))
+        return once(
+            piece,
+            lambda own: F.transform(
+                block, lambda at: F.substring(own["text"], at["start"] - own["start"] + 1, at["end"] - at["start"])
+            ),
+        )
+
+    return F.flatten(F.transform(block_starts(places), lambda first: once(F.slice(places, first, F.lit(BLOCK)), of_block)))
 
 
 def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -164,10 +215,10 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
             F.when(span["start"] >= state["at"], F.array_append(state["kept"], gap)).otherwise(state["kept"]).alias("kept"),
         )
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(cuts).alias("kept"))
-    gaps = sorted_spans.withColumn("_gaps", F.aggregate("_spans", start, keep_before))
-    pieces = F.transform("_gaps.kept", lambda gap: F.substring(F.col("_text"), gap["start"] + 1, gap["end"] - gap["start"]))
-    rest = F.substring(F.col("_text"), F.col("_gaps.at") + 1, F.char_length("_text"))
+    gaps = sorted_spans.withColumn("_gaps", collected(F.col("_spans"), cuts, keep_before))
+    pieces = cut_out(F.col("_text"), F.col("_gaps"))
+    last = F.coalesce(F.array_max(F.transform("_spans", lambda span: span["end"])), F.lit(0))
+    rest = F.substring(F.col("_text"), last + 1, F.char_length("_text"))
     masked = F.array_join(F.array_append(pieces, rest), "[PRIVATE]")
     columns = [F.col("_doc")[name].alias(name) for name in docs.columns if name != text]
     changed = F.when(F.size("_spans") > 0, masked).otherwise(F.col("_text")).alias(text)
