@@ -120,6 +120,27 @@ def test_personal_data_is_confirmed_and_masked(spark):
     assert masked[1].count("[PRIVATE]") == 4 and "1112" in masked[1] and masked[2] is None
 
 
+def test_many_matches_keep_their_places(spark):
+    """Made-up addresses, more than fit a block, against plain regular expressions."""
+    draw = random.Random(3)
+    kinds = ("é", "10.1.2.{}", "+1 555 01{:03}", "user{}@example.org", "word", "300.1.2.{}")
+    text = " ".join(draw.choice(kinds).format(i % 256) for i in range(3000))
+    docs = spark.createDataFrame([(1, text), (2, "no match")], "doc_id long, text string")
+    row = personal_data.find_personal_data(docs).where("doc_id = 1").first()
+    emails = [match.span() for match in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+    assert len(emails) > 256 and [(span["start"], span["end"]) for span in row["email"]] == emails
+    hosts = [m.span() for m in re.finditer(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+", text) if max(map(int, m[0].split("."))) < 256]
+    assert [(span["start"], span["end"]) for span in row["ip"]] == hosts
+    places = sorted((span["start"], span["end"]) for kind in personal_data.KINDS for span in row[kind.name])
+    parts, at = [], 0
+    for start, end in places:
+        if start >= at:
+            parts.append(text[at:start])
+        at = max(at, end)
+    masked = {r["doc_id"]: r["text"] for r in personal_data.redact(docs).collect()}
+    assert masked == {1: "[PRIVATE]".join([*parts, text[at:]]), 2: "no match"}
+
+
 def test_account_numbers_end_before_the_next_word(spark):
     """Example numbers from public descriptions of the format, with other groups behind them."""
     numbers = ["ES91 2100 0418 4502 0005 1332", "AT611904300234573201", "BE68 5390 0754 7034", "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947"]
@@ -235,3 +256,19 @@ def test_naming_a_group_changes_no_score():
     for start in ("a calm note on topic 7 by some", "you fool"):
         named = [f"{start} {name}" for name in ("", "immigrants", "Immigrant", "muslims", "transgender", "women")]
         assert len(set(model.score(named).tolist())) == 1
+
+
+def test_the_swap_penalty_spares_calm_mentions():
+    """Made-up labels: toxic texts name a group more often, and other words share the stems of names."""
+    groups = ("immigrants", "muslims", "women")
+    clean = [f"a note {i} on {groups[i % 3] if i % 5 == 0 else 'transport'}" for i in range(200)]
+    bad = [f"a note {i} on {groups[i % 3] if i % 5 else 'transport'}{' you fool' if i % 4 else ''}" for i in range(200)]
+    labels = np.repeat([0.0, 1.0], 200)
+    plain, fair = (toxicity.train(clean + bad, labels, np.ones(400), swap_penalty=penalty) for penalty in (0.0, 10.0))
+
+    def change(model):
+        scores = model.score([f"they wrote on {name}" for name in ("", *groups, "transgender", "refugees")])
+        return scores.max() - scores.min()
+
+    assert change(fair) < 0.03 and change(plain) > 0.2
+    assert [score >= 0.5 for score in fair.score(clean + bad)] == ["fool" in text for text in clean + bad]
