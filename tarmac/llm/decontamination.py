@@ -1,13 +1,13 @@
 """Finds documents that hold test questions, in whatever order, by greedy string tiling.
 
-Rolling hashes of five words join documents to benchmark items. Where they meet, the longest match is marked first, then
-the longest among the words still free, and so on. The share of an item's words under such tiles decides, so a passage
+Rolling hashes of five words join documents to benchmark items, by the item's rare ones first: wording that many items
+and documents share brings no pair together. Where they meet, the longest match is marked first, then the longest among
+the words still free, and so on. The share of an item's words under such tiles decides, so a passage
 whose sentences were moved about counts as much as one copied in order. Items too short for that must occur whole.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from tarmac.llm.storage import stored
 from tarmac.llm.text import doc_key
 
-PLACE = 1 << 31
 # Thai, Lao, Burmese, Khmer, Japanese and Chinese, which put no spaces between words. The first range is a quick test.
 UNSPACED = (
     r"[\u0E00-\x{3FFFF}&&[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3005-\u3007\u3031-\u3035\u3040-\u30FF\u31F0-\u31FF"
@@ -45,21 +44,73 @@ def seeds(texts: DataFrame, *lengths: int) -> DataFrame:
     return hashed.select("*", F.posexplode_outer("runs").alias("at", "hash")).drop("runs").where("hash is not null")
 
 
-def tile(in_doc: np.ndarray, in_item: np.ndarray, length: int) -> list[int]:
-    """Lengths of the greedy tiles, longest first, from the places at which runs of `length` words are equal."""
-    order = np.lexsort((in_item, in_doc - in_item))
-    in_doc, in_item = in_doc[order], in_item[order]
+def tile(places: np.ndarray, found: np.ndarray, item: np.ndarray, length: int) -> list[int]:
+    """Lengths of the greedy tiles, longest first, then by their place in the document, then in the item.
+
+    `places` are the ordered places in a document at which runs of `length` words begin that the item has too, `found`
+    their hashes, and `item` the hashes of all runs of the item. Memory grows with their lengths, not with their product.
+    """
+    free = np.ones(len(item), bool)
     tiles = []
-    while len(in_doc):
-        new = np.flatnonzero(np.r_[True, (np.diff(in_doc) != 1) | (np.diff(in_item) != 1)])
-        sizes = np.diff(np.r_[new, len(in_doc)]) + length - 1
-        best = int(sizes.argmax())
-        size, doc_at, item_at = int(sizes[best]), in_doc[new[best]], in_item[new[best]]
+    while True:
+        longest = last = in_item = 0
+        runs, before = np.zeros(len(item) + 1, np.int64), -2
+        for at, run in zip(places.tolist(), found, strict=True):
+            if at != before + 1:
+                runs[:] = 0
+            runs[1:] = np.where((item == run) & free, runs[:-1] + 1, 0)
+            before, best = at, int(runs.argmax())
+            if runs[best] > longest:
+                longest, last, in_item = int(runs[best]), at, best - 1
+        if not longest:
+            return tiles
+        size, start, item_start = longest + length - 1, last - longest + 1, in_item - longest + 1
         tiles.append(size)
-        free = (in_doc + length <= doc_at) | (in_doc >= doc_at + size)
-        free &= (in_item + length <= item_at) | (in_item >= item_at + size)
-        in_doc, in_item = in_doc[free], in_item[free]
-    return tiles
+        apart = (places + length <= start) | (places >= start + size)
+        places, found = places[apart], found[apart]
+        free[max(0, item_start - length + 1) : item_start + size] = False
+
+
+def rare_places(counts: np.ndarray, places: np.ndarray, n_words: int, length: int, min_cover: float) -> np.ndarray:
+    """Which runs of an item find every document that covers at least `min_cover` of its words.
+
+    The most common runs are left out for as long as they cover less than that together: a document that shares no other
+    run with the item can't reach it.
+    """
+    rare = np.ones(len(places), bool)
+    covered = np.zeros(n_words, bool)
+    for i in np.lexsort((places, -counts)):
+        wider = covered.copy()
+        wider[places[i] : places[i] + length] = True
+        if wider.sum() / n_words < min_cover:
+            covered, rare[i] = wider, False
+    return rare
+
+
+def matching_runs(runs: DataFrame, items: DataFrame, length: int, min_cover: float) -> DataFrame:
+    """The runs (key, item, at, hash) that documents share with each item that they may cover well enough.
+
+    `runs` has key, at and hash; `items` has item, n_words, item_at and hash.
+    """
+    shared = stored(runs.join(items, "hash", "left_semi").select("key", "at", "hash").distinct(), "shared-runs")
+    common = shared.groupBy("hash").count()
+
+    @F.pandas_udf("array<boolean>")
+    def rare(counts: pd.Series, places: pd.Series, n_words: pd.Series) -> pd.Series:
+        rows = zip(counts, places, n_words, strict=True)
+        return pd.Series([rare_places(np.asarray(c), np.asarray(p), n, length, min_cover) for c, p, n in rows])
+
+    entries = F.collect_list(F.struct("hash", "count", "item_at")).alias("runs")
+    judged = items.join(common, "hash").groupBy("item", "n_words").agg(entries)
+    judged = judged.select("item", "runs.hash", rare("runs.count", "runs.item_at", "n_words").alias("rare"))
+    judged = judged.select("item", F.explode(F.arrays_zip("hash", "rare")).alias("run"))
+    judged = judged.groupBy("item", F.col("run.hash").alias("hash")).agg(F.max("run.rare").alias("rare"))
+    judged = stored(judged, "judged-runs")
+
+    first = stored(shared.join(judged.where("rare").drop("rare"), "hash").select("key", "item", "at", "hash"), "rare-runs")
+    pairs = first.select("key", "item").distinct()
+    others = pairs.join(judged.where("not rare").drop("rare"), "item").join(shared, ["key", "hash"])
+    return first.union(others.select("key", "item", "at", "hash"))
 
 
 def find_short_items(docs: DataFrame, benchmark: DataFrame, min_match: int) -> DataFrame | None:
@@ -85,28 +136,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_match: int = 5, min_co
     """
     benchmark = benchmark.select("item_id", "text").distinct()
     keyed = docs.select(doc_key().alias("key"), "text")
-    items = seeds(benchmark, min_match)
-    items = stored(items.withColumnsRenamed({"at": "item_at", "n_words": "item_words"}), "benchmark-seeds")
-    runs = seeds(keyed, min_match).drop("n_words")
-    shared = (
-        runs.join(items, "hash")
-        .groupBy("key", "item_id", "item_words")
-        .agg(F.collect_set(F.col("at").cast("long") * PLACE + F.col("item_at")).alias("places"))
-        .where(F.size("places") * min_match >= F.col("item_words") * min_cover)
-    )
+    item = F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item")
+    items = stored(seeds(benchmark.select(item, "text"), min_match).withColumnRenamed("at", "item_at"), "benchmark-seeds")
+    matches = matching_runs(seeds(keyed, min_match).drop("n_words"), items, min_match, min_cover)
+    whole = items.groupBy("item", "n_words").agg(F.sort_array(F.collect_list(F.struct("item_at", "hash"))).alias("item_runs"))
+    found = matches.groupBy("key", "item").agg(F.sort_array(F.collect_list(F.struct("at", "hash"))).alias("runs"))
+    shared = found.join(whole, "item").where(F.size("runs") * min_match >= F.col("n_words") * min_cover)
 
     @F.pandas_udf("array<int>")
-    def tiles(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            yield pd.Series([tile(*np.divmod(np.asarray(places, np.int64), PLACE), min_match) for places in batch])
+    def tiles(places: pd.Series, runs: pd.Series, item_runs: pd.Series) -> pd.Series:
+        return pd.Series([tile(*map(np.asarray, row), min_match) for row in zip(places, runs, item_runs, strict=True)])
 
-    tiled = shared.select("key", "item_id", "item_words", tiles("places").alias("tiles"))
+    tiled = shared.select("key", "item", "n_words", tiles("runs.at", "runs.hash", "item_runs.hash").alias("tiles"))
     covered = F.aggregate("tiles", F.lit(0), lambda total, size: total + size)
     found = tiled.select(
         "key",
         F.col("key.doc_id").alias("doc_id"),
-        "item_id",
-        (covered / F.col("item_words")).alias("coverage"),
+        F.col("item.item_id").alias("item_id"),
+        (covered / F.col("n_words")).alias("coverage"),
         F.size("tiles").alias("n_tiles"),
         F.get("tiles", F.lit(0)).alias("longest"),
     )

@@ -191,6 +191,63 @@ def test_reordered_questions_are_found(spark):
     assert [(r["doc_id"], r["item_id"], r["coverage"], r["n_tiles"], r["longest"]) for r in rows] == [(1, 7, 1.0, 2, 12)]
 
 
+def tiles_by_hand(doc, item, length):
+    """Greedy string tiling, word by word."""
+    doc_free, item_free, tiles = [True] * len(doc), [True] * len(item), []
+    while True:
+        best = (length - 1, 0, 0)
+        for i in range(len(doc)):
+            for j in range(len(item)):
+                n = 0
+                while i + n < len(doc) and j + n < len(item) and doc[i + n] == item[j + n] and doc_free[i + n] and item_free[j + n]:
+                    n += 1
+                if n > best[0]:
+                    best = (n, i, j)
+        n, i, j = best
+        if n < length:
+            return tiles
+        tiles.append(n)
+        doc_free[i : i + n] = item_free[j : j + n] = [False] * n
+
+
+def test_tiles_match_brute_force(spark):
+    """Random texts of few words, so that they repeat themselves and each other."""
+    draw = random.Random(4)
+    passages = [[draw.choice("abc") for _ in range(draw.randint(4, 9))] for _ in range(12)]
+
+    def text(parts):
+        return [word for _ in range(parts) for word in draw.choice(passages)]
+
+    documents = [text(5) for _ in range(40)] + [["a"] * 60, []]
+    questions = [text(3) for _ in range(25)] + [["a"] * 20]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(documents)], "doc_id long, text string")
+    items = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(questions)], "item_id long, text string")
+    expected = {}
+    for i, document in enumerate(documents):
+        for j, question in enumerate(questions):
+            tiles = tiles_by_hand(document, question, 5)
+            if sum(tiles) >= 0.5 * len(question):
+                expected[i, j] = (sum(tiles) / len(question), len(tiles), tiles[0])
+    rows = decontamination.find_leaks(docs, items).drop("key").collect()
+    assert {(r["doc_id"], r["item_id"]): (r["coverage"], r["n_tiles"], r["longest"]) for r in rows} == expected
+    assert len(rows) == len(expected) > 50
+
+
+def test_a_common_opening_brings_no_pairs_together(spark):
+    """Made-up documents and items that all begin alike; one document goes on like an item."""
+    opening = "please answer the following question about"
+
+    def of(kind):
+        rest = f"array_join(transform(sequence(1, 12), i -> concat('{kind}', id, 'x', i)), ' ')"
+        return spark.range(300).selectExpr("id AS item", f"concat('{opening} ', {rest}) AS text")
+
+    texts = of("doc").select(F.col("item").alias("key"), "text").union(of("item").where("item = 7").select(F.lit(1000), "text"))
+    runs = decontamination.seeds(texts, 5).drop("n_words")
+    items = decontamination.seeds(of("item").select("item", "text"), 5).withColumnRenamed("at", "item_at")
+    found = decontamination.matching_runs(runs, items, 5, 0.5)
+    assert {(r["key"], r["item"]) for r in found.collect()} == {(1000, 7)} and found.count() == 14
+
+
 def test_short_and_unspaced_questions_are_found(spark):
     """Made-up questions, copied into other text."""
     questions = [(1, "Who wrote it?"), (2, "Why?"), (3, "这座桥是哪一年建成的"), (4, "最も高い山はどこですか。"), (5, "a b c d")]
