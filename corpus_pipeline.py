@@ -17,6 +17,8 @@ from tarmac.llm.text import doc_key, read_table, words
 from tarmac.llm.training import score_column
 
 MIN_QUALITY = 0.3
+# Words in a row that a document must share with a benchmark item. Fewer are everyday wording, such as an answer "yes".
+MIN_SHARED = 5
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,8 +36,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that hold most words of a benchmark item."""
-    leaks = decontamination.find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select("key").distinct()
+    """Drops documents that hold most words of a benchmark item, unless the item has fewer than five words."""
+    leaks = decontamination.find_leaks(docs, read_table(spark, sf_dir, "benchmark"), MIN_SHARED)
+    leaks = leaks.where(F.col("longest") >= MIN_SHARED).select("key").distinct()
     # Stored, so that Spark sees how few they are and leaves the documents where they are.
     leaks = stored(leaks, "leaks")
     keyed = docs.select(doc_key().alias("key"), F.struct("*").alias("doc"))
