@@ -14,7 +14,7 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, si
 def folder(spark, scratch):
     """Labels and a benchmark beside the documents; all texts are made up."""
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
-    items = [(1, " ".join(f"question{i}" for i in range(20))), (2, None), (3, "short")]
+    items = [(1, " ".join(f"question{i}" for i in range(20))), (2, None), (3, "short"), (4, "word1 word2"), (5, "about")]
     spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     rows = [
         (1, LONG, "a"),
