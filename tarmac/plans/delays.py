@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.operators import breakdowns, change_points, percentiles, routes, sequences
+from tarmac.operators import breakdowns, change_points, fair_ranking, percentiles, routes, sequences
 from tarmac.operators.enrich import add_season, enriched_completed, impute_with, median_values
 from tarmac.plans.common import with_views
 from tarmac.plans.results import stored_result
@@ -98,6 +98,17 @@ def delay_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
         change_points.daily_delays(read_flights(spark, data_dir), read_airports(spark, data_dir)))
 
 
+def fair_airline_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airlines by arrival delay, with the airports, months and hours that they fly evened out."""
+    i = read_inputs(spark, data_dir)
+
+    def rank(folder: str) -> DataFrame:
+        cells = fair_ranking.delay_cells(i.flights, i.airlines, i.airports)
+        return fair_ranking.fair_ranking(write_stage(cells, f"{folder}/cells"))
+
+    return stored_result(spark, "fair-ranking", rank)
+
+
 def _cells(spark: SparkSession, data_dir: str, *traits: str) -> DataFrame:
     """The clean flights counted by traits, stored because each subtotal reads them."""
     i = read_inputs(spark, data_dir)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tarmac.plans import airports, cleaning, csv_files, delays, deliveries, reports, streams
+from tarmac.plans import airports, cleaning, csv_files, delays, deliveries, repairs, reports, streams
 from tests.oracle import assert_same_rows
 
 CASES = {
@@ -43,6 +43,7 @@ CASES = {
     "delay_patterns": (delays.delay_patterns, delays.DELAY_PATTERNS_SQL),
     "streaming_unique_flights": (streams.streaming_unique_flights, deliveries.MERGE_FLIGHT_DELIVERIES_SQL),
     "streaming_late_aircraft_alert": (streams.streaming_late_aircraft_alert, streams.LATE_AIRCRAFT_ALERT_SQL),
+    "repair_airport_codes": (repairs.repair_airport_codes, repairs.REPAIR_AIRPORT_CODES_SQL),
     "late_delivery_report": (cleaning.late_delivery_report, cleaning.LATE_DELIVERY_REPORT_SQL),
 }
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tarmac.operators import breakdowns, change_points, percentiles, routes, sequences
+from tarmac.operators import breakdowns, change_points, fair_ranking, percentiles, routes, sequences
 
 AIRPORTS = "IATA_CODE string, AIRPORT string"
 
@@ -119,3 +119,38 @@ def test_no_patterns_without_late_flights(spark):
     assert {(r.Airline, r.Season, r.Airport, r.Hour) for r in found} == {
         (airline, season, None, 8) for airline in ("Ex Air", None) for season in ("Winter", None)}
     assert {(r.flights, r.delayed, r.lift) for r in found} == {(2, 2, 2.5)}
+
+
+def test_ranking_matches_least_squares_over_single_flights(spark):
+    """Airline Y is as good as X but flies from the bad airport; the only flight of Z is enough to place it."""
+    draw = random.Random(8)
+    rows = []
+    for _ in range(3000):
+        code = draw.choice("XXYW")
+        place = draw.choice("ABBB" if code == "Y" else "AAAB")
+        month, hour = draw.randint(1, 12), draw.randint(5, 23)
+        late = {"X": 0, "Y": 0, "W": 9}[code] + 30 * (place == "B") + month + hour + draw.randint(-5, 5)
+        rows.append((code, place, month, 100 * hour + 59, float(late)))
+    rows += [("Z", "A", 1, 700, 90.0), ("?", "A", 1, 700, 999.0), ("X", "?", 1, 700, 999.0), ("X", "A", 13, 700, 999.0),
+             ("X", "A", 1, 700, None)]
+    late = flights(spark, rows, "AIRLINE string, ORIGIN_AIRPORT string, MONTH long, SCHEDULED_DEPARTURE long, ARRIVAL_DELAY double")
+    airlines = spark.createDataFrame([(c, f"Air {c}") for c in "XYZWV"], "IATA_CODE string, AIRLINE string")
+    cells = fair_ranking.delay_cells(late, airlines, spark.createDataFrame([("A", "A"), ("B", "B")], AIRPORTS)).cache()
+    found = fair_ranking.fair_ranking(cells).orderBy("rank").collect()
+
+    used = rows[:3001]
+    levels = sorted({(i, row[i] // 100 if i == 3 else row[i]) for row in used for i in range(4)}, key=str)
+    design = np.array([[(row[i] // 100 if i == 3 else row[i]) == value for i, value in levels] for row in used], float)
+    effects = np.linalg.lstsq(design, np.array([row[4] for row in used]), rcond=None)[0]
+    wanted = {}
+    for code in "XYZW":
+        as_if = design.copy()
+        for column, (i, value) in enumerate(levels):
+            if i == 0:
+                as_if[:, column] = value == code
+        wanted[f"Air {code}"] = (as_if @ effects).mean()
+    assert [row.Airline for row in found] == sorted(wanted, key=wanted.get, reverse=True)
+    assert [row.Adjusted_Delay for row in found] == pytest.approx([wanted[row.Airline] for row in found])
+    assert [row["rank"] for row in found] == [1, 2, 3, 4]
+    assert {row.Airline: row.flights for row in found}["Air Z"] == 1
+    assert fair_ranking.fair_ranking(cells.where("n < 0")).isEmpty()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tarmac.plans.scoring import calibrated_chances, fit_chances, score_latest
+from tarmac.plans.scoring import backtest, calibrated_chances, fit_chances, score_latest
 from tarmac.sources.flight_table import merge_delivery
 from tarmac.sources.tables import AIRLINE_TYPES, AIRPORT_TYPES, FLIGHT_TYPES, Inputs, conform
 
@@ -47,6 +47,22 @@ def test_chances_follow_the_last_month_but_one(spark, scratch):
     assert calibrated_chances(alone, f"{scratch}/none", f"{scratch}/alone").isEmpty()
 
 
+def test_each_month_is_foreseen_from_earlier_ones_only(spark, scratch):
+    """Long flights are late, but short ones are in month 3; a missing delay counts as the median, and so as on time."""
+    flights = spark.range(900).selectExpr(
+        "id AS FLIGHT_ID", "2025 AS YEAR", "id % 5 AS MONTH", "IF(id % 3 = 0, 2000, 300) AS DISTANCE", "'AAA' AS ORIGIN_AIRPORT",
+        "IF(id % 2 = 0, 'XX', '?') AS AIRLINE", "0 AS CANCELLED", "0 AS DIVERTED",
+    ).selectExpr("*", "CASE WHEN FLIGHT_ID IN (2, 12) THEN NULL WHEN (DISTANCE = 2000) = (MONTH != 3) THEN 60D ELSE 0D END AS ARRIVAL_DELAY")
+    twice = flights.unionByName(flights.where("FLIGHT_ID < 50"))
+    found = {row.MONTH: row for row in backtest(_inputs(spark, twice), f"{scratch}/all").collect()}
+    assert sorted(found) == [2, 3, 4]
+    assert tuple(found[2])[2:] == (180, 59, 59, 1, 179 / 180, 59 / 60, 1.0)
+    assert tuple(found[3])[2:] == (180, 120, 0, 60, 0.0, 0.0, 0.0)
+    early = backtest(_inputs(spark, twice.where("MONTH < 4")), f"{scratch}/early").collect()
+    assert {row.MONTH: row for row in early} == {month: found[month] for month in (2, 3)}
+    assert backtest(_inputs(spark, flights.where("MONTH < 2")), f"{scratch}/one").isEmpty()
+
+
 def test_the_curve_never_falls_and_pools_equal_scores(spark):
     scores = [(0.1, 1), (0.1, 0), (0.2, 0), (0.2, 0), (0.5, 1), (0.6, 0), (0.6, 1), (0.9, 1)]
     curve = fit_chances(spark.createDataFrame(scores, "SCORE double, LATE int"))
