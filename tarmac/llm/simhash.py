@@ -58,12 +58,13 @@ def bands(max_bits: int) -> list[int]:
     return [(1 << 2 * int(high)) - (1 << 2 * int(low)) for low, high in zip(edges, edges[1:], strict=False)]
 
 
-def grid_cells(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Every fingerprint under each of its cells: band pair and the bit counts in these bands."""
+def signed(mask: int) -> Column:
+    """A 64-bit mask as a long."""
+    return F.lit(mask - (1 << 64) if mask >> 63 else mask).cast("long")
 
-    def signed(mask: int) -> Column:
-        return F.lit(mask - (1 << 64) if mask >> 63 else mask).cast("long")
 
+def grid_cells(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Every fingerprint under each of its cells: band pair and the bit counts in these bands."""
     bits, pair = F.col("print"), F.shiftrightunsigned("print", 1)
     low = signed(0x5555555555555555)
     counts = bits.bitwiseXOR(pair).bitwiseAND(low).bitwiseOR(F.shiftleft(bits.bitwiseAND(pair).bitwiseAND(low), 1))
@@ -74,6 +75,22 @@ def grid_cells(prints: DataFrame, max_bits: int) -> DataFrame:
     return prints.select("print", counts.alias("counts")).select("print", F.explode(F.array(*cells)).alias("cell"))
 
 
+def split_crowded(cells: DataFrame, max_bits: int) -> DataFrame:
+    """The same cells, with each crowded one split by the bits themselves.
+
+    The 64 bits are dealt into one part more than `max_bits`, so two fingerprints within that distance agree in all bits
+    of at least one part. They meet there, and each fingerprint has one copy for each part, however crowded its cell.
+    """
+    crowded = cells.groupBy("cell").count().where(F.col("count") > CELL_ROWS).select("cell", F.lit(True).alias("crowded"))
+    n = max_bits + 1
+    masks = [sum(1 << bit for bit in range(part, 64, n)) for part in range(n)]
+    parts = [F.struct(F.lit(part).alias("part"), F.col("print").bitwiseAND(signed(mask)).alias("bits")) for part, mask in enumerate(masks)]
+    whole = F.array(F.struct(F.lit(-1).alias("part"), F.lit(0).cast("long").alias("bits")))
+    finer = cells.join(crowded, "cell", "left").select(
+        "print", "cell", F.explode(F.when(F.col("crowded"), F.array(*parts)).otherwise(whole)).alias("within"))
+    return finer.select("print", F.struct("cell", "within").alias("cell"))
+
+
 def near_links(prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect the fingerprints within `max_bits` of each other: at most one for each fingerprint."""
     near = np.bitwise_count(prints[:, None] ^ prints[None, :]) <= max_bits
@@ -92,10 +109,11 @@ def near_links(prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarra
 def link_fingerprints(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     """Links (print, other) that connect all distinct fingerprints at most `max_bits` apart.
 
-    A crowded cell is dealt out by hash into parts of about `CELL_ROWS`, and each two parts meet in a group of their
-    own. So no group grows with the data, no pair is missed, and a group returns fewer links than it has rows.
+    A crowded cell is split by parts of the bits. What is crowded even then is dealt out by hash into parts of about
+    `CELL_ROWS`, and each two parts meet in a group of their own. So no group grows with the data, no pair is missed, and
+    a group returns fewer links than it has rows.
     """
-    cells = grid_cells(prints.distinct(), max_bits)
+    cells = split_crowded(grid_cells(prints.distinct(), max_bits), max_bits)
     crowded = cells.groupBy("cell").count().where(F.col("count") > CELL_ROWS)
     parts = F.ceil(F.coalesce(F.col("count"), F.lit(1)) / CELL_ROWS).cast("int")
     own = F.pmod(F.xxhash64("print"), F.col("parts")).cast("int")

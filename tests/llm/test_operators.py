@@ -182,6 +182,26 @@ def test_fingerprint_links_match_all_pairs(spark):
     assert len(set(group.values())) == 40
 
 
+@pytest.mark.parametrize("most", [1024, 8])
+def test_crowded_cells_lose_no_near_fingerprints(spark, monkeypatch, most):
+    """All counts are alike: each two-bit segment holds one bit, so every fingerprint lies in the same cells."""
+    monkeypatch.setattr(simhash, "CELL_ROWS", most)
+    draw = np.random.default_rng(6)
+    flips = [draw.integers(0, 2, 32) for _ in range(150)]
+    for one in flips[:50]:
+        other = one.copy()
+        other[draw.choice(32, 2, replace=False)] ^= 1
+        flips.append(other)
+    unsigned = {sum(1 << (2 * i + int(bit)) for i, bit in enumerate(flip)) for flip in flips}
+    prints = spark.createDataFrame([(p - (1 << 64) if p >> 63 else p,) for p in unsigned], "print long")
+    roots = {row["node"]: row["root"] for row in connected_components(simhash.link_fingerprints(prints, 4)).collect()}
+    group = {p: roots.get(signed, signed) for p in unsigned for signed in [p - (1 << 64) if p >> 63 else p]}
+    near = [(one, other) for one in unsigned for other in unsigned if one < other and (one ^ other).bit_count() <= 4]
+    assert len(near) >= 50 and all(group[one] == group[other] for one, other in near)
+    cells = simhash.grid_cells(prints, 4)
+    assert simhash.split_crowded(cells, 4).count() == cells.count() * (5 if most == 8 else 1)
+
+
 def test_reordered_questions_are_found(spark):
     words = [f"w{i}" for i in range(20)]
     moved = " ".join([*words[12:], "and", *words[:12]])
