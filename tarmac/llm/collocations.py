@@ -1,13 +1,13 @@
 """Collocations: word sequences that occur far more often than their parts would by chance.
 
-Counting every phrase of a corpus would move most of it several times, as nearly all phrases occur once. So shards of text
-are mined first, each on its own: a phrase that occurs `support` times in all must reach a shard's share of that support in
-at least one of them. Shards are mined completely, word by word, as a phrase can't be frequent if its beginning or its end
-isn't. The union of what they find is kept as a bitmap of hashes of fixed size, and a last pass counts in all shards the
-phrases whose bit is set. Phrases that share a bit with a frequent one are counted too and fall out by their counts.
-
-The more shards there are, the smaller is each one's share of the support, down to a single occurrence. Single words and pairs
-are therefore counted in all shards before, by their hashes alone, and longer phrases are mined from frequent pairs only.
+Counting every phrase of a corpus would move most of it several times, as nearly all phrases occur once. A phrase can't be
+frequent, though, if its beginning or its end isn't. So phrases are counted from short to long, and longer ones only where
+all shorter ones within them are frequent. These counts go by hashes of phrases, summed over the whole corpus: a word adds at
+most one row for each length, however large the corpus is. The hashes of frequent phrases are kept as a bitmap of fixed size,
+and a last pass counts the phrases themselves whose bit is set. Phrases that share a bit with a frequent one are counted too
+and fall out by their counts.
+
+Texts are counted in shards of some megabytes, so that repeated phrases are summed before they move.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.storage import stored
 
-SHARD_BYTES = 14 << 20
+SHARD_BYTES = 10 << 20
 # Texts are hashed in chunks of about this size, as each byte takes some 40 while it is.
 CHUNK_BYTES = 1 << 20
 BITS = 1 << 27
@@ -143,7 +143,7 @@ def chunks(batches: Iterable[pa.RecordBatch], names: list[str]) -> Iterator[Chun
 def shards(batches: Iterable[pa.RecordBatch], size: int, names: list[str]) -> Iterator[Shard]:
     """Deals the texts of a task out to shards of about `size` bytes; adds new languages to `names`.
 
-    A small shard would find nearly everything frequent, so what is left at the end is joined to the last or halved.
+    A small shard sums up little, so what is left at the end is joined to the last or halved.
     """
     waiting: list[Chunk] = []
 
@@ -211,45 +211,39 @@ def bitmap_of(hashes: DataFrame) -> np.ndarray:
     return found.ravel()
 
 
-def frequent_phrases(docs: DataFrame, support: int, longest: int = 5, shard_bytes: int = SHARD_BYTES) -> DataFrame:
-    """The columns lang, length, phrase and count of all phrases that occur at least `support` times in a language.
+def hash_counts(docs: DataFrame, first: int, last: int, bits: np.ndarray, shard_bytes: int) -> DataFrame:
+    """How often phrases of `first` to `last` words occur, by their hashes; `bits` marks the frequent shorter ones."""
+    sent = docs.sparkSession.sparkContext.broadcast(bits)
 
-    `docs` has lang and text without nulls. A row of length 0 for each language holds the number of all its words.
-    """
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    # Small partitions are put together, as a small shard finds nearly everything frequent.
-    whole = docs.coalesce(max(1, -(-total // shard_bytes)))
+    def choose(length: int, hashes: np.ndarray) -> np.ndarray:
+        return is_set(sent.value, hashes) if length < first else np.ones(len(hashes), bool)
 
-    def count_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in shards(batches, shard_bytes, []):
-            for _, _, hashes in grow_phrases(shard.take_words(), 2, lambda _, hashes: np.ones(len(hashes), bool)):
-                for part in eighths(hashes):
+            for length, _, hashes in grow_phrases(shard.take_words(), last, choose):
+                for part in eighths(hashes) if length >= first else ():
                     columns = [pa.array(column) for column in np.unique(hashes[part], return_counts=True)]
                     yield pa.RecordBatch.from_arrays([column.view(pa.int64()) for column in columns], ["hash", "count"])
 
-    short = whole.mapInArrow(count_short, "hash long, count long").groupBy("hash").agg(F.sum("count").alias("count"))
-    short_bits = bitmap_of(short.where(F.col("count") >= support))
-    sent = docs.sparkSession.sparkContext.broadcast(short_bits)
+    return docs.mapInArrow(count_hashes, "hash long, count long").groupBy("hash").agg(F.sum("count").alias("count"))
 
-    def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in shards(batches, shard_bytes, []):
-            found = [np.zeros(0, np.uint64)]
 
-            def often(length: int, hashes: np.ndarray, least: float = support * shard.size / total) -> np.ndarray:
-                if length <= 2:
-                    return is_set(sent.value, hashes)
-                chosen = np.zeros(len(hashes), bool)
-                for part in eighths(hashes):
-                    values, which, counts = np.unique(hashes[part], return_inverse=True, return_counts=True)
-                    found.append(values[counts >= least])
-                    chosen[part] = (counts >= least)[which]
-                return chosen
+def frequent_phrases(docs: DataFrame, support: int, longest: int = 5, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    """The columns lang, length, phrase and count of all phrases that occur at least `support` times in a language.
 
-            for _ in grow_phrases(shard.take_words(), longest, often):
-                pass
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], ["hash"])
+    `docs` has lang and text without nulls. A row of length 0 for each language holds the number of all its words.
+    """
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # Small partitions are put together, as a small shard sums up little.
+    whole = docs.coalesce(max(1, -(-total // shard_bytes)))
 
-    bits = docs.sparkSession.sparkContext.broadcast(short_bits | bitmap_of(whole.mapInArrow(mine, "hash long")))
+    bits = np.zeros(BITS // 8, np.uint8)
+    # Frequent phrases of three words are few enough that all longer ones fit into one more pass.
+    for first, last in ((1, 2), (3, 3), (4, longest)):
+        if first <= longest:
+            sums = hash_counts(whole, first, min(last, longest), bits, shard_bytes)
+            bits = bits | bitmap_of(sums.where(F.col("count") >= support))
+    sent = docs.sparkSession.sparkContext.broadcast(bits)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names: list[str] = []
@@ -260,7 +254,7 @@ def frequent_phrases(docs: DataFrame, support: int, longest: int = 5, shard_byte
             shard.data = []
             numbers, counts = np.unique(language, return_counts=True)
             yield counted([names[i] for i in numbers], 0, [""] * len(numbers), counts)
-            for length, places, hashes in grow_phrases(words, longest, lambda _, hashes: is_set(bits.value, hashes)):
+            for length, places, hashes in grow_phrases(words, longest, lambda _, hashes: is_set(sent.value, hashes)):
                 for part in eighths(hashes):
                     _, first, counts = np.unique(hashes[part], return_index=True, return_counts=True)
                     at = places[part[first]]

@@ -65,3 +65,21 @@ def test_collocations_match_brute_force(spark, rows, monkeypatch, shard_bytes):
 
 def test_an_empty_table_has_no_collocations(spark):
     assert collocations.find_collocations(spark.createDataFrame([], "lang string, text string")).isEmpty()
+
+
+def test_small_shards_mark_only_phrases_that_are_frequent_in_all(spark, monkeypatch):
+    """In made-up texts of twelve words drawn by chance, all pairs are frequent, but no phrase of three words is."""
+    draw = random.Random(2)
+    texts = [("en", " ".join(draw.choices("abcdefghijkl", k=60))) for _ in range(100)]
+    marked = []
+
+    def bitmap_of(hashes, make=collocations.bitmap_of):
+        marked.append(hashes.select("hash").distinct().count())
+        return make(hashes)
+
+    monkeypatch.setattr(collocations, "bitmap_of", bitmap_of)
+    monkeypatch.setattr(collocations, "CHUNK_BYTES", 200)
+    docs = spark.createDataFrame(texts, "lang string, text string").repartition(4)
+    found = collocations.frequent_phrases(docs, 20, shard_bytes=500).groupBy("length").count().collect()
+    assert dict(map(tuple, found)) == {0: 1, 1: 12, 2: 144}
+    assert sum(marked) == 12 + 144
