@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.columns import DELAY_THRESHOLD_MINUTES, flight_date, minute_of_day
 from tarmac.operators.enrich import completed_flights
+from tarmac.session import deal
 
 DAY_MINUTES = 1440
 
@@ -50,7 +51,7 @@ def late_streaks(flights: DataFrame, threshold: float = DELAY_THRESHOLD_MINUTES)
     used = completed_flights(flights).where(
         F.col("TAIL_NUMBER").isNotNull() & F.col("ARRIVAL_DELAY").isNotNull() & F.col("MONTH").between(1, 12)
     ).select("TAIL_NUMBER", *order, (F.col("ARRIVAL_DELAY") > threshold).alias("_LATE"))
-    once = used.repartition("TAIL_NUMBER").dropDuplicates(["TAIL_NUMBER", "FLIGHT_ID"])
+    once = deal(used, flights.count(), "TAIL_NUMBER").dropDuplicates(["TAIL_NUMBER", "FLIGHT_ID"])
     so_far = Window.partitionBy("TAIL_NUMBER").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     place = F.when(F.col("_LATE"), F.struct(*order))
     runs = once.select("*", F.count_if(~F.col("_LATE")).over(so_far).alias("_RUN")).groupBy("TAIL_NUMBER", "_RUN").agg(

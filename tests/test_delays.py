@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tarmac import session
 from tarmac.operators import breakdowns, change_points, fair_ranking, percentiles, routes, sequences
 
 AIRPORTS = "IATA_CODE string, AIRPORT string"
@@ -39,6 +40,16 @@ def test_the_earliest_of_equally_long_streaks_counts(spark):
     assert {tuple(r) for r in sequences.late_streaks(late).collect()} == {("N1", 7, 2, 0, 1), ("N2", 1, 0, None, None)}
 
 
+@pytest.mark.parametrize("find", [sequences.late_streaks])
+def test_more_flights_take_more_tasks(spark, monkeypatch, find):
+    monkeypatch.setattr(session, "ROWS_A_TASK", 5)
+    late = flights(spark, [(f"N{i}", f"A{i}", 2025, 1, 1, 900, 20.0, 20.0) for i in range(200)],
+                   "TAIL_NUMBER string, ORIGIN_AIRPORT string, YEAR long, MONTH long, DAY long, SCHEDULED_DEPARTURE long, "
+                   "ARRIVAL_DELAY double, DEPARTURE_DELAY double")
+    tasks = find(late).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in tasks) == 200 and len(tasks) > 20
+
+
 def test_percentiles_of_years_come_from_those_of_months(spark):
     draw = random.Random(3)
     rows = [("XX", 2025, 1 + i % 12, float(round(draw.gauss(5, 40)))) for i in range(30_000)] + [("ZZ", 2025, 1, 1.0)]
