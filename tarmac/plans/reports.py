@@ -17,7 +17,7 @@ from tarmac.operators import segmentation as seg
 from tarmac.plans.common import clean, with_views
 from tarmac.plans.model import cells, feature_ranking, scorecard
 from tarmac.plans.results import built_store, flights_sample
-from tarmac.session import new_run_dir
+from tarmac.session import deal, new_run_dir
 from tarmac.sources.results import ResultStore, load_tables
 from tarmac.sources.tables import read_airlines, read_flights
 
@@ -219,10 +219,11 @@ def late_aircraft_knock_on(spark: SparkSession, data_dir: str) -> DataFrame:
     repeated records and the ordering of the day's flights.
     """
     day = ("TAIL_NUMBER", "YEAR", "MONTH", "DAY")
-    flights = enrich.completed_flights(read_flights(spark, data_dir)).where(
+    records = read_flights(spark, data_dir)
+    flights = enrich.completed_flights(records).where(
         F.col("TAIL_NUMBER").isNotNull() & F.col("MONTH").isNotNull()
     ).select(*day, "FLIGHT_ID", "SCHEDULED_DEPARTURE", "AIRLINE", "DEPARTURE_DELAY", "ARRIVAL_DELAY")
-    once = flights.repartition(*day).dropDuplicates([*day, "FLIGHT_ID"])
+    once = deal(flights, records.count(), *day).dropDuplicates([*day, "FLIGHT_ID"])
     in_order = Window.partitionBy(*day).orderBy("SCHEDULED_DEPARTURE", "FLIGHT_ID")
     pairs = once.withColumn("_EARLIER", F.lag("ARRIVAL_DELAY").over(in_order)).where(
         F.col("_EARLIER").isNotNull() & F.col("DEPARTURE_DELAY").isNotNull())

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.functions.columns import DELAY_THRESHOLD_MINUTES, flight_date
+from tarmac.session import deal
 from tarmac.sources.tables import FLIGHT_TYPES, conform, read_or_empty
 from tarmac.streaming.flights import BATCH, newest_number
 
@@ -36,7 +37,7 @@ def timely_records(flights: DataFrame) -> DataFrame:
 def next_flights(records: DataFrame) -> DataFrame:
     """Every flight with the late flight directly before it by the same aircraft on that day, or nulls."""
     day = ["TAIL_NUMBER", DAY]
-    once = records.repartition(*day).dropDuplicates([*day, "FLIGHT_ID"])
+    once = records.dropDuplicates([*day, "FLIGHT_ID"])
     in_order = Window.partitionBy(*day).orderBy("SCHEDULED_DEPARTURE", "FLIGHT_ID")
     delay = F.lag("LATE").over(in_order)
     earlier = F.when(delay.isNotNull(), F.lag("FLIGHT_ID").over(in_order))
@@ -62,7 +63,8 @@ def start_late_aircraft_alerts(stream: DataFrame, records_path: str, warnings_pa
             stored = spark.read.schema(f"{RECORDS}, {DAY} string").option("basePath", records_path).parquet(folders)
             touched = new.select("TAIL_NUMBER", DAY).distinct()
             number = newest_number(spark, warnings_path) + 1
-            again = next_flights(stored.join(touched, ["TAIL_NUMBER", DAY], "left_semi"))
+            again = stored.join(touched, ["TAIL_NUMBER", DAY], "left_semi")
+            again = next_flights(deal(again, stored.count(), "TAIL_NUMBER", DAY))
             again.write.mode("overwrite").parquet(f"{warnings_path}/{BATCH}={number}")
         finally:
             new.unpersist()
@@ -76,5 +78,5 @@ def current_warnings(spark: SparkSession, warnings_path: str) -> DataFrame:
     """The flights that follow a late arrival, by all records so far."""
     log = read_or_empty(spark, warnings_path, f"{WARNINGS}, {BATCH} bigint")
     entry = F.struct("TAIL_NUMBER", "LATE_FLIGHT_ID", "ARRIVAL_DELAY")
-    newest = log.groupBy("FLIGHT_ID").agg(F.max_by(entry, BATCH).alias("newest"))
+    newest = deal(log, log.count(), "FLIGHT_ID").groupBy("FLIGHT_ID").agg(F.max_by(entry, BATCH).alias("newest"))
     return newest.select("FLIGHT_ID", "newest.*").where(F.col("LATE_FLIGHT_ID").isNotNull())

@@ -7,6 +7,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from tarmac import session
 from tarmac.streaming import flights as fs
 from tarmac.streaming import late_aircraft
 from tarmac.sources.tables import read_table, table_path
@@ -118,6 +119,18 @@ def test_the_newest_running_table_counts_after_a_new_checkpoint(spark, scratch):
     assert fs.latest_snapshot(spark, f"{scratch}/snapshots").first()["count"] == 8
 
 
+def test_more_records_take_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_A_TASK", 5)
+    made_up = spark.range(200).selectExpr(
+        "id AS FLIGHT_ID", "'N' || id DIV 2 AS TAIL_NUMBER", "2025 AS YEAR", "2 AS MONTH", "25 AS DAY", "id AS SCHEDULED_DEPARTURE",
+        "0 AS CANCELLED", "0 AS DIVERTED", "20D AS ARRIVAL_DELAY", "timestamp '2025-02-25 12:00:00' AS RECEIVED_AT")
+    made_up.coalesce(1).write.parquet(f"{scratch}/in")
+    fs.run_until_caught_up(late_aircraft.start_late_aircraft_alerts(
+        fs.file_stream(spark, f"{scratch}/in"), f"{scratch}/records", f"{scratch}/warnings", f"{scratch}/late"))
+    assert late_aircraft.current_warnings(spark, f"{scratch}/warnings").count() == 100
+    assert len(spark.read.parquet(f"{scratch}/warnings").inputFiles()) > 20
+
+
 def test_streams_of_records_in_any_order_end_alike(spark, scratch):
     """Three aircraft's records, cut into four files by chance; the second stream starts over on what the first left."""
     made_up = spark.range(120).selectExpr(
