@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.columns import flight_date
 from tarmac.operators.enrich import completed_flights
+from tarmac.session import deal
 
 PERIODS = "ORIGIN_AIRPORT string, first_day date, last_day date, flights bigint, Average_Delay double, change double"
 
@@ -20,7 +21,7 @@ def daily_delays(flights: DataFrame, airports: DataFrame) -> DataFrame:
     used = used.where(F.col("day").isNotNull() & F.col("delay").isNotNull())
     used = used.join(airports, F.col("ORIGIN_AIRPORT") == F.col("IATA_CODE"), "left_semi")
     at = ["ORIGIN_AIRPORT", "day"]
-    return used.repartition(*at).dropDuplicates([*at, "FLIGHT_ID"]).groupBy(*at).agg(
+    return deal(used, flights.count(), *at).dropDuplicates([*at, "FLIGHT_ID"]).groupBy(*at).agg(
         F.count(F.lit(1)).alias("flights"), F.sum("delay").alias("total"), F.sum(F.col("delay") ** 2).alias("squares"))
 
 

@@ -27,7 +27,7 @@ def delay_wave(flights: DataFrame, span: int = 60) -> DataFrame:
     used = completed_flights(flights).select("FLIGHT_ID", "ORIGIN_AIRPORT", "DEPARTURE_DELAY", minute.alias("_MINUTE"))
     used = used.where(F.col("ORIGIN_AIRPORT").isNotNull() & F.col("_MINUTE").isNotNull())
     at = ["ORIGIN_AIRPORT", "_MINUTE"]
-    once = used.repartition(*at).dropDuplicates([*at, "FLIGHT_ID"])
+    once = deal(used, flights.count(), *at).dropDuplicates([*at, "FLIGHT_ID"])
 
     day = F.floor(F.col("_MINUTE") / DAY_MINUTES)
     days = F.sequence(day, F.floor((F.col("_MINUTE") + span) / DAY_MINUTES))

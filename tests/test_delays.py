@@ -40,7 +40,7 @@ def test_the_earliest_of_equally_long_streaks_counts(spark):
     assert {tuple(r) for r in sequences.late_streaks(late).collect()} == {("N1", 7, 2, 0, 1), ("N2", 1, 0, None, None)}
 
 
-@pytest.mark.parametrize("find", [sequences.late_streaks])
+@pytest.mark.parametrize("find", [sequences.late_streaks, sequences.delay_wave])
 def test_more_flights_take_more_tasks(spark, monkeypatch, find):
     monkeypatch.setattr(session, "ROWS_A_TASK", 5)
     late = flights(spark, [(f"N{i}", f"A{i}", 2025, 1, 1, 900, 20.0, 20.0) for i in range(200)],
