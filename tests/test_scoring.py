@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from tarmac.plans import scoring
 from tarmac.plans.scoring import backtest, calibrated_chances, fit_chances, score_latest
 from tarmac.sources.flight_table import merge_delivery
 from tarmac.sources.tables import AIRLINE_TYPES, AIRPORT_TYPES, FLIGHT_TYPES, Inputs, conform
@@ -33,6 +34,24 @@ def test_long_flights_are_late(spark, scratch):
     assert score_latest(_inputs(spark, flights.where("MONTH = 0")), f"{scratch}/none", f"{scratch}/empty").isEmpty()
 
 
+def test_like_flights_are_fitted_as_few_rows(spark, scratch, monkeypatch):
+    """A thousand earlier flights, alike but for two distances, count as fifty rows of twenty flights each."""
+    flights = spark.range(2000).selectExpr(
+        "id AS FLIGHT_ID", "2025 AS YEAR", "1 + id % 2 AS MONTH", "IF(id % 4 < 2, 2000, 300) AS DISTANCE", "'AAA' AS ORIGIN_AIRPORT",
+        "'XX' AS AIRLINE", "0 AS CANCELLED", "0 AS DIVERTED", "IF(id % 4 < 2, 60D, 0D) AS ARRIVAL_DELAY")
+    fitted = []
+
+    def fit_forest(train, *more, fit=scoring.dm.fit_forest):
+        fitted.append(train.count())
+        return fit(train, *more)
+
+    monkeypatch.setattr(scoring, "SINGLE_ROWS", 50, raising=False)
+    monkeypatch.setattr(scoring.dm, "fit_forest", fit_forest)
+    scores = score_latest(_inputs(spark, flights), f"{scratch}/model", scratch).join(flights, "FLIGHT_ID").collect()
+    assert fitted == [50]
+    assert len(scores) == 1000 and all(r.PREDICTION == (r.DISTANCE == 2000) for r in scores)
+
+
 def test_chances_follow_the_last_month_but_one(spark, scratch):
     """Long flights were always late in month 1, but only every fourth one in month 2; month 3 doesn't count."""
     flights = spark.range(600).selectExpr(
