@@ -3,9 +3,13 @@
 Counting every phrase of a corpus would move most of it several times, as nearly all phrases occur once. A phrase can't be
 frequent, though, if its beginning or its end isn't. So phrases are counted from short to long, and longer ones only where
 all shorter ones within them are frequent. These counts go by hashes of phrases, summed over the whole corpus: a word adds at
-most one row for each length, however large the corpus is. The hashes of frequent phrases are kept as a bitmap of fixed size,
-and a last pass counts the phrases themselves whose bit is set. Phrases that share a bit with a frequent one are counted too
-and fall out by their counts.
+most one row for each length, however large the corpus is. The hashes of frequent phrases are kept as a bitmap of fixed size.
+
+The words of a frequent phrase are then looked up. Most shards of a large corpus hold most of its frequent phrases, and one
+place is enough to name each. So a small part of the texts is searched first, then larger parts for what is still without a
+name, and at last all texts. What only shares a bit with a frequent phrase has another hash and falls out. Two phrases would
+count as one if all 64 bits of their hashes were equal: among a billion phrases, a million of them frequent, the chance that
+this touches any frequent one is about 1 in 20,000.
 
 Texts are counted in shards of some megabytes, so that repeated phrases are summed before they move.
 """
@@ -14,6 +18,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import reduce
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +33,9 @@ SHARD_BYTES = 10 << 20
 CHUNK_BYTES = 1 << 20
 BITS = 1 << 27
 BUCKET = 1 << 15
+# Frequent phrases are first looked up in at most this much text, then in parts that grow by a factor.
+FIRST_SEARCH_BYTES = 64 << 20
+GROWTH = 8
 
 WORD, BLANK, BREAK = 0, 1, 2
 KINDS = np.zeros(256, np.uint8)
@@ -190,7 +199,7 @@ def grow_phrases(words: tuple[np.ndarray, ...], longest: int, choose: Choice) ->
 
 def salts_of(names: list[str]) -> np.ndarray:
     """A number for each language, the same in all tasks."""
-    return np.array([int.from_bytes(name.encode()[:64], "little") % ((1 << 64) - 59) for name in names], np.uint64)
+    return np.array([int.from_bytes(blake2b(name.encode(), digest_size=8).digest()) for name in names], np.uint64)
 
 
 def is_set(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -228,24 +237,15 @@ def hash_counts(docs: DataFrame, first: int, last: int, bits: np.ndarray, shard_
     return docs.mapInArrow(count_hashes, "hash long, count long").groupBy("hash").agg(F.sum("count").alias("count"))
 
 
-def frequent_phrases(docs: DataFrame, support: int, longest: int = 5, shard_bytes: int = SHARD_BYTES) -> DataFrame:
-    """The columns lang, length, phrase and count of all phrases that occur at least `support` times in a language.
+def phrase_names(docs: DataFrame, longest: int, bits: np.ndarray, wanted: np.ndarray, shard_bytes: int) -> DataFrame:
+    """The hash, language, length and words of phrases whose bit is set in `wanted`, once for each shard that holds them.
 
-    `docs` has lang and text without nulls. A row of length 0 for each language holds the number of all its words.
+    `bits` marks all frequent phrases. A row of length 0 holds the number of words of a language in a shard.
     """
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    # Small partitions are put together, as a small shard sums up little.
-    whole = docs.coalesce(max(1, -(-total // shard_bytes)))
+    sent = docs.sparkSession.sparkContext.broadcast((bits, wanted))
 
-    bits = np.zeros(BITS // 8, np.uint8)
-    # Frequent phrases of three words are few enough that all longer ones fit into one more pass.
-    for first, last in ((1, 2), (3, 3), (4, longest)):
-        if first <= longest:
-            sums = hash_counts(whole, first, min(last, longest), bits, shard_bytes)
-            bits = bits | bitmap_of(sums.where(F.col("count") >= support))
-    sent = docs.sparkSession.sparkContext.broadcast(bits)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits, wanted = sent.value
         names: list[str] = []
         for shard in shards(batches, shard_bytes, names):
             words = shard.take_words()
@@ -253,24 +253,61 @@ def frequent_phrases(docs: DataFrame, support: int, longest: int = 5, shard_byte
             data = b"".join(shard.data)
             shard.data = []
             numbers, counts = np.unique(language, return_counts=True)
-            yield counted([names[i] for i in numbers], 0, [""] * len(numbers), counts)
-            for length, places, hashes in grow_phrases(words, longest, lambda _, hashes: is_set(sent.value, hashes)):
+            yield named(np.zeros(len(numbers), np.uint64), [names[i] for i in numbers], 0, [""] * len(numbers), counts)
+            for length, places, hashes in grow_phrases(words, longest, lambda _, hashes: is_set(bits, hashes)):
+                searched = is_set(wanted, hashes)
+                places, hashes = places[searched], hashes[searched]
                 for part in eighths(hashes):
-                    _, first, counts = np.unique(hashes[part], return_index=True, return_counts=True)
+                    found, first, counts = np.unique(hashes[part], return_index=True, return_counts=True)
                     at = places[part[first]]
                     each = [[data[s : s + n] for s, n in zip(start[at + i].tolist(), size[at + i].tolist())] for i in range(length)]
                     phrases = [b" ".join(phrase).decode() for phrase in zip(*each)]
-                    yield counted([names[i] for i in language[at]], length, phrases, counts)
+                    yield named(found, [names[i] for i in language[at]], length, phrases, counts)
+
+    return docs.mapInArrow(name, "hash long, lang string, length int, phrase string, count long")
 
-    counts = whole.mapInArrow(count, "lang string, length int, phrase string, count long")
-    return counts.groupBy("lang", "length", "phrase").agg(F.sum("count").alias("count")).where(
-        (F.col("count") >= support) | (F.col("length") == 0))
 
+def named(hashes: np.ndarray, languages: list[str], length: int, phrases: list[str], counts: np.ndarray) -> pa.RecordBatch:
+    """Rows of phrases with their hashes and their counts in one shard."""
+    columns = [pa.array(hashes).view(pa.int64()), pa.array(languages, pa.string()), pa.array(np.full(len(phrases), length, np.int32)),
+               pa.array(phrases, pa.string()), pa.array(counts.astype(np.int64))]
+    return pa.RecordBatch.from_arrays(columns, ["hash", "lang", "length", "phrase", "count"])
 
-def counted(languages: list[str], length: int, phrases: list[str], counts: np.ndarray) -> pa.RecordBatch:
-    """Rows of phrases and their counts in one shard."""
-    columns = [pa.array(languages, pa.string()), pa.array(np.full(len(phrases), length, np.int32)), pa.array(phrases, pa.string())]
-    return pa.RecordBatch.from_arrays([*columns, pa.array(counts.astype(np.int64))], ["lang", "length", "phrase", "count"])
+
+def frequent_phrases(docs: DataFrame, support: int, longest: int = 5, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    """The columns lang, length, phrase and count of all phrases that occur at least `support` times in a language.
+
+    `docs` has lang and text without nulls. A row of length 0 for each language holds the number of all its words.
+    """
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # Small partitions are put together, as a small shard sums up little.
+    whole = docs.coalesce(max(1, -(-total // shard_bytes)))
+
+    bits, frequent = np.zeros(BITS // 8, np.uint8), []
+    # Frequent phrases of three words are few enough that all longer ones fit into one more pass.
+    for first, last in ((1, 2), (3, 3), (4, longest)):
+        if first <= longest:
+            sums = hash_counts(whole, first, min(last, longest), bits, shard_bytes)
+            frequent.append(stored(sums.where(F.col("count") >= support), "phrase-hashes"))
+            bits = bits | bitmap_of(frequent[-1])
+
+    counts = unnamed = reduce(DataFrame.union, frequent)
+    parts, wanted, found = 1, bits, []
+    while total > parts * FIRST_SEARCH_BYTES:
+        parts *= GROWTH
+    while parts > 1:
+        some = docs.sample(1 / parts, seed=parts).repartition(max(1, -(-total // (parts * shard_bytes))))
+        names = phrase_names(some, longest, bits, wanted, shard_bytes).where("length > 0").drop("count").distinct()
+        found.append(stored(names.join(unnamed.select("hash"), "hash"), "phrase-names"))
+        unnamed = stored(unnamed.join(found[-1], "hash", "left_anti"), "phrase-hashes")
+        wanted = bitmap_of(unnamed)
+        parts //= GROWTH
+    # All texts are searched for the rest, so no frequent phrase stays without its name.
+    rest = phrase_names(whole, longest, bits, wanted, shard_bytes).groupBy("hash", "lang", "length", "phrase")
+    rest = stored(rest.agg(F.sum("count").alias("count")), "phrase-names")
+    found.append(rest.where("length > 0").drop("count").join(unnamed.select("hash"), "hash"))
+    columns = ["lang", "length", "phrase", "count"]
+    return reduce(DataFrame.union, found).join(counts, "hash").select(columns).union(rest.where("length = 0").select(columns))
 
 
 def find_collocations(docs: DataFrame, support: int = 100, longest: int = 5, top: int = 2000, shard_bytes: int = SHARD_BYTES) -> DataFrame:

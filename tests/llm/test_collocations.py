@@ -83,3 +83,35 @@ def test_small_shards_mark_only_phrases_that_are_frequent_in_all(spark, monkeypa
     found = collocations.frequent_phrases(docs, 20, shard_bytes=500).groupBy("length").count().collect()
     assert dict(map(tuple, found)) == {0: 1, 1: 12, 2: 144}
     assert sum(marked) == 12 + 144
+
+
+def test_phrases_are_named_from_few_texts(spark, rows, monkeypatch):
+    """Most shards hold most frequent phrases, but only some of them name a phrase; all phrases get their names."""
+    searches = []
+
+    def phrase_names(*args, find=collocations.phrase_names):
+        searches.append(find(*args))
+        return searches[-1]
+
+    monkeypatch.setattr(collocations, "phrase_names", phrase_names)
+    monkeypatch.setattr(collocations, "CHUNK_BYTES", 200)
+    docs = spark.createDataFrame(rows, "lang string, text string, count int").repartition(40)
+    once = collocations.frequent_phrases(docs.na.fill({"lang": "und", "text": ""}), 20, shard_bytes=500)
+    expected, (single,) = set(map(tuple, once.collect())), searches
+    monkeypatch.setattr(collocations, "FIRST_SEARCH_BYTES", 1000)
+    searches.clear()
+    found = collocations.frequent_phrases(docs.na.fill({"lang": "und", "text": ""}), 20, shard_bytes=500)
+    assert set(map(tuple, found.collect())) == expected and found.count() == len(expected)
+    assert len(searches) == 3
+    assert sum(search.where("length > 0").count() for search in searches) < single.where("length > 0").count() / 2
+    monkeypatch.undo()
+    monkeypatch.setattr(collocations, "FIRST_SEARCH_BYTES", 1000)
+    ranked = [tuple(row) for row in collocations.find_collocations(docs, 20, top=50).collect()]
+    assert len(ranked) == len(set(ranked)) and set(ranked) == found_by_hand(rows, 20, 50)
+
+
+def test_like_words_of_languages_with_like_names_are_told_apart(spark):
+    """Made-up texts: the words differ by one letter's place in the alphabet, as the names of the languages do."""
+    rows = [*[("it", "a cat", 1)] * 30, *[("ht", "b cat", 1)] * 15, *[("x" * 70 + end, "a cat", 1) for end in "yz" for _ in range(15)]]
+    docs = spark.createDataFrame(rows, "lang string, text string, count int")
+    assert {tuple(row) for row in collocations.find_collocations(docs, 20).collect()} == found_by_hand(rows, 20, 2000)
