@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +25,15 @@ def merge_delivery(delivery: DataFrame, path: str) -> None:
     doubles = [name for name, dtype in delivery.dtypes if dtype == "double"]
     month = F.concat_ws("-", F.col("YEAR").cast("string"), F.coalesce(F.col("MONTH").cast("string"), F.lit("none")))
     new = delivery.withColumns({name: nan_to_null(name) for name in doubles} | {PERIOD: month})
-    months = [row[0] for row in new.select(PERIOD).distinct().collect()]
-    stored = read_or_empty(spark, path, new.schema).where(F.col(PERIOD).isin(months)).select("FLIGHT_ID")
-    missing = new.join(stored, "FLIGHT_ID", "left_anti").dropDuplicates(["FLIGHT_ID"])
-    # Months go to tasks of their own, and Spark splits large ones, so a task doesn't write a file for every month.
-    missing.hint("rebalance", F.col(PERIOD)).write.mode("append").partitionBy(PERIOD).parquet(path)
+    # Both steps take the delivery from local disks, so what it comes from is read once and no memory is filled.
+    new = new.persist(StorageLevel.DISK_ONLY)
+    try:
+        months = [row[0] for row in new.select(PERIOD).distinct().collect()]
+        stored = read_or_empty(spark, path, new.schema).where(F.col(PERIOD).isin(months)).select("FLIGHT_ID")
+        # Any copy of a record will do.  Taken as a whole, it costs half of what dropDuplicates needs for its columns.
+        copies = new.join(stored, "FLIGHT_ID", "left_anti").groupBy("FLIGHT_ID")
+        missing = copies.agg(F.first(F.struct("*")).alias("record")).select("record.*")
+        # Months go to tasks of their own, and Spark splits large ones, so a task doesn't write a file for every month.
+        missing.hint("rebalance", F.col(PERIOD)).write.mode("append").partitionBy(PERIOD).parquet(path)
+    finally:
+        new.unpersist()
