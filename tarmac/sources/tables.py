streaming_late_aircraft_alert: don't read back what a batch has just stored

Symptom: A batch stored its records, then counted and read them back from the table, and logged an entry for each of its flights, warned of or not. The log was then read twice.
Evidence: On 3.6 million flights, which give 412,445 warnings, the query read 17.6 million rows and logged 3.5 million entries.
Fix: A batch works on the records at hand and reads only what earlier batches stored for its days. It logs warnings, and flights stored before, whose warning it may take back. The stream reads only the columns it needs.
Effect: at 1 GB of input CPU 906 -> 672 s, shuffle 2.87 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 2.87 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 344 -> 336 MB; at 6 GB of input CPU 3992 -> 2514 s, shuffle 17.25 -> 10.46 GB, spill 0.01 -> 0.00 GB, read 22.17 -> 17.32 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 571 -> 336 MB; with hot keys, at 1 GB of input CPU 1008 -> 622 s, shuffle 2.87 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 2.87 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 344 -> 336 MB.

@@ -119,10 +119,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str, **options: str) -> DataFrame:
     """The Parquet table at ``path``, or no rows while nothing was written there."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.options(**options).schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -2,8 +2,8 @@
 
 Records come in any order, so one that arrives later can belong between two others and correct a warning.  Each batch
 therefore looks again at the whole day of every aircraft that it mentions.  The day's records lie in a stored table, in
-a folder per day, and a batch reads the folders of its own days only: neither memory nor the work of a batch grows with
-the feed.  Warnings are a log, in which a flight's newest entry counts.
+a folder per day, and a batch reads what earlier ones left in the folders of its own days only: neither memory nor the
+work of a batch grows with the feed.  Warnings are a log, in which a flight's newest entry counts.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from tarmac.sources.tables import FLIGHT_TYPES, conform, read_or_empty
 from tarmac.streaming.flights import BATCH, newest_number
 
 DAY = "_DAY"
+# Tells whether an earlier batch stored the record too, and so may have warned of the flight.
+STORED = "_STORED"
 RECORDS = "FLIGHT_ID bigint, TAIL_NUMBER string, SCHEDULED_DEPARTURE bigint, LATE double"
 WARNINGS = "FLIGHT_ID bigint, TAIL_NUMBER string, LATE_FLIGHT_ID bigint, ARRIVAL_DELAY double"
 MICROS_A_DAY = 86_400_000_000
@@ -31,17 +33,18 @@ def timely_records(flights: DataFrame) -> DataFrame:
         F.when(late, F.col("ARRIVAL_DELAY")).alias("LATE"), flight_date().alias(DAY),
         F.floor(F.unix_micros("RECEIVED_AT") / MICROS_A_DAY).alias("received"))
     in_time = F.col("received") <= F.unix_date(DAY) + 1
-    return found.where(F.col("TAIL_NUMBER").isNotNull() & in_time).withColumn(DAY, F.col(DAY).cast("string")).drop("received")
+    return found.where(F.col("TAIL_NUMBER").isNotNull() & in_time).drop("received")
 
 
 def next_flights(records: DataFrame) -> DataFrame:
     """Every flight with the late flight directly before it by the same aircraft on that day, or nulls."""
     day = ["TAIL_NUMBER", DAY]
-    once = records.dropDuplicates([*day, "FLIGHT_ID"])
+    once = records.groupBy(*day, "FLIGHT_ID").agg(
+        F.first("SCHEDULED_DEPARTURE").alias("SCHEDULED_DEPARTURE"), F.first("LATE").alias("LATE"), F.max(STORED).alias(STORED))
     in_order = Window.partitionBy(*day).orderBy("SCHEDULED_DEPARTURE", "FLIGHT_ID")
     delay = F.lag("LATE").over(in_order)
     earlier = F.when(delay.isNotNull(), F.lag("FLIGHT_ID").over(in_order))
-    return once.select("FLIGHT_ID", "TAIL_NUMBER", earlier.alias("LATE_FLIGHT_ID"), delay.alias("ARRIVAL_DELAY"))
+    return once.select("FLIGHT_ID", "TAIL_NUMBER", earlier.alias("LATE_FLIGHT_ID"), delay.alias("ARRIVAL_DELAY"), STORED)
 
 
 def start_late_aircraft_alerts(stream: DataFrame, records_path: str, warnings_path: str, checkpoint: str,
@@ -51,25 +54,33 @@ def start_late_aircraft_alerts(stream: DataFrame, records_path: str, warnings_pa
     A batch replayed after a stop stores its records again, which count once, and logs the same warnings again.
     """
 
-    def write_batch(batch: DataFrame, _: int) -> None:
-        spark = batch.sparkSession
-        new = timely_records(batch).persist()
+    def write_batch(new: DataFrame, _: int) -> None:
+        spark = new.sparkSession
+        new.persist()
         try:
-            new.hint("rebalance", F.col(DAY)).write.mode("append").partitionBy(DAY).parquet(records_path)
-            days = [row[0] for row in new.select(DAY).distinct().collect()]
+            days = dict(new.groupBy(F.col(DAY).cast("string")).count().collect())
             if not days:
                 return
             folders = f"{records_path}/{DAY}={{{','.join(days)}}}"
-            stored = spark.read.schema(f"{RECORDS}, {DAY} string").option("basePath", records_path).parquet(folders)
-            touched = new.select("TAIL_NUMBER", DAY).distinct()
+            earlier = read_or_empty(spark, folders, f"{RECORDS}, {DAY} date", basePath=records_path)
+            rows = earlier.count()
+            new.hint("rebalance", F.col(DAY)).write.mode("append").partitionBy(DAY).parquet(records_path)
+            again = new.withColumn(STORED, F.lit(False))
+            if rows:
+                touched = new.select("TAIL_NUMBER", DAY).distinct()
+                earlier = earlier.join(touched, ["TAIL_NUMBER", DAY], "left_semi")
+                again = again.unionByName(earlier.withColumn(STORED, F.lit(True)))
             number = newest_number(spark, warnings_path) + 1
-            again = stored.join(touched, ["TAIL_NUMBER", DAY], "left_semi")
-            again = next_flights(deal(again, stored.count(), "TAIL_NUMBER", DAY))
-            again.write.mode("overwrite").parquet(f"{warnings_path}/{BATCH}={number}")
+            again = next_flights(deal(again, rows + sum(days.values()), "TAIL_NUMBER", DAY))
+            # A flight that is new and follows no late one has no warning to take back.
+            entries = again.where(F.col("LATE_FLIGHT_ID").isNotNull() | F.col(STORED)).drop(STORED)
+            entries.write.mode("overwrite").parquet(f"{warnings_path}/{BATCH}={number}")
         finally:
             new.unpersist()
 
-    writer = conform(stream, FLIGHT_TYPES).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    # Cut down to timely records before the batches, so that the stream reads only their columns.
+    records = timely_records(conform(stream, FLIGHT_TYPES))
+    writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

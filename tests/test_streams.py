@@ -131,6 +131,20 @@ def test_more_records_take_more_tasks(spark, scratch, monkeypatch):
     assert len(spark.read.parquet(f"{scratch}/warnings").inputFiles()) > 20
 
 
+def test_a_batch_logs_only_warnings_and_what_may_take_one_back(spark, scratch):
+    """Made-up flights of one aircraft on one day: the second batch brings one that belongs between two others."""
+    logged = []
+    for flights in ([(1, 800, 20.0), (3, 1200, 0.0), (4, 1600, None)], [(2, 1000, 0.0)]):
+        made_up = spark.createDataFrame(flights, "FLIGHT_ID bigint, SCHEDULED_DEPARTURE bigint, ARRIVAL_DELAY double")
+        made_up.selectExpr("*", "'N1' AS TAIL_NUMBER", "2025 AS YEAR", "2 AS MONTH", "25 AS DAY", "0 AS CANCELLED", "0 AS DIVERTED",
+                           "timestamp '2025-02-25 12:00:00' AS RECEIVED_AT").coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        fs.run_until_caught_up(late_aircraft.start_late_aircraft_alerts(
+            fs.file_stream(spark, f"{scratch}/in"), f"{scratch}/records", f"{scratch}/warnings", f"{scratch}/late"))
+        found = late_aircraft.current_warnings(spark, f"{scratch}/warnings").collect()
+        logged.append((spark.read.parquet(f"{scratch}/warnings").count(), [tuple(row) for row in found]))
+    assert logged == [(1, [(3, "N1", 1, 20.0)]), (5, [(2, "N1", 1, 20.0)])]
+
+
 def test_streams_of_records_in_any_order_end_alike(spark, scratch):
     """Three aircraft's records, cut into four files by chance; the second stream starts over on what the first left."""
     made_up = spark.range(120).selectExpr(
