@@ -21,13 +21,15 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.session import write_stage
+from tarmac.session import ROWS_A_TASK, write_stage
 
 SCORE = "_SCORE"
 # The values of a row, and which of its exact copies it is.
 RECORD, COPY = "_RECORD", "_COPY"
 _BUCKET = "_BUCKET"
 _BITS = 20
+# A sample is drawn from all rows.  With fewer buckets, a task's counts are far fewer than its rows, and little is shuffled.
+_SAMPLE_BITS = 16
 
 
 def row_score(salt: str, seed: int, *keys: str | Column) -> Column:
@@ -75,7 +77,7 @@ def _boundary(scored: DataFrame, k: int, bits: int):
 
 
 def exact_sample(df: DataFrame, k: int | None, seed: int, salt: str,
-                 keys: tuple[str, ...], bits: int = _BITS) -> DataFrame:
+                 keys: tuple[str, ...], bits: int = _SAMPLE_BITS) -> DataFrame:
     """Exactly ``min(k, n)`` rows of ``df`` drawn uniformly without replacement.
 
     ``keys`` must tell every row apart, copies included.
@@ -114,7 +116,11 @@ def seeded_sample(df: DataFrame, k: int | None, seed: int, salt: str, folder: st
     copies = write_stage(keyed.groupBy(RECORD).agg(F.count(F.lit(1)).alias("_n")), f"{folder}/copies")
     numbered = copies.select(RECORD, F.explode(F.sequence(F.lit(1).cast("bigint"), "_n")).alias(COPY))
     drawn = write_stage(exact_sample(numbered, k, seed, salt, keys=(RECORD, COPY)), f"{folder}/drawn")
-    rows = keyed.join(drawn.select(RECORD).distinct(), RECORD, "left_semi").dropDuplicates([RECORD])
+    chosen = drawn.select(RECORD).distinct()
+    if k is not None and k <= ROWS_A_TASK:
+        # However many rows there are, so few keys go to them; the rows needn't be shuffled to meet the keys.
+        chosen = F.broadcast(chosen)
+    rows = keyed.join(chosen, RECORD, "left_semi").dropDuplicates([RECORD])
     return rows.join(drawn, RECORD)
 
 

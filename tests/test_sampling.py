@@ -81,3 +81,21 @@ def test_seeded_sample_ignores_the_file_layout(spark, scratch):
     assert not Counter((i, t, x) for i, t, x, _ in draws[0].elements()) - full
     whole = sampling.seeded_sample(df, None, 42, "s", f"{scratch}/whole")
     assert Counter((r.FLIGHT_ID, r.TAG, r.X) for r in whole.collect()) == full
+
+
+def test_the_number_of_buckets_does_not_change_a_draw(spark):
+    df = spark.range(2000).withColumnRenamed("id", "K")
+    few, many = (sampling.exact_sample(df, 150, seed=42, salt="s", keys=("K",), bits=bits).collect() for bits in (3, 20))
+    assert len(few) == 150 and set(few) == set(many)
+
+
+def test_rows_are_not_shuffled_to_meet_the_few_drawn_keys(spark, scratch):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        drawn = sampling.seeded_sample(spark.range(500).selectExpr("id", "id % 7 AS v"), 20, 42, "s", scratch)
+        plan = drawn._jdf.queryExecution().executedPlan().toString()
+        assert drawn.count() == 20
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert [line for line in plan.splitlines() if "LeftSemi" in line and "BroadcastHashJoin" in line]
